@@ -158,3 +158,35 @@ def validate_point_lines(lines: DataFrame, dim: int = 8) -> tuple[DataFrame, Dat
         "line_uid", "file_name", "line_no", "reason"
     )
     return valid, quarantine
+
+
+# ---------------------------------------------------------------- quality
+
+def record_file_quality(lines: DataFrame) -> DataFrame:
+    """``file_name, n_lines, n_valid, n_invalid, arrived_at`` per record file."""
+    parsed = parse_record_lines(lines)
+    valid = F.col("reason").isNull()
+    return parsed.groupBy("file_name").agg(
+        F.count(F.lit(1)).alias("n_lines"),
+        F.count(F.when(valid, 1)).alias("n_valid"),
+        F.count(F.when(~valid, 1)).alias("n_invalid"),
+        F.min("arrived_at").alias("arrived_at"),
+    )
+
+
+def point_file_quality(lines: DataFrame, dim: int = 8) -> DataFrame:
+    """``file_name, n_lines, n_valid`` and one count per quarantine reason."""
+    parsed = parse_point_lines(lines, dim=dim)
+    counts = [F.count(F.when(F.col("reason") == F.lit(r), 1)).alias(f"n_{r}") for r in P.POINT_REASONS]
+    return parsed.groupBy("file_name").agg(
+        F.count(F.lit(1)).alias("n_lines"),
+        F.count(F.when(F.col("reason").isNull(), 1)).alias("n_valid"),
+        *counts,
+    )
+
+
+def parsed_points(lines: DataFrame) -> DataFrame:
+    """Lines that parse as points of any length (non-finite values kept), as
+    ``point_id, vec``; the rest are left out."""
+    parsed = parse_point_lines(lines, dim=None)
+    return parsed.where(F.col("reason").isNull()).select(F.col("line_uid").alias("point_id"), "vec")
