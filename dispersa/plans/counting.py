@@ -94,3 +94,77 @@ def approx_heavy_classes(spark: SparkSession, folder: str) -> DataFrame:
 
 def approx_distinct_ids_per_class(spark: SparkSession, folder: str) -> DataFrame:
     return sketches.approx_distinct_ids_per_class(_records(spark, folder))
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB, tables as views by name) stating what each report
+# returns; tests compare the Spark reports with it.
+
+CLASS_COUNTS_SQL = """
+SELECT label, count(*) AS n FROM labeled_records GROUP BY label
+"""
+
+BUCKET_CLASS_COUNTS_SQL = """
+SELECT CAST(((record_id % 4) + 4) % 4 AS INTEGER) AS bucket, label, count(*) AS n
+FROM labeled_records GROUP BY 1, 2
+"""
+
+SORTED_CLASS_COUNTS_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY label ASC NULLS FIRST) AS INTEGER) AS rank, label, n
+FROM (SELECT label, count(*) AS n FROM labeled_records GROUP BY label)
+"""
+
+MOST_FREQUENT_CLASS_SQL = """
+SELECT label, count(*) AS n FROM labeled_records GROUP BY label
+ORDER BY n DESC, label ASC NULLS FIRST LIMIT 1
+"""
+
+CLASS_SHARES_SQL = """
+SELECT label, n, n / sum(n) OVER () AS share
+FROM (SELECT label, count(*) AS n FROM labeled_records GROUP BY label)
+"""
+
+HOT_CLASSES_SQL = """
+SELECT label, n, n / total AS share
+FROM (SELECT label, count(*) AS n, sum(count(*)) OVER () AS total FROM labeled_records GROUP BY label)
+WHERE n * 16 > total
+"""
+
+DISTINCT_IDS_PER_CLASS_SQL = """
+SELECT label, count(*) AS n_rows, count(DISTINCT record_id) AS n_ids FROM labeled_records GROUP BY label
+"""
+
+CLASS_COUNTS_PER_SOURCE_SQL = """
+SELECT source, label, count(*) AS n FROM labeled_records GROUP BY source, label
+"""
+
+CONFLICTING_RECORD_IDS_SQL = """
+SELECT record_id, count(DISTINCT label) AS n_labels, count(*) AS n_rows
+FROM labeled_records GROUP BY record_id HAVING count(DISTINCT label) >= 2
+"""
+
+DAILY_CLASS_COUNTS_SQL = """
+SELECT CAST(timezone('UTC', loaded_at) AS DATE) AS day, label, count(*) AS n
+FROM labeled_records GROUP BY 1, 2
+"""
+
+ASSIGN_BUCKETS_SQL = """
+SELECT record_id, label, source, loaded_at, CAST(((record_id % 4) + 4) % 4 AS INTEGER) AS bucket
+FROM labeled_records
+"""
+
+BUCKET_SIZES_SQL = """
+SELECT CAST(b.bucket AS INTEGER) AS bucket, coalesce(c.n, 0) AS n_rows
+FROM range(4) AS b(bucket)
+LEFT JOIN (SELECT ((record_id % 4) + 4) % 4 AS bucket, count(*) AS n FROM labeled_records GROUP BY 1) AS c
+  ON b.bucket = c.bucket
+"""
+
+MAX_PARTITION_SIZE_SQL = """
+SELECT coalesce(max(n), 0) AS max_rows
+FROM (SELECT ((record_id % 4) + 4) % 4 AS bucket, count(*) AS n FROM labeled_records GROUP BY 1)
+"""
+
+RECORDS_UNCHANGED_SQL = """
+SELECT record_id, label, source, loaded_at FROM labeled_records
+"""

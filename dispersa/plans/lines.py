@@ -69,3 +69,31 @@ def profile_point_lines(spark: SparkSession, folder: str) -> DataFrame:
 def diameter_per_point_file(spark: SparkSession, folder: str) -> DataFrame:
     valid, _ = L.validate_point_lines(_points(spark, folder), POINT_DIM)
     return diameter.diameter_per_group(valid.select("point_id", "vec", "file_name"), "file_name")
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB, tables as views by name); tests compare with it.
+
+_RECORD_REASON = """
+CASE WHEN value = '' THEN 'empty'
+     WHEN len(p) < 2 THEN 'missing_label'
+     WHEN NOT regexp_full_match(p[1], '[+-]?[0-9]+') OR TRY_CAST(p[1] AS BIGINT) IS NULL THEN 'bad_id'
+END
+"""
+
+VALIDATE_RECORD_LINES_SQL = f"""
+SELECT line_uid, file_name, line_no, reason FROM (
+  SELECT line_uid, file_name, line_no, {_RECORD_REASON} AS reason
+  FROM (SELECT *, CASE WHEN rtrim(value, ' ') = '' THEN []::VARCHAR[]
+                       ELSE string_split(rtrim(value, ' '), ' ') END AS p FROM record_lines))
+WHERE reason IS NOT NULL
+"""
+
+RECORD_FILE_QUALITY_SQL = f"""
+SELECT file_name, count(*) AS n_lines, count(*) FILTER (WHERE reason IS NULL) AS n_valid,
+       count(*) FILTER (WHERE reason IS NOT NULL) AS n_invalid, min(arrived_at) AS arrived_at
+FROM (SELECT file_name, arrived_at, {_RECORD_REASON} AS reason
+      FROM (SELECT *, CASE WHEN rtrim(value, ' ') = '' THEN []::VARCHAR[]
+                           ELSE string_split(rtrim(value, ' '), ' ') END AS p FROM record_lines))
+GROUP BY file_name
+"""

@@ -196,3 +196,109 @@ def probe_cluster_stats(spark: SparkSession, folder: str) -> DataFrame:
 
 def probe_eccentricity(spark: SparkSession, folder: str) -> DataFrame:
     return probes.probe_eccentricity(_geo(spark, folder), _probes(spark, folder))
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB, tables as views by name) for the reports whose result
+# SQL can state; tests compare the Spark reports with it.
+
+PROFILE_POINTS_SQL = """
+SELECT count(*) AS n_points, CAST(min(len(vec)) AS INTEGER) AS min_dim, CAST(max(len(vec)) AS INTEGER) AS max_dim,
+       count(*) FILTER (WHERE vec IS NULL OR len(list_filter(vec, lambda x: x IS NULL OR isnan(x) OR isinf(x))) > 0)
+         AS n_invalid,
+       (4 <= count(*) AND 8 <= count(*) // 4) AS feasible
+FROM feature_points
+"""
+
+PAIRWISE_DISTANCES_SQL = """
+SELECT a.point_id AS id_a, b.point_id AS id_b, list_distance(a.vec, b.vec) AS dist
+FROM feature_points a JOIN feature_points b ON a.point_id < b.point_id
+"""
+
+PAIRWISE_DISTANCE_HISTOGRAM_SQL = """
+SELECT CAST(floor(list_distance(a.vec, b.vec)) AS BIGINT) AS bin, count(*) AS n_pairs
+FROM feature_points a JOIN feature_points b ON a.point_id < b.point_id GROUP BY 1
+"""
+
+MEAN_PAIRWISE_DISTANCE_SQL = """
+WITH s AS (SELECT sum(list_distance(a.vec, b.vec)) AS total
+           FROM feature_points a JOIN feature_points b ON a.point_id < b.point_id),
+     c AS (SELECT count(*) AS n FROM feature_points)
+SELECT n AS n_points,
+       CASE WHEN n >= 2 THEN total / (n * (n - 1) / 2.0) END AS mean_dist,
+       CASE WHEN n >= 2 THEN total / ((n * n - 1) / 2.0) END AS shrunk_mean_dist
+FROM c, s
+"""
+
+EXACT_DIAMETER_SQL = """
+SELECT coalesce(max(list_distance(a.vec, b.vec)), 0.0) AS diameter
+FROM geo_points a JOIN geo_points b ON a.point_id < b.point_id
+"""
+
+FARTHEST_PAIR_SQL = """
+SELECT a.point_id AS id_a, b.point_id AS id_b, list_distance(a.vec, b.vec) AS dist
+FROM geo_points a JOIN geo_points b ON a.point_id < b.point_id
+ORDER BY dist DESC, id_a, id_b LIMIT 1
+"""
+
+SECOND_FARTHEST_PAIR_SQL = """
+WITH first AS (
+  SELECT a.point_id AS x, b.point_id AS y
+  FROM geo_points a JOIN geo_points b ON a.point_id < b.point_id
+  ORDER BY list_distance(a.vec, b.vec) DESC, x, y LIMIT 1),
+rest AS (SELECT * FROM geo_points WHERE point_id NOT IN (SELECT x FROM first UNION ALL SELECT y FROM first))
+SELECT a.point_id AS id_a, b.point_id AS id_b, list_distance(a.vec, b.vec) AS dist
+FROM rest a JOIN rest b ON a.point_id < b.point_id
+ORDER BY dist DESC, id_a, id_b LIMIT 1
+"""
+
+DIAMETER_PER_ZONE_SQL = """
+SELECT z.zone, z.n AS n_points, coalesce(d.diameter, 0.0) AS diameter
+FROM (SELECT zone, count(*) AS n FROM geo_points GROUP BY zone) z
+LEFT JOIN (SELECT a.zone, max(list_distance(a.vec, b.vec)) AS diameter
+           FROM geo_points a JOIN geo_points b
+             ON a.zone IS NOT DISTINCT FROM b.zone AND a.point_id < b.point_id
+           GROUP BY a.zone) d
+  ON z.zone IS NOT DISTINCT FROM d.zone
+"""
+
+DISTANCE_TO_NEXT_POINT_SQL = """
+SELECT point_id, next_id, sq_dist, sqrt(sq_dist) AS dist FROM (
+  SELECT point_id, next_id,
+         list_reduce(list_transform(range(1, len(vec) + 1), lambda i: (vec[i] - nvec[i]) * (vec[i] - nvec[i])),
+                     lambda a, b: a + b) AS sq_dist
+  FROM (SELECT point_id, vec, lead(point_id) OVER w AS next_id, lead(vec) OVER w AS nvec
+        FROM geo_points WINDOW w AS (ORDER BY point_id)))
+WHERE next_id IS NOT NULL
+"""
+
+CROSS_DISTANCES_SQL = """
+SELECT g.point_id, p.probe_id, list_distance(g.vec, p.vec) AS dist FROM geo_points g CROSS JOIN geo_probes p
+"""
+
+NEAREST_PROBE_SQL = """
+SELECT point_id, probe_id, dist FROM (
+  SELECT g.point_id, p.probe_id, list_distance(g.vec, p.vec) AS dist,
+         row_number() OVER (PARTITION BY g.point_id ORDER BY list_distance(g.vec, p.vec), p.probe_id) AS r
+  FROM geo_points g CROSS JOIN geo_probes p)
+WHERE r = 1
+"""
+
+PROBE_CLUSTER_STATS_SQL = """
+WITH near AS (
+  SELECT point_id, probe_id, dist FROM (
+    SELECT g.point_id, p.probe_id, list_distance(g.vec, p.vec) AS dist,
+           row_number() OVER (PARTITION BY g.point_id ORDER BY list_distance(g.vec, p.vec), p.probe_id) AS r
+    FROM geo_points g CROSS JOIN geo_probes p)
+  WHERE r = 1)
+SELECT p.probe_id, count(n.point_id) AS n_points, max(n.dist) AS max_dist, avg(n.dist) AS mean_dist
+FROM geo_probes p LEFT JOIN near n ON p.probe_id = n.probe_id GROUP BY p.probe_id
+"""
+
+PROBE_ECCENTRICITY_SQL = """
+SELECT probe_id, dist AS max_dist, point_id AS farthest_point_id FROM (
+  SELECT p.probe_id, g.point_id, list_distance(g.vec, p.vec) AS dist,
+         row_number() OVER (PARTITION BY p.probe_id ORDER BY list_distance(g.vec, p.vec) DESC, g.point_id) AS r
+  FROM geo_points g CROSS JOIN geo_probes p)
+WHERE r = 1
+"""
