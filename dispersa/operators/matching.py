@@ -48,7 +48,9 @@ def _partner_candidates(ip: IndexedPoints, big: list[int], id_col: str, vec_col:
         F.when(F.col("_u") >= F.col("_t"), F.lit(0)).otherwise(F.lit(1)).alias("_side"),
         "_id", "_ord", "_vec",
     )
-    per_tile = copies.groupBy("_gi", "_ta", "_tb").applyInArrow(
+    n_pairs = sum(b * (b + 1) // 2 for b in tiles.values())
+    parts = max(2 * par, min(n_pairs, 20_000))
+    per_tile = copies.repartition(parts, "_gi", "_ta", "_tb").groupBy("_gi", "_ta", "_tb").applyInArrow(
         later_partners_kernel(keep, ip.dim), PARTNER_SCHEMA
     )
     w = Window.partitionBy("_gi", "a_id").orderBy(F.col("sq").desc(), F.col("b_ord").asc())

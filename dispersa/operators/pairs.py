@@ -33,7 +33,7 @@ def tile_count(n: int, parallelism: int, tile_rows: int = TILE_ROWS) -> int:
     if n <= 512:
         return 1
     by_size = math.ceil(n / tile_rows)
-    by_tasks = math.ceil(math.sqrt(2 * parallelism))
+    by_tasks = math.ceil(math.sqrt(6 * parallelism))
     return max(1, min(max(by_size, by_tasks), math.ceil(n / 64)))
 
 
@@ -51,6 +51,13 @@ def with_tiles(df: DataFrame, tiles: dict[int, int]) -> DataFrame:
     return df.join(F.broadcast(table), "_gi")
 
 
+def tile_pair_partitions(df: DataFrame, tiles: dict[int, int]) -> int:
+    """Shuffle partitions for the tile pairs: one per pair, at least twice the
+    default parallelism."""
+    pairs_ = sum(b * (b + 1) // 2 for b in tiles.values())
+    return max(2 * df.sparkSession.sparkContext.defaultParallelism, min(pairs_, 20_000))
+
+
 def self_pairs(df: DataFrame, id_col: str, vec_col: str, dim: int, tiles: dict[int, int]) -> DataFrame:
     """Every unordered pair of rows within the same ``_gi``: columns
     ``_gi, id_a, id_b, sq`` with ``id_a < id_b``.
@@ -60,25 +67,35 @@ def self_pairs(df: DataFrame, id_col: str, vec_col: str, dim: int, tiles: dict[i
     """
     base = with_tiles(df.select("_gi", F.col(id_col).alias("_id"), F.col(vec_col).alias("_vec")), tiles)
     base = base.withColumn("_t", F.pmod(F.xxhash64("_id"), F.col("_b").cast("bigint")).cast("int"))
+    # Coordinates travel as plain double columns: joined rows stay fixed-width
+    # and the distance is compiled arithmetic on columns.
+    xs = [F.col("_vec")[i].alias(f"x{i}") for i in range(dim)]
     left = base.select(
         F.col("_gi").alias("gl"), F.col("_t").alias("tl"),
         F.explode(F.sequence(F.col("_t"), F.col("_b") - 1)).alias("ul"),
-        F.col("_id").alias("ia"), F.col("_vec").alias("va"),
+        F.col("_id").alias("ia"), *[x.alias(f"a{i}") for i, x in enumerate(xs)],
     )
     right = base.select(
         F.col("_gi").alias("gr"), F.col("_t").alias("ur"),
         F.explode(F.sequence(F.lit(0), F.col("_t"))).alias("tr"),
-        F.col("_id").alias("ib"), F.col("_vec").alias("vb"),
+        F.col("_id").alias("ib"), *[x.alias(f"b{i}") for i, x in enumerate(xs)],
     )
+    # The shuffled points are small but the join is heavy: fix the partition
+    # count (adaptive execution does not merge an explicit repartition), so
+    # tile pairs spread over all cores.
+    parts = tile_pair_partitions(df, tiles)
+    left = left.repartition(parts, "gl", "tl", "ul")
+    right = right.repartition(parts, "gr", "ur", "tr")
     joined = left.join(
         right,
         (F.col("gl") == F.col("gr")) & (F.col("tl") == F.col("tr")) & (F.col("ul") == F.col("ur")),
     ).where((F.col("tl") < F.col("ur")) | (F.col("ia") < F.col("ib")))
+    terms = " + ".join(f"((a{i} - b{i}) * (a{i} - b{i}))" for i in range(dim)) if dim else "CAST(0.0 AS DOUBLE)"
     return joined.select(
         F.col("gl").alias("_gi"),
         F.least("ia", "ib").alias("id_a"),
         F.greatest("ia", "ib").alias("id_b"),
-        sq_dist("va", "vb", dim).alias("sq"),
+        F.expr(terms).alias("sq"),
     )
 
 
@@ -115,8 +132,8 @@ def mean_pairwise_distance(points: DataFrame, id_col: str = "point_id", vec_col:
     """``n_points, mean_dist, shrunk_mean_dist`` (optionally per group).
 
     ``mean_dist`` = sum of pair distances / (n(n-1)/2); ``shrunk_mean_dist`` =
-    the same sum / ((n^2-1)/2) = mean_dist * n/(n+1), the figure the original
-    diversity program prints.  Both are null below two points.
+    the same sum / ((n^2-1)/2) = mean_dist * n/(n+1), the score that divides by
+    (n^2-1)/2 instead of the pair count.  Both are null below two points.
     """
     ip = index_points(points, id_col, vec_col, group_col)
     spark = points.sparkSession

@@ -97,8 +97,8 @@ def approx_distinct_ids_per_class(spark: SparkSession, folder: str) -> DataFrame
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB, tables as views by name) stating what each report
-# returns; tests compare the Spark reports with it.
+# DuckDB statements of what each report returns (tables as views by name);
+# tests compare the Spark reports with them.
 
 CLASS_COUNTS_SQL = """
 SELECT label, count(*) AS n FROM labeled_records GROUP BY label

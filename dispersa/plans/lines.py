@@ -72,7 +72,8 @@ def diameter_per_point_file(spark: SparkSession, folder: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB, tables as views by name); tests compare with it.
+# DuckDB statements of what each report returns (tables as views by name);
+# tests compare the reports with them.
 
 _RECORD_REASON = """
 CASE WHEN value = '' THEN 'empty'

@@ -199,8 +199,8 @@ def probe_eccentricity(spark: SparkSession, folder: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB, tables as views by name) for the reports whose result
-# SQL can state; tests compare the Spark reports with it.
+# DuckDB statements of what each report returns, where SQL can state it
+# (tables as views by name); tests compare the Spark reports with them.
 
 PROFILE_POINTS_SQL = """
 SELECT count(*) AS n_points, CAST(min(len(vec)) AS INTEGER) AS min_dim, CAST(max(len(vec)) AS INTEGER) AS max_dim,

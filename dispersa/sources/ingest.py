@@ -45,6 +45,15 @@ def loaded_files(spark: SparkSession, table_dir: str) -> DataFrame | None:
     return spark.read.parquet(path)
 
 
+BROADCAST_ROWS = 1_000_000
+
+
+def _bounded_broadcast(df: DataFrame) -> DataFrame:
+    """Broadcast ``df`` only when its row count is under ``BROADCAST_ROWS``;
+    a larger progress log is joined with a shuffle instead."""
+    return F.broadcast(df) if df.limit(BROADCAST_ROWS + 1).count() <= BROADCAST_ROWS else df
+
+
 def arrival_batches(lines: DataFrame) -> list:
     """Distinct arrival dates in order (one row per date reaches the driver)."""
     return [r["d"] for r in lines.select(utc_date("arrived_at").alias("d")).distinct().orderBy("d").collect()]
@@ -55,7 +64,7 @@ def _pending_lines(spark: SparkSession, lines: DataFrame, table_dir: str, day) -
     batch = lines.where(utc_date("arrived_at") == F.lit(day))
     done = loaded_files(spark, table_dir)
     if done is not None:
-        batch = batch.join(F.broadcast(done.select("file_name").distinct()), "file_name", "left_anti")
+        batch = batch.join(_bounded_broadcast(done.select("file_name").distinct()), "file_name", "left_anti")
     return batch, key
 
 
@@ -68,7 +77,7 @@ def _committed(spark: SparkSession, table_dir: str, what: str) -> DataFrame:
     done = loaded_files(spark, table_dir)
     data = spark.read.parquet(f"{table_dir}/{what}")
     keys = done.select(F.col("batch").alias("_k")).distinct()
-    return data.join(F.broadcast(keys), data["batch"].cast("string") == keys["_k"], "left_semi").drop("batch")
+    return data.join(_bounded_broadcast(keys), data["batch"].cast("string") == keys["_k"], "left_semi").drop("batch")
 
 
 def ingest_record_lines(spark: SparkSession, lines: DataFrame, table_dir: str,

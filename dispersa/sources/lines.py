@@ -8,8 +8,8 @@ moving all rows through one task.
 Each family has three forms:
 
 - a *strict* reader (:func:`read_labeled_records`, :func:`read_points`) that
-  fails the Spark job on the first malformed line, as the original batch
-  programs do;
+  fails the Spark job on the first malformed line, like a plain batch
+  reader;
 - a *validating* reader (:func:`validate_record_lines`,
   :func:`validate_point_lines`) that returns typed rows and a quarantine of the
   malformed lines with a reason each;

@@ -1,4 +1,4 @@
-"""Reports compared with their DuckDB reference SQL on the shared tables
+"""Reports compared with their DuckDB statements on the shared tables
 (sf0.01 and the small copy with nulls, repeats and repeated keys)."""
 
 from __future__ import annotations
@@ -47,7 +47,7 @@ CASES = [
 
 @pytest.mark.parametrize("folder_name", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name,report,sql", CASES, ids=[c[0] for c in CASES])
-def test_report_matches_reference_sql(spark, data_root, folder_name, name, report, sql):
+def test_report_matches_sql(spark, data_root, folder_name, name, report, sql):
     folder = os.path.join(data_root, folder_name)
     con = duck(folder)
     table = {"profile_points": "feature_points"}.get(name)
