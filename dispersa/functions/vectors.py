@@ -128,7 +128,7 @@ def check_dim(v: ColumnOrName, dim: int, what: str = "point") -> Column:
     or any coordinate is null or non-finite."""
     c = col(v)
     return F.when(
-        (F.size(c) != F.lit(dim)) | ~is_valid_vec(c, dim),
+        (F.size(c) != F.lit(dim)) | ~is_valid_vec(v, dim),
         F.raise_error(F.lit(f"{what} vector must hold {dim} finite values")),
     ).otherwise(c)
 
