@@ -98,3 +98,84 @@ FROM (SELECT file_name, arrived_at, {_RECORD_REASON} AS reason
                            ELSE string_split(rtrim(value, ' '), ' ') END AS p FROM record_lines))
 GROUP BY file_name
 """
+
+_RECORD_PIECES = """
+SELECT *, CASE WHEN rtrim(value, ' ') = '' THEN []::VARCHAR[] ELSE string_split(rtrim(value, ' '), ' ') END AS p
+FROM record_lines
+"""
+
+VALID_RECORD_LINES_SQL = f"""
+SELECT line_uid, TRY_CAST(p[1] AS BIGINT) AS id, p[2] AS label, file_name, arrived_at
+FROM ({_RECORD_PIECES})
+WHERE value <> '' AND len(p) >= 2 AND regexp_full_match(p[1], '[+-]?[0-9]+') AND TRY_CAST(p[1] AS BIGINT) IS NOT NULL
+"""
+
+VALID_LINE_CLASS_COUNTS_SQL = f"""
+SELECT label, count(*) AS n FROM ({VALID_RECORD_LINES_SQL}) GROUP BY label
+"""
+
+CLASS_FREQUENCY_SQL = f"""
+WITH c AS ({VALID_LINE_CLASS_COUNTS_SQL}),
+     top AS (SELECT label FROM c ORDER BY n DESC, label LIMIT 1)
+SELECT CAST(row_number() OVER (ORDER BY label) AS INTEGER) AS rank, label, n,
+       label = (SELECT label FROM top) AS most_frequent
+FROM c
+"""
+
+VALID_LINE_MOST_FREQUENT_SQL = f"""
+SELECT label, n FROM ({VALID_LINE_CLASS_COUNTS_SQL}) ORDER BY n DESC, label LIMIT 1
+"""
+
+_POINT_PARSE = """
+SELECT *,
+  len(list_filter(p, lambda x: x = '' OR NOT (regexp_full_match(x, '[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?')
+                                      OR x IN ('NaN', 'Infinity', '+Infinity', '-Infinity')))) > 0 AS bad,
+  list_transform(p, lambda x: TRY_CAST(x AS DOUBLE)) AS v
+FROM (SELECT *, CASE WHEN rtrim(value, ',') = '' THEN []::VARCHAR[]
+                     ELSE list_transform(string_split(rtrim(value, ','), ','), lambda x: trim(x)) END AS p
+      FROM point_lines)
+"""
+
+_POINT_REASON = """
+CASE WHEN value = '' THEN 'empty' WHEN bad THEN 'bad_number' WHEN len(p) <> 8 THEN 'wrong_dimension'
+     WHEN len(list_filter(v, lambda x: isnan(x) OR isinf(x))) > 0 THEN 'non_finite' END
+"""
+
+VALIDATE_POINT_LINES_SQL = f"""
+SELECT line_uid, file_name, line_no, reason
+FROM (SELECT line_uid, file_name, line_no, {_POINT_REASON} AS reason FROM ({_POINT_PARSE}))
+WHERE reason IS NOT NULL
+"""
+
+POINT_FILE_QUALITY_SQL = f"""
+SELECT file_name, count(*) AS n_lines, count(*) FILTER (WHERE reason IS NULL) AS n_valid,
+       count(*) FILTER (WHERE reason = 'empty') AS n_empty,
+       count(*) FILTER (WHERE reason = 'bad_number') AS n_bad_number,
+       count(*) FILTER (WHERE reason = 'wrong_dimension') AS n_wrong_dimension,
+       count(*) FILTER (WHERE reason = 'non_finite') AS n_non_finite
+FROM (SELECT file_name, {_POINT_REASON} AS reason FROM ({_POINT_PARSE}))
+GROUP BY file_name
+"""
+
+VALID_POINT_LINES_SQL = f"""
+SELECT line_uid AS point_id, v AS vec, file_name
+FROM (SELECT *, {_POINT_REASON} AS reason FROM ({_POINT_PARSE}))
+WHERE reason IS NULL
+"""
+
+PROFILE_POINT_LINES_SQL = f"""
+SELECT count(*) AS n_points, CAST(min(len(v)) AS INTEGER) AS min_dim, CAST(max(len(v)) AS INTEGER) AS max_dim,
+       count(*) FILTER (WHERE len(list_filter(v, lambda x: isnan(x) OR isinf(x))) > 0) AS n_invalid,
+       (4 <= count(*) AND 8 <= count(*) // 4) AS feasible
+FROM ({_POINT_PARSE})
+WHERE value <> '' AND NOT bad AND len(p) >= 1
+"""
+
+DIAMETER_PER_POINT_FILE_SQL = f"""
+WITH pts AS ({VALID_POINT_LINES_SQL})
+SELECT f.file_name, f.n AS n_points, coalesce(d.diameter, 0.0) AS diameter
+FROM (SELECT file_name, count(*) AS n FROM pts GROUP BY file_name) f
+LEFT JOIN (SELECT a.file_name, max(list_distance(a.vec, b.vec)) AS diameter
+           FROM pts a JOIN pts b ON a.file_name = b.file_name AND a.point_id < b.point_id
+           GROUP BY a.file_name) d ON f.file_name = d.file_name
+"""

@@ -302,3 +302,11 @@ SELECT probe_id, dist AS max_dist, point_id AS farthest_point_id FROM (
   FROM geo_points g CROSS JOIN geo_probes p)
 WHERE r = 1
 """
+
+PROBE_COUNTS_AND_RADII_SQL = """
+SELECT probe_id, count(*) AS n_points, max(dist) AS max_dist FROM (
+  SELECT g.point_id, p.probe_id, list_distance(g.vec, p.vec) AS dist,
+         row_number() OVER (PARTITION BY g.point_id ORDER BY list_distance(g.vec, p.vec), p.probe_id) AS r
+  FROM geo_points g CROSS JOIN geo_probes p)
+WHERE r = 1 GROUP BY probe_id
+"""

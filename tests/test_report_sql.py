@@ -8,7 +8,7 @@ import os
 import pytest
 
 from conftest import assert_same, duck
-from dispersa.plans import counting, lines, points
+from dispersa.plans import counting, ingest, jobs, lines, points
 
 CASES = [
     ("class_counts", counting.class_counts, counting.CLASS_COUNTS_SQL),
@@ -42,6 +42,14 @@ CASES = [
     ("probe_eccentricity", points.probe_eccentricity, points.PROBE_ECCENTRICITY_SQL),
     ("validate_record_lines", lines.validate_record_lines, lines.VALIDATE_RECORD_LINES_SQL),
     ("record_file_quality", lines.record_file_quality, lines.RECORD_FILE_QUALITY_SQL),
+    ("validate_point_lines", lines.validate_point_lines, lines.VALIDATE_POINT_LINES_SQL),
+    ("point_file_quality", lines.point_file_quality, lines.POINT_FILE_QUALITY_SQL),
+    ("profile_point_lines", lines.profile_point_lines, lines.PROFILE_POINT_LINES_SQL),
+    ("diameter_per_point_file", lines.diameter_per_point_file, lines.DIAMETER_PER_POINT_FILE_SQL),
+    ("class_frequency_job", jobs.class_frequency_report, lines.CLASS_FREQUENCY_SQL),
+    ("class_counts_upsert", ingest.class_counts_upsert, lines.VALID_LINE_CLASS_COUNTS_SQL),
+    ("ingest_record_lines", ingest.ingest_record_lines, lines.VALID_RECORD_LINES_SQL),
+    ("ingest_point_lines", ingest.ingest_point_lines, lines.VALID_POINT_LINES_SQL),
 ]
 
 
@@ -51,7 +59,8 @@ def test_report_matches_sql(spark, data_root, folder_name, name, report, sql):
     folder = os.path.join(data_root, folder_name)
     con = duck(folder)
     table = {"profile_points": "feature_points"}.get(name)
-    needed = table or ("record_lines" if name in ("validate_record_lines", "record_file_quality") else None)
+    needed = table or ("record_lines" if "record" in name or "class_frequency" in name or "upsert" in name
+                       else "point_lines" if "point_" in name else None)
     if needed and not os.path.exists(os.path.join(folder, f"{needed}.parquet")):
         pytest.skip(f"{needed} missing in {folder_name}")
     assert_same(report(spark, folder), con, sql)
