@@ -49,8 +49,11 @@ def _partner_candidates(ip: IndexedPoints, big: list[int], id_col: str, vec_col:
         "_id", "_ord", "_vec",
     )
     n_pairs = sum(b * (b + 1) // 2 for b in tiles.values())
-    parts = max(2 * par, min(n_pairs, 20_000))
-    per_tile = copies.repartition(parts, "_gi", "_ta", "_tb").groupBy("_gi", "_ta", "_tb").applyInArrow(
+    if n_pairs > 1:
+        # Heavy per-key work on a small shuffle: fix the partition count so
+        # adaptive execution does not merge the tile pairs into one task.
+        copies = copies.repartition(max(2 * par, min(n_pairs, 20_000)), "_gi", "_ta", "_tb")
+    per_tile = copies.groupBy("_gi", "_ta", "_tb").applyInArrow(
         later_partners_kernel(keep, ip.dim), PARTNER_SCHEMA
     )
     w = Window.partitionBy("_gi", "a_id").orderBy(F.col("sq").desc(), F.col("b_ord").asc())

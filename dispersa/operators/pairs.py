@@ -83,9 +83,10 @@ def self_pairs(df: DataFrame, id_col: str, vec_col: str, dim: int, tiles: dict[i
     # The shuffled points are small but the join is heavy: fix the partition
     # count (adaptive execution does not merge an explicit repartition), so
     # tile pairs spread over all cores.
-    parts = tile_pair_partitions(df, tiles)
-    left = left.repartition(parts, "gl", "tl", "ul")
-    right = right.repartition(parts, "gr", "ur", "tr")
+    if sum(b * (b + 1) // 2 for b in tiles.values()) > 1:
+        parts = tile_pair_partitions(df, tiles)
+        left = left.repartition(parts, "gl", "tl", "ul")
+        right = right.repartition(parts, "gr", "tr", "ur")
     joined = left.join(
         right,
         (F.col("gl") == F.col("gr")) & (F.col("tl") == F.col("tr")) & (F.col("ul") == F.col("ur")),
