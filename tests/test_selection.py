@@ -224,3 +224,21 @@ def test_grouped_traversal_matches_per_group(spark):
         members = {i: vec[i] for i in vec if (i % 3 == 0 and g is None) or (i % 3 != 0 and str(i % 3) == g)}
         mine = [r.point_id for r in sorted((r for r in got if r.g == g), key=lambda r: r.rank)]
         assert mine == brute_matching(sorted(members), members, 5)
+
+
+def test_flagship_on_shared_embeddings(spark, data_root):
+    import os
+
+    emb = spark.read.parquet(os.path.join(data_root, "sf0.001", "embeddings.parquet")).select(
+        F.col("vec_id"), F.col("embedding").cast("array<double>").alias("vec"))
+    blocked = emb.withColumn("blk", F.pmod("vec_id", F.lit(4)).cast("int"))
+    sel = diversity.maximize_diversity(blocked, 8, 4, "vec_id", "vec", "blk").orderBy("rank").collect()
+    assert [r.vec_id for r in sel] == [2, 54, 1, 161, 63, 311, 0, 152]
+    score = diversity.selection_score(emb, spark.createDataFrame([(r.vec_id,) for r in sel], "vec_id bigint"),
+                                      "vec_id").collect()[0]
+    assert score.mean_dist == pytest.approx(1.437180, abs=1e-6)
+    assert score.shrunk_mean_dist == pytest.approx(1.277493, abs=1e-6)
+    centers = [r.vec_id for r in kcenter.kcenter(emb, 8, "vec_id").orderBy("rank").collect()]
+    assert centers == [0, 310, 74, 334, 357, 488, 46, 174]
+    picks = [r.vec_id for r in matching.greedy_matching(emb, 8, "vec_id").orderBy("rank").collect()]
+    assert picks == [108, 348, 91, 420, 2, 54, 171, 255]
