@@ -12,6 +12,7 @@ from __future__ import annotations
 import json
 import re
 import zlib
+from collections.abc import Iterator
 from functools import lru_cache
 from itertools import accumulate
 
@@ -123,16 +124,17 @@ def pack(docs: DataFrame, tokenizer_file: str, id_col: str = "doc_id", text_col:
     end = np.array([end_id], "<u4").tobytes()
 
     @F.pandas_udf("length array<long>, start array<long>, ids_crc32 array<long>, doc_tokens long" + ", ids array<int>" * with_ids)
-    def cut(texts: pd.Series) -> pd.DataFrame:
-        encoder, rows = shared_encoder(tokenizer_file), []
-        for chunk in chunks(texts):
+    def cut(parts: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        encoder = shared_encoder(tokenizer_file)
+        for chunk in (c for part in parts for c in chunks(part)):
+            rows = []
             for stream in encoder.encode(chunk):
                 stream += end
                 lengths = piece_lengths(len(stream) // 4, longest)
                 starts = [0, *accumulate(lengths)][:-1]
                 crcs = [zlib.crc32(stream[4 * a:4 * (a + n)]) for a, n in zip(starts, lengths, strict=True)]
                 rows.append((lengths, starts, crcs, len(stream) // 4, *[np.frombuffer(stream, "<i4")] * with_ids))
-        return pd.DataFrame(rows, columns=["length", "start", "ids_crc32", "doc_tokens", *["ids"] * with_ids])
+            yield pd.DataFrame(rows, columns=["length", "start", "ids_crc32", "doc_tokens", *["ids"] * with_ids])
 
     pieces = docs.select(column(id_col).alias("doc_id"), cut(F.coalesce(column(text_col), F.lit(""))).alias("doc")).select(
         "doc_id", "doc", F.explode(F.arrays_zip("doc.start", "doc.length", "doc.ids_crc32")).alias("piece"))

@@ -11,6 +11,7 @@ position does, which gives the model's own encoding.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -179,9 +180,11 @@ def encode(texts: Column, model_file: str) -> Column:
     """Token ids of whole texts (``array<int>``), as the model's library gives
     them without begin or end tokens.  Null for null, empty for empty texts."""
     @F.pandas_udf("array<int>")
-    def encoded(part: pd.Series) -> pd.Series:
-        found = (np.frombuffer(ids, "<i4") for chunk in chunks(part.fillna("")) for ids in shared_encoder(model_file).encode(chunk))
-        return pd.Series(list(found), dtype=object).where(part.notna().to_numpy(), None)
+    def encoded(parts: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        encoder = shared_encoder(model_file)
+        for chunk in (c for part in parts for c in chunks(part)):
+            ids = encoder.encode([t or "" for t in chunk])
+            yield pd.Series([None if t is None else np.frombuffer(i, "<i4") for t, i in zip(chunk, ids, strict=True)], dtype=object)
 
     return encoded(texts)
 

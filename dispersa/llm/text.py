@@ -13,8 +13,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 #: Words remembered by a Python worker, and characters handled at a time.
-REMEMBERED_WORDS = 800_000
-CHUNK_CHARS = 4_000_000
+REMEMBERED_WORDS = 500_000
+CHUNK_CHARS = 2_000_000
 
 
 class WordHashes(dict):
@@ -74,12 +74,12 @@ def window_hashes(hashes: np.ndarray, width: int) -> np.ndarray:
     return out
 
 
-def chunks(texts: Iterable[str]) -> Iterator[list[str]]:
+def chunks(texts: Iterable[str | None]) -> Iterator[list[str | None]]:
     """Split texts into lists of about CHUNK_CHARS characters."""
     held, size = [], 0
     for text in texts:
         held.append(text)
-        size += len(text)
+        size += len(text or "")
         if size >= CHUNK_CHARS:
             yield held
             held, size = [], 0

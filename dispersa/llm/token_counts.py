@@ -10,6 +10,7 @@ counted by looking them up; only the other words are merged.
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -112,9 +113,10 @@ def count_tokens(docs: DataFrame, model_file: str, id_col: str = "doc_id", text_
     whole = whole_tokens(model_file)  # at most as many words as the vocabulary has
 
     @F.pandas_udf("long")
-    def counted(texts: pd.Series) -> pd.Series:
+    def counted(parts: Iterator[pd.Series]) -> Iterator[pd.Series]:
         counter = shared_counter(model_file, whole)
-        return pd.Series([n for chunk in chunks(texts) for n in counter.count(chunk)], dtype="int64")
+        for chunk in (c for part in parts for c in chunks(part)):
+            yield pd.Series(counter.count(chunk), dtype="int64")
 
     text = F.coalesce(column(text_col), F.lit(""))
     return docs.select(
