@@ -12,7 +12,6 @@ position does, which gives the model's own encoding.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -170,18 +169,12 @@ class PieceEncoder:
         return text[1:] if text.startswith(" ") else text
 
 
-@lru_cache(maxsize=1)
-def shared_encoder(model_file: str) -> PieceEncoder:
-    """The encoder of this Python worker, which outlives its tasks."""
-    return PieceEncoder(model_file)
-
-
 def encode(texts: Column, model_file: str) -> Column:
     """Token ids of whole texts (``array<int>``), as the model's library gives
     them without begin or end tokens.  Null for null, empty for empty texts."""
     @F.pandas_udf("array<int>")
     def encoded(parts: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        encoder = shared_encoder(model_file)
+        encoder = PieceEncoder(model_file)
         for chunk in (c for part in parts for c in chunks(part)):
             ids = encoder.encode([t or "" for t in chunk])
             yield pd.Series([None if t is None else np.frombuffer(i, "<i4") for t, i in zip(chunk, ids, strict=True)], dtype=object)
@@ -193,8 +186,10 @@ def decode(ids: Column, model_file: str) -> Column:
     """Texts of token ids.  Null for null, empty for no ids.  Where a text held
     the mark itself, its place has a space."""
     @F.pandas_udf("string")
-    def decoded(part: pd.Series) -> pd.Series:
-        decode_ids = shared_encoder(model_file).decode
-        return pd.Series([None if ids is None else decode_ids(ids.tolist()) for ids in part], dtype=object)
+    def decoded(parts: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        encoder = PieceEncoder(model_file)
+        for part in parts:
+            for i in range(0, len(part), 500):
+                yield pd.Series([None if ids is None else encoder.decode(ids.tolist()) for ids in part[i:i + 500]], dtype=object)
 
     return decoded(ids)

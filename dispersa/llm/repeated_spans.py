@@ -19,7 +19,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dispersa.llm.text import attach, column, replaced
+from dispersa.llm.text import chunks, column, replaced, written
 from dispersa.session import reliable_checkpoint
 
 #: A sentence with the white space after it.
@@ -30,7 +30,7 @@ SENTENCE = re.compile(r"[^\n]*?(?:[.!?…]['\")\]]*\s+|[。！？]\s*|\n\s*|$)",
 LONG_SENTENCE = 20
 
 
-@lru_cache(maxsize=200_000)
+@lru_cache(maxsize=50_000)
 def ends_phrase(word: str) -> bool:
     return xxhash.xxh3_64_intdigest(word) % 8 == 0
 
@@ -65,52 +65,60 @@ def runs(parts: list[str], min_words: int) -> tuple[np.ndarray, np.ndarray, np.n
     return np.array(found, np.int64), starts, ends[starts]
 
 
-def remove_spans(text: str, repeated: set[int], min_words: int) -> tuple[str, int, int]:
-    """The text without the sentences of runs that are listed or that the text
-    had before; its number of sentences, and how many went."""
+def remove_spans(text: str, repeated: np.ndarray, min_words: int) -> tuple[str, int]:
+    """The text without the sentences of runs that are listed or that it had
+    before, and how many sentences went."""
     parts = sentences(text)
     found, starts, ends = runs(parts, min_words)
     again = np.ones(len(found), bool)
     again[np.unique(found, return_index=True)[1]] = False
-    if repeated:
-        again |= np.isin(found, list(repeated))
+    again |= np.isin(found, repeated)
     edges = np.zeros(len(parts) + 1, int)
     np.add.at(edges, starts[again], 1)
     np.add.at(edges, ends[again], -1)
     gone = np.cumsum(edges)[:-1] > 0
-    return "".join(p for p, g in zip(parts, gone, strict=True) if not g) if gone.any() else text, len(parts), int(gone.sum())
+    return "".join(p for p, g in zip(parts, gone, strict=True) if not g) if gone.any() else text, int(gone.sum())
 
 
 def remove_repeats(docs: DataFrame, min_words: int = 25, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Remove sentences in every repeated run but the first.
 
     The first occurrence is the one in the document with the smallest id, and
-    the earliest there.  Returns the columns of ``docs`` (an ``n_chars`` column
-    follows the new text) in struct ``row``, with ``n_sentences`` and
-    ``n_removed``.  Null and empty texts stay as they are.  Rows that repeat an
-    id share their first occurrences; documents without id lose only what
-    they repeat themselves.
+    the earliest there.  Returns struct ``row`` with the columns of ``docs``
+    (an ``n_chars`` column follows the new text) and ``n_removed``, the number
+    of sentences that went.  Null and empty texts stay as they are, and so do
+    documents without id.  Rows that repeat an id are one document, whose
+    first occurrences stay in all of them.
     """
     def hashed(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
-            found = [np.unique(runs(sentences(t), min_words)[0]) for t in frame["text"]]
-            yield pd.DataFrame({"run": np.concatenate([np.empty(0, np.int64), *found]),
-                                "doc_id": np.repeat(frame["doc_id"].to_numpy(), [len(f) for f in found])})
-
-    texts = docs.select(column(id_col).alias("doc_id"), column(text_col).alias("text")).dropna()
-    spans = texts.mapInPandas(hashed, "run long, doc_id long")
+            found = [np.unique(runs(sentences(t), min_words)[0], return_counts=True) for t in frame["text"]]
+            yield pd.DataFrame({
+                "run": np.concatenate([np.empty(0, np.int64), *(f for f, _ in found)]),
+                "doc_id": np.repeat(frame["doc_id"].to_numpy(), [len(f) for f, _ in found]),
+                "again": np.concatenate([np.empty(0, np.int64), *(n for _, n in found)]) > 1})
+
+    texts = docs.select(column(id_col).cast("long").alias("doc_id"), column(text_col).alias("text")).dropna()
+    spans = written(texts.mapInPandas(hashed, "run long, doc_id long, again boolean"), "sentence-runs")
     repeated = reliable_checkpoint(
-        spans.groupBy("run").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last").drop("last"))
-    later = spans.join(repeated, "run").where("doc_id > first").groupBy("doc_id").agg(F.collect_set("run").alias("runs"))
-
-    @F.pandas_udf("text string, n_sentences long, n_removed long")
-    def removed(texts: pd.Series, runs: pd.Series) -> pd.DataFrame:
-        return pd.DataFrame([
-            (None, 0, 0) if t is None else remove_spans(t, set() if r is None else set(r), min_words)
-            for t, r in zip(texts, runs, strict=True)], columns=["text", "n_sentences", "n_removed"])
-
-    rows = docs.select(F.struct(*[column(c) for c in docs.columns]).alias("row"), column(id_col).alias("doc_id"))
-    new = rows.join(later, "doc_id", "left").select("row", removed(F.col("row").getField(text_col), "runs").alias("new"))
-    return new.select(
-        F.struct(*replaced(docs.columns, {text_col: F.col("new.text"), "n_chars": F.length("new.text").cast("long")})).alias("row"),
-        "new.n_sentences", "new.n_removed")
+        spans.groupBy("run").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"), F.max("again").alias("within"))
+        .where("first < last or within").select("run", "first"))
+    # a document that only repeats itself is listed too, with no runs of others
+    later = spans.join(repeated, "run").where("doc_id > first or again").groupBy("doc_id").agg(
+        F.collect_set(F.when(F.col("doc_id") > F.col("first"), F.col("run"))).alias("runs"))
+
+    @F.pandas_udf("text string, n_removed long")
+    def removed(parts: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.DataFrame]:
+        for texts, runs in parts:
+            runs = iter(runs)
+            for chunk in chunks(texts):
+                yield pd.DataFrame([(None, 0) if t is None else remove_spans(t, r, min_words) for t, r in zip(chunk, runs)],
+                                   columns=["text", "n_removed"])
+
+    rows = docs.select(F.struct(*[column(c) for c in docs.columns]).alias("row"), column(id_col).cast("long").alias("doc_id"))
+    text = F.col("row").getField(text_col)
+    new = rows.join(later, "doc_id", "left").select(
+        "row", removed(F.when(F.col("runs").isNotNull(), text), F.coalesce("runs", F.array().cast("array<long>"))).alias("new")
+    ).select("row", F.coalesce("new.text", text).alias("text"), "new.n_removed")
+    return new.select(F.struct(*replaced(docs.columns, {text_col: F.col("text"), "n_chars": F.length("text").cast("long")})).alias("row"),
+                      "n_removed")

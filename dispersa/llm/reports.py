@@ -48,7 +48,7 @@ def page_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's text without the passages that an earlier document has."""
     found = repeated_spans.remove_repeats(load(spark, folder, "documents"))
-    return found.select("row.doc_id", "row.text", "n_sentences", "n_removed")
+    return found.select("row.doc_id", "row.text", "n_removed")
 
 
 def document_pieces(spark: SparkSession, folder: str) -> DataFrame:

@@ -12,8 +12,10 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from dispersa.session import work_dir
+
 #: Words remembered by a Python worker, and characters handled at a time.
-REMEMBERED_WORDS = 500_000
+REMEMBERED_WORDS = 250_000
 CHUNK_CHARS = 2_000_000
 
 
@@ -92,6 +94,13 @@ def column(name: str) -> Column:
     return F.col("`" + name.replace("`", "``") + "`")
 
 
+def written(table: DataFrame, name: str) -> DataFrame:
+    """The table, written as Parquet to the session's shared folder and read again."""
+    path = work_dir(table.sparkSession, name)
+    table.write.parquet(path)
+    return table.sparkSession.read.parquet(path)
+
+
 def attach(docs: DataFrame, facts: DataFrame, id_col: str, text_col: str, how: str = "left") -> DataFrame:
     """Join facts about documents to the documents.
 

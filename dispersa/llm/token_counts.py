@@ -95,12 +95,6 @@ class Counter:
         return [len(self.model.encode(w)) if " " in w else next(counts) for w in words]
 
 
-@lru_cache(maxsize=1)
-def shared_counter(model_file: str, whole: frozenset[str] | None) -> Counter:
-    """The counter of this Python worker, which outlives its tasks."""
-    return Counter(model_file, whole)
-
-
 def count_tokens(docs: DataFrame, model_file: str, id_col: str = "doc_id", text_col: str = "text",
                  limit: int = 4096) -> DataFrame:
     """Tokens of every whole text as the SentencePiece model gives them,
@@ -114,7 +108,7 @@ def count_tokens(docs: DataFrame, model_file: str, id_col: str = "doc_id", text_
 
     @F.pandas_udf("long")
     def counted(parts: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        counter = shared_counter(model_file, whole)
+        counter = Counter(model_file, whole)
         for chunk in (c for part in parts for c in chunks(part)):
             yield pd.Series(counter.count(chunk), dtype="int64")
 

@@ -81,14 +81,14 @@ def test_repeated_passages_stay_once(make_docs, odd_texts):
     assert passage not in text[3] and text[3].startswith(prose(1)) and text[3].endswith(prose(2))
     assert text[5] == "" and text[6].strip() == prose(6)
     assert text[None] == passage and text[7] is None and text[8] == "" and text[9] == "Short one. Short one."
-    assert got[5].n_removed == got[5].n_sentences > 0 and got[5]["row"].n_chars == 0
+    assert got[5].n_removed > 0 and got[5]["row"].n_chars == 0
     assert repeated_spans.remove_repeats(docs.limit(0)).count() == 0
 
 
 def test_a_passage_inside_long_sentences_is_found():
     shared = " ".join(words(77, 80))
     first, second = (f"{' '.join(words(s, 40))} {shared} {' '.join(words(s + 1, 40))}" for s in (1, 3))
-    known = set(repeated_spans.runs(repeated_spans.sentences(first), 25)[0].tolist())
+    known = repeated_spans.runs(repeated_spans.sentences(first), 25)[0]
     left = repeated_spans.remove_spans(second, known, 25)[0]
     assert len(left.split()) < 110 and left.startswith(" ".join(words(3, 40)[:30]))
 
