@@ -34,7 +34,7 @@ def near_deduplication(spark: SparkSession, docs: DataFrame, folder: str) -> Dat
 def substring_deduplication(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Remove passages that an earlier document has, and documents that consist of nothing else."""
     left = repeated_spans.remove_repeats(docs)
-    return left.where("n_removed = 0 or n_removed < n_sentences").select("row.*")
+    return left.where("n_removed = 0 or row.text rlike '\\\\S'").select("row.*")
 
 
 def sequence_packing(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
