@@ -16,7 +16,7 @@ import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dispersa.llm.text import REMEMBERED_WORDS, chunks, column
+from dispersa.llm.text import REMEMBERED_WORDS, chunks, column, small_batches
 
 LETTERS = regex.compile(r"\p{L}+")
 LONGEST_GRAM = 4
@@ -57,7 +57,7 @@ class LanguageModel:
 
 
 def fit(docs: DataFrame, learn_from: Column | None = None, documents_per_language: int = 2000,
-        max_words: int = 100_000, lang_col: str = "lang", id_col: str = "doc_id", text_col: str = "text") -> LanguageModel:
+        max_words: int = 50_000, lang_col: str = "lang", id_col: str = "doc_id", text_col: str = "text") -> LanguageModel:
     """Learn from labelled documents.
 
     ``learn_from`` is a condition on the rows that may be learned from.  About
@@ -128,6 +128,7 @@ def predict(spark: SparkSession, text: Column, model: LanguageModel) -> Column:
     are all texts if there was nothing to learn from.  Ties go to the language
     that sorts first.
     """
+    small_batches(spark)
     shared = spark.sparkContext.broadcast(model)  # bounded by fit's max_words
 
     @F.pandas_udf("lang_pred string, score double")

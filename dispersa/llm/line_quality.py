@@ -14,7 +14,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dispersa.llm.text import WordHashes, attach, column, replaced, window_hashes
+from dispersa.llm.text import WordHashes, attach, column, replaced, small_batches, window_hashes
 from dispersa.session import reliable_checkpoint
 
 SYMBOLS = b"#*$%&|<>"
@@ -72,6 +72,7 @@ def judge(docs: DataFrame, max_documents: int = 20, min_left: float = 0.5, host_
     of its boilerplate lines).  A null text has no words; null hosts are one
     host.
     """
+    small_batches(docs.sparkSession)
     text = column(text_col)
     facts = reliable_checkpoint(docs.select(
         column(id_col).alias("doc_id"), F.xxhash64(text).alias("text_hash"),

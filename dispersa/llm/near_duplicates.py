@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dispersa.llm.components import connected_components
-from dispersa.llm.text import WordHashes, attach, column, mixed, window_hashes
+from dispersa.llm.text import WordHashes, attach, column, mixed, small_batches, window_hashes
 from dispersa.session import reliable_checkpoint
 
 SHINGLE_WORDS = 5
@@ -198,6 +198,7 @@ def group_duplicates(docs: DataFrame, percent: int = 85, block: int = 500, id_co
 
     ``block`` bounds the documents that one task compares, not the groups.
     """
+    small_batches(docs.sparkSession)
     texts = docs.select(column(id_col).cast("long").alias("doc_id"), F.xxhash64(column(text_col)).alias("text_hash"),
                         F.coalesce(column(text_col), F.lit("")).alias("text"))
     sketches = reliable_checkpoint(texts.select("doc_id", "text_hash", F.pandas_udf(sketch, SKETCH)("text").alias("s")).select(

@@ -23,7 +23,7 @@ import tokenizers
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dispersa.llm.text import KnownWords, chunks, column
+from dispersa.llm.text import KnownWords, chunks, column, small_batches
 
 #: A space that follows something else than white space begins a new word.
 WORD_START = re.compile(r"(?<=\S) ")
@@ -115,6 +115,7 @@ def pack(docs: DataFrame, tokenizer_file: str, id_col: str = "doc_id", text_col:
     """
     if longest < 1 or longest & (longest - 1):
         raise ValueError(f"the longest sequence must be a power of two, not {longest}")
+    small_batches(docs.sparkSession)
     end = np.array([end_id], "<u4").tobytes()
 
     @F.pandas_udf("length array<long>, start array<long>, ids_crc32 array<long>, doc_tokens long" + ", ids array<int>" * with_ids)

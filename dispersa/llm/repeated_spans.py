@@ -19,7 +19,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dispersa.llm.text import chunks, column, replaced, written
+from dispersa.llm.text import chunks, column, replaced, small_batches, written
 from dispersa.session import reliable_checkpoint
 
 #: A sentence with the white space after it.
@@ -90,6 +90,8 @@ def remove_repeats(docs: DataFrame, min_words: int = 25, id_col: str = "doc_id",
     documents without id.  Rows that repeat an id are one document, whose
     first occurrences stay in all of them.
     """
+    small_batches(docs.sparkSession)
+
     def hashed(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
             found = [np.unique(runs(sentences(t), min_words)[0], return_counts=True) for t in frame["text"]]

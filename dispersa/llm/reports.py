@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from dispersa.llm import (
     language, line_quality, near_duplicates, nearest, packing, pieces, repeated_spans, sharding, token_counts, url_filter,
 )
+from dispersa.llm.text import small_batches
 from dispersa.tables import load
 
 #: Whole sections of the web that are allowed or blocked whatever the address says.
@@ -53,6 +54,7 @@ def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
 
 def document_pieces(spark: SparkSession, folder: str) -> DataFrame:
     """Token ids of every document, and whether they decode to its text."""
+    small_batches(spark)
     model = tokenizer("piece_bpe_32k.model")
     docs = load(spark, folder, "documents").select("doc_id", "text")
     encoded = docs.withColumn("ids", pieces.encode(F.col("text"), model))

@@ -9,7 +9,7 @@ from typing import Any
 
 import numpy as np
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dispersa.session import work_dir
@@ -17,6 +17,8 @@ from dispersa.session import work_dir
 #: Words remembered by a Python worker, and characters handled at a time.
 REMEMBERED_WORDS = 250_000
 CHUNK_CHARS = 2_000_000
+#: Documents in an Arrow batch.
+BATCH_ROWS = 1000
 
 
 class WordHashes(dict):
@@ -94,6 +96,17 @@ def column(name: str) -> Column:
     return F.col("`" + name.replace("`", "``") + "`")
 
 
+def small_batches(spark: SparkSession) -> None:
+    """Have Spark hand at most BATCH_ROWS rows at a time to Python.
+
+    Its usual number suits short rows; with whole documents a batch would take
+    much of a worker's memory.  The setting stays, as queries run later.
+    """
+    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    if not 0 < int(spark.conf.get(setting)) <= BATCH_ROWS:
+        spark.conf.set(setting, str(BATCH_ROWS))
+
+
 def written(table: DataFrame, name: str) -> DataFrame:
     """The table, written as Parquet to the session's shared folder and read again."""
     path = work_dir(table.sparkSession, name)

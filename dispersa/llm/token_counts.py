@@ -19,7 +19,7 @@ import sentencepiece
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dispersa.llm.text import KnownWords, chunks, column
+from dispersa.llm.text import KnownWords, chunks, column, small_batches
 
 #: How SentencePiece writes a space.
 MARK = "▁"
@@ -104,6 +104,7 @@ def count_tokens(docs: DataFrame, model_file: str, id_col: str = "doc_id", text_
     (more than ``limit`` tokens), one row for each row of ``docs``.  A null
     text counts as empty; ids may be null or repeat.
     """
+    small_batches(docs.sparkSession)
     whole = whole_tokens(model_file)  # at most as many words as the vocabulary has
 
     @F.pandas_udf("long")
