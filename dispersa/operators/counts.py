@@ -52,7 +52,7 @@ def sorted_class_counts(df: DataFrame, label: str = "label") -> DataFrame:
     """Class histogram with ``rank`` 1..m in ascending binary label order, the
     null label first."""
     counts = class_counts(df, label)
-    ranked = with_sequence(counts, [F.col(label).asc_nulls_first()], "rank")
+    ranked = with_sequence(counts, [F.col(label).asc_nulls_first()], "rank").withColumn("rank", F.col("rank").cast("int"))
     return ranked.select("rank", label, "n")
 
 

@@ -141,6 +141,12 @@ def farthest_pairs(ip: IndexedPoints, id_col: str, vec_col: str) -> dict:
         live = [g for g in big if lower[g.gi] > 0.0]
         for g in big:
             result[g.gi] = d0_pair[g.gi]
+        if len(live) < len(big):  # where all points coincide, the two lowest ids are the pair
+            same = base.where(F.col("_gi").isin([g.gi for g in big if lower[g.gi] == 0.0]))
+            lowest = same.groupBy("_gi").agg(F.min("_id").alias("_low"))
+            for r in same.join(lowest, "_gi").where("_id > _low").groupBy("_gi").agg(
+                    F.min("_low").alias("a"), F.min("_id").alias("b")).collect():
+                result[r["_gi"]] = (0.0, r["a"], r["b"])
         if not live:
             return result
         # pass D: candidates that may end a pair longer than D0

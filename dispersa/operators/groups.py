@@ -61,6 +61,7 @@ def index_points(points: DataFrame, id_col: str, vec_col: str, group_col: str |
     a null or non-finite value, or the dimensions differ; distances over such
     rows would be meaningless (NaN wins every maximum in Spark's ordering).
     """
+    points = points.withColumn(vec_col, F.col(vec_col).cast("array<double>"))
     g = F.col(group_col) if group_col else F.lit(0)
     stats = (
         points.groupBy(g.alias("_g"))

@@ -34,6 +34,6 @@ def with_sequence(df: DataFrame, order: list[Column], name: str = "rank") -> Dat
     offsets = sizes.select("_pid", F.coalesce(F.sum("_rows").over(w), F.lit(0)).alias("_offset"))
     mask = F.lit((1 << _POS_BITS) - 1)
     out = tagged.join(F.broadcast(offsets), "_pid").withColumn(
-        name, (F.col("_offset") + F.col("_mid").bitwiseAND(mask) + 1).cast("int")
+        name, F.col("_offset") + F.col("_mid").bitwiseAND(mask) + 1
     )
     return out.drop("_pid", "_mid", "_offset")

@@ -16,6 +16,7 @@ operators instead.
 from __future__ import annotations
 
 import math
+import random
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -159,27 +160,23 @@ def mean_pairwise_distance(points: DataFrame, id_col: str = "point_id", vec_col:
 
 
 def approx_mean_pairwise_distance(points: DataFrame, id_col: str = "point_id", vec_col: str = "vec",
-                                  seed: int = 1237327, sample_pairs: int = 400_000,
-                                  exact_pairs: int = 2_000_000) -> DataFrame:
+                                  seed: int = 1237327, sample_pairs: int = 400_000) -> DataFrame:
     """``n_points, mean_dist_est``: mean distance over all unordered pairs,
     estimated from random pairs.
 
     Rows get positions 1..n in a seeded hash order (a random permutation).
-    For each of R seeded shifts s (1 <= s < n) the point at position i is
-    paired with the one at position i + s (mod n), giving n random pairs per
-    shift through an equi-join on unique positions, so there is no skew and no
-    pair enumeration.  Up to ``exact_pairs`` pairs the exact mean is returned.
+    For each of R different random shifts s (1 <= s < n) the point at position
+    i is paired with the one at position i + s (mod n), giving n random pairs
+    per shift through an equi-join on unique positions, so there is no skew.
+    R is chosen for about ``sample_pairs`` pairs, or all there are.
     """
     ip = index_points(points, id_col, vec_col)
     spark = points.sparkSession
     n = ip.n_total
     if n < 2 or ip.dim is None:
         return spark.createDataFrame([(n, None)], "n_points bigint, mean_dist_est double")
-    if n * (n - 1) // 2 <= exact_pairs:
-        exact = mean_pairwise_distance(points, id_col, vec_col)
-        return exact.select("n_points", F.col("mean_dist").alias("mean_dist_est"))
     rounds = max(1, math.ceil(sample_pairs / n))
-    shifts = [1 + (hash_shift(seed, r) % (n - 1)) for r in range(rounds)]
+    shifts = random.Random(seed).sample(range(1, n), min(rounds, n - 1))
     ranked = with_sequence(
         ip.df.select(F.col(id_col).alias("_id"), F.col(vec_col).alias("_vec"),
                      F.xxhash64(F.lit(seed), F.col(id_col)).alias("_h")),
@@ -187,26 +184,15 @@ def approx_mean_pairwise_distance(points: DataFrame, id_col: str = "point_id", v
     )
     left = ranked.select(F.col("_pos").alias("pos_a"), F.col("_vec").alias("va"))
     shifted = ranked.select(
-        F.explode(F.array(*[F.lit(s) for s in shifts])).alias("_s"), "_pos", F.col("_vec").alias("vb")
+        F.explode(F.lit(shifts).cast("array<bigint>")).alias("_s"), "_pos", F.col("_vec").alias("vb")
     ).select(
-        (F.pmod(F.col("_pos") - 1 - F.col("_s"), F.lit(n)) + 1).cast("int").alias("pos_a"), "vb"
+        (F.pmod(F.col("_pos") - 1 - F.col("_s"), F.lit(n)) + 1).alias("pos_a"), "vb"
     )
     pairs = left.join(shifted, "pos_a")
     est = pairs.agg(F.avg(F.sqrt(sq_dist("va", "vb", ip.dim))).alias("mean_dist_est"))
     return est.select(F.lit(n).cast("bigint").alias("n_points"), "mean_dist_est")
 
 
-def hash_shift(seed: int, r: int) -> int:
-    """A deterministic 62-bit pseudo-random number from (seed, r) (SplitMix64)."""
-    x = (seed * 0x9E3779B97F4A7C15 + r * 0xBF58476D1CE4E5B9 + 1) & ((1 << 64) - 1)
-    x ^= x >> 30
-    x = (x * 0xBF58476D1CE4E5B9) & ((1 << 64) - 1)
-    x ^= x >> 27
-    x = (x * 0x94D049BB133111EB) & ((1 << 64) - 1)
-    x ^= x >> 31
-    return x >> 2
-
-
 def distance_to_next(points: DataFrame, id_col: str = "point_id", vec_col: str = "vec",
                      rows_per_range: int = 2_000_000) -> DataFrame:
     """``<id_col>, next_id, sq_dist, dist``: each point against the point with

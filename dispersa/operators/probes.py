@@ -33,7 +33,7 @@ def collect_probes(probes: DataFrame, id_col: str = "probe_id", vec_col: str = "
 
 
 def _checked(points: DataFrame, vec_col: str, dim: int) -> DataFrame:
-    return points.withColumn(vec_col, check_dim(vec_col, dim))
+    return points.withColumn(vec_col, F.col(vec_col).cast("array<double>")).withColumn(vec_col, check_dim(vec_col, dim))
 
 
 def _probe_terms(probes, vec_col: str, dim: int):

@@ -54,7 +54,7 @@ def class_frequency_job(spark: SparkSession, input_path: str, num_partitions: in
     partial.write.mode("overwrite").parquet(f"{out}/partial")
     partial = spark.read.parquet(f"{out}/partial")
     hist = partial.groupBy("label").agg(F.sum("n").cast("bigint").alias("n"))
-    ranked = with_sequence(hist, [F.col("label").asc_nulls_first()], "rank")
+    ranked = with_sequence(hist, [F.col("label").asc_nulls_first()], "rank").withColumn("rank", F.col("rank").cast("int"))
     top = hist.orderBy(F.col("n").desc(), F.col("label").asc_nulls_first()).limit(1).select(
         F.col("label").alias("_top"), F.lit(True).alias("most_frequent")
     )

@@ -1,16 +1,17 @@
 """Exactly-once incremental loading of arriving line files.
 
-Files arrive in batches (all files whose ``arrived_at`` falls on one UTC date
-form a batch, taken in date order).  A loader keeps, under its table folder:
+New files are taken by the UTC date they arrived on, oldest date first.  Each
+such load is a batch with the next free number.  A loader keeps, under its
+table folder:
 
-- ``data/batch=<key>/``: the typed rows of a batch, written with overwrite;
-- ``quarantine/batch=<key>/``: the batch's malformed lines with a reason;
-- ``progress/batch=<key>/``: the names of the batch's files, written last.
+- ``data/batch=<number>/``: the typed rows of a batch;
+- ``quarantine/batch=<number>/``: its malformed lines with a reason;
+- ``progress/batch=<number>/``: the names of its files, written last.
 
-A batch counts only once its progress entry exists.  A restart redoes any
-batch without one (its data folder is simply overwritten), files already in
-the progress log are skipped when offered again, and readers only see data of
-committed batches, so no row is added twice or lost.
+A batch counts once its progress folder is complete, and is never written
+again.  A load that broke off leaves a number without one, which the next load
+takes and overwrites.  Files already in the progress log are skipped when
+offered again, so no row is added twice or lost, whatever order files come in.
 
 :func:`upsert_class_counts` keeps a class histogram the same way, as one full
 snapshot per committed batch merged from the previous snapshot.
@@ -18,31 +19,25 @@ snapshot per committed batch merged from the previous snapshot.
 
 from __future__ import annotations
 
-import os
+import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dispersa.operators.counts import utc_date
-from dispersa.session import local_path
 from dispersa.sources import lines as L
+from dispersa.streaming.state import complete_batches
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    lp = local_path(path)
-    if lp is not None:
-        return os.path.exists(lp)
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+def _committed(spark: SparkSession, table_dir: str, what: str) -> DataFrame | None:
+    """Rows of all committed batches, or None before the first one."""
+    batches = complete_batches(spark, f"{table_dir}/progress")
+    return spark.read.parquet(*(f"{table_dir}/{what}/batch={b}" for b in batches)) if batches else None
 
 
 def loaded_files(spark: SparkSession, table_dir: str) -> DataFrame | None:
-    """``file_name, batch`` of committed files, or None before the first batch."""
-    path = f"{table_dir}/progress"
-    if not _exists(spark, path):
-        return None
-    return spark.read.parquet(path)
+    """``file_name`` of committed files, or None before the first batch."""
+    return _committed(spark, table_dir, "progress")
 
 
 BROADCAST_ROWS = 1_000_000
@@ -59,25 +54,18 @@ def arrival_batches(lines: DataFrame) -> list:
     return [r["d"] for r in lines.select(utc_date("arrived_at").alias("d")).distinct().orderBy("d").collect()]
 
 
-def _pending_lines(spark: SparkSession, lines: DataFrame, table_dir: str, day) -> tuple[DataFrame, str]:
-    key = day.strftime("%Y%m%d")
-    batch = lines.where(utc_date("arrived_at") == F.lit(day))
+def _pending_lines(spark: SparkSession, lines: DataFrame, table_dir: str, day: dt.date) -> tuple[DataFrame, int]:
+    """The day's lines of files that aren't loaded yet, and their batch number."""
+    start = dt.datetime(day.year, day.month, day.day, tzinfo=dt.timezone.utc)
+    batch = lines.where((F.col("arrived_at") >= F.lit(start)) & (F.col("arrived_at") < F.lit(start + dt.timedelta(days=1))))
     done = loaded_files(spark, table_dir)
     if done is not None:
         batch = batch.join(_bounded_broadcast(done.select("file_name").distinct()), "file_name", "left_anti")
-    return batch, key
+    return batch, max(complete_batches(spark, f"{table_dir}/progress"), default=-1) + 1
 
 
-def _commit(batch: DataFrame, table_dir: str, key: str) -> None:
-    batch.select("file_name").distinct().withColumn("batch", F.lit(key)) \
-        .write.mode("overwrite").parquet(f"{table_dir}/progress/batch={key}")
-
-
-def _committed(spark: SparkSession, table_dir: str, what: str) -> DataFrame:
-    done = loaded_files(spark, table_dir)
-    data = spark.read.parquet(f"{table_dir}/{what}")
-    keys = done.select(F.col("batch").alias("_k")).distinct()
-    return data.join(_bounded_broadcast(keys), data["batch"].cast("string") == keys["_k"], "left_semi").drop("batch")
+def _commit(batch: DataFrame, table_dir: str, key: int) -> None:
+    batch.select("file_name").distinct().write.mode("overwrite").parquet(f"{table_dir}/progress/batch={key}")
 
 
 def ingest_record_lines(spark: SparkSession, lines: DataFrame, table_dir: str,
@@ -106,10 +94,9 @@ def ingest_record_lines(spark: SparkSession, lines: DataFrame, table_dir: str,
             done += 1
         finally:
             batch.unpersist()
-    if loaded_files(spark, table_dir) is None:
-        return spark.createDataFrame([], "line_uid bigint, id bigint, label string, file_name string, "
-                                         "arrived_at timestamp")
-    return _committed(spark, table_dir, "data")
+    loaded = _committed(spark, table_dir, "data")
+    return loaded if loaded is not None else spark.createDataFrame(
+        [], "line_uid bigint, id bigint, label string, file_name string, arrived_at timestamp")
 
 
 def ingest_point_lines(spark: SparkSession, lines: DataFrame, table_dir: str, dim: int = 8,
@@ -134,19 +121,14 @@ def ingest_point_lines(spark: SparkSession, lines: DataFrame, table_dir: str, di
             done += 1
         finally:
             batch.unpersist()
-    if loaded_files(spark, table_dir) is None:
-        return spark.createDataFrame([], "point_id bigint, vec array<double>, file_name string")
-    return _committed(spark, table_dir, "data")
+    loaded = _committed(spark, table_dir, "data")
+    return loaded if loaded is not None else spark.createDataFrame([], "point_id bigint, vec array<double>, file_name string")
 
 
-def latest_snapshot(spark: SparkSession, table_dir: str) -> tuple[str | None, DataFrame | None]:
-    """The newest committed histogram snapshot (key, DataFrame)."""
-    done = loaded_files(spark, table_dir)
-    if done is None:
-        return None, None
-    keys = sorted(r["batch"] for r in done.select("batch").distinct().collect())
-    key = keys[-1]
-    return key, spark.read.parquet(f"{table_dir}/histogram/batch={key}")
+def latest_snapshot(spark: SparkSession, table_dir: str) -> DataFrame | None:
+    """The histogram after the last committed batch."""
+    batches = complete_batches(spark, f"{table_dir}/progress")
+    return spark.read.parquet(f"{table_dir}/histogram/batch={batches[-1]}") if batches else None
 
 
 def merge_counts(previous: DataFrame | None, increment: DataFrame, label: str = "label") -> DataFrame:
@@ -185,14 +167,13 @@ def upsert_class_counts(spark: SparkSession, lines: DataFrame, table_dir: str,
                 .write.mode("overwrite").parquet(f"{table_dir}/quarantine/batch={key}")
             increment = parsed.where(F.col("reason").isNull()).groupBy("label").agg(
                 F.count(F.lit(1)).alias("n"))
-            _, previous = latest_snapshot(spark, table_dir)
-            merge_counts(previous, increment).write.mode("overwrite") \
+            merge_counts(latest_snapshot(spark, table_dir), increment).write.mode("overwrite") \
                 .parquet(f"{table_dir}/histogram/batch={key}")
             _commit(batch, table_dir, key)
             done += 1
         finally:
             batch.unpersist()
-    _, snap = latest_snapshot(spark, table_dir)
+    snap = latest_snapshot(spark, table_dir)
     if snap is None:
         return spark.createDataFrame([], "label string, n bigint")
     return snap

@@ -203,7 +203,7 @@ def stream_diameter(spark: SparkSession, source_dir: str, schema: T.StructType,
 
 # ----------------------------------------------------------- centers, coreset
 
-SUMMARY_STATE = "point_id bigint, vec array<double>, radius double"
+SUMMARY_STATE = "rank int, point_id bigint, vec array<double>, radius double"
 
 
 def _summarize(spark: SparkSession, batch: DataFrame, prev: DataFrame | None, size: int,
@@ -211,7 +211,7 @@ def _summarize(spark: SparkSession, batch: DataFrame, prev: DataFrame | None, si
     """Farthest-first summary of (previous summary + batch), with a covering
     radius bound carried through the triangle inequality."""
     pts = batch.select(F.col(id_col).alias("point_id"), F.col(vec_col).alias("vec"), F.lit(0.0).alias("radius"))
-    cand = pts if prev is None else prev.unionByName(pts)
+    cand = pts if prev is None else prev.drop("rank").unionByName(pts)
     cand = cand.persist()
     try:
         ip = index_points(cand, "point_id", "vec")
@@ -225,7 +225,7 @@ def _summarize(spark: SparkSession, batch: DataFrame, prev: DataFrame | None, si
         bound = cand.agg(F.max(F.sqrt(nearest) + F.col("radius")).alias("r")).collect()[0]["r"] or 0.0
     finally:
         cand.unpersist()
-    rows = [(c.id, [float(x) for x in c.vec], bound) for c in centers]
+    rows = [(rank, c.id, [float(x) for x in c.vec], bound) for rank, c in enumerate(centers, 1)]
     return spark.createDataFrame(rows, SUMMARY_STATE)
 
 
@@ -256,11 +256,7 @@ def stream_kcenter(spark: SparkSession, source_dir: str, schema: T.StructType, w
     snap = latest_state(spark, state_dir)
     if snap is None:
         return spark.createDataFrame([], "rank int, point_id bigint, vec array<double>, covering_radius double")
-    rows = snap.collect()
-    return spark.createDataFrame(
-        [(i + 1, r["point_id"], list(r["vec"]), r["radius"]) for i, r in enumerate(rows)],
-        "rank int, point_id bigint, vec array<double>, covering_radius double",
-    )
+    return snap.orderBy("rank").withColumnRenamed("radius", "covering_radius")
 
 
 def stream_diversity(spark: SparkSession, source_dir: str, schema: T.StructType, work_dir: str, k: int,
@@ -289,8 +285,8 @@ def stream_diversity(spark: SparkSession, source_dir: str, schema: T.StructType,
     snap = latest_state(spark, state_dir)
     if snap is None:
         return spark.createDataFrame([], "rank int, point_id bigint, mean_dist double")
-    core = snap.collect()
-    rows = [(0, i + 1, r["point_id"], list(r["vec"])) for i, r in enumerate(core)]
+    core = snap.orderBy("rank").collect()
+    rows = [(0, r["rank"], r["point_id"], list(r["vec"])) for r in core]
     picks = match_coreset(spark, rows, k, "point_id", "vec")
     vecs = {r["point_id"]: list(r["vec"]) for r in core}
     chosen = spark.createDataFrame([(pid, vecs[pid]) for _, pid in picks], "point_id bigint, vec array<double>")

@@ -20,7 +20,8 @@ from dispersa.session import local_path
 _BATCH = re.compile(r"^batch=(\d+)$")
 
 
-def _complete_batches(spark: SparkSession, state_dir: str) -> list[int]:
+def complete_batches(spark: SparkSession, state_dir: str) -> list[int]:
+    """Ids of the batches whose folder was written to its end, in order."""
     lp = local_path(state_dir)
     out = []
     if lp is not None:
@@ -45,14 +46,14 @@ def _complete_batches(spark: SparkSession, state_dir: str) -> list[int]:
 
 def previous_state(spark: SparkSession, state_dir: str, batch_id: int) -> DataFrame | None:
     """The newest complete state written by a batch before ``batch_id``."""
-    earlier = [b for b in _complete_batches(spark, state_dir) if b < batch_id]
+    earlier = [b for b in complete_batches(spark, state_dir) if b < batch_id]
     if not earlier:
         return None
     return spark.read.parquet(f"{state_dir}/batch={earlier[-1]}")
 
 
 def latest_state(spark: SparkSession, state_dir: str) -> DataFrame | None:
-    done = _complete_batches(spark, state_dir)
+    done = complete_batches(spark, state_dir)
     if not done:
         return None
     return spark.read.parquet(f"{state_dir}/batch={done[-1]}")

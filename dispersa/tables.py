@@ -16,4 +16,6 @@ def table_path(folder: str, name: str) -> str:
 
 def load(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read table ``name`` from ``folder``."""
-    return spark.read.parquet(table_path(folder, name))
+    table = spark.read.parquet(table_path(folder, name))
+    narrow = [c for c, kind in table.dtypes if kind == "array<float>"]
+    return table.withColumns({c: table[c].cast("array<double>") for c in narrow}) if narrow else table

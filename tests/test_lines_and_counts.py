@@ -4,6 +4,7 @@ streaming jobs, on small rows built by the tests (odd rows included)."""
 from __future__ import annotations
 
 import datetime as dt
+import math
 import os
 import time
 
@@ -149,6 +150,27 @@ def test_ingest_resumes_exactly_once(spark, scratch):
         [("a", 2), ("b", 1), ("c", 1)]
 
 
+def test_ingest_takes_files_in_any_order(spark, scratch):
+    days = [dt.datetime(2026, 1, d, 8, tzinfo=UTC) for d in (5, 5, 2, 5)]
+    lines = record_lines(spark, ["1 a", "2 b", "3 a", "x"], days)
+    lines = lines.withColumn("file_name", F.concat(F.lit("f"), F.split("value", " ")[0]))
+    one, later, early = lines.where("value = '1 a'"), lines.where("value <> '3 a'"), lines.where("value = '3 a'")
+    table, hist = f"{scratch}/records", f"{scratch}/hist"
+    for offered, ids, counted in ((one, [1], {"a": 1}), (later, [1, 2], {"a": 1, "b": 1}), (early, [1, 2, 3], {"a": 2, "b": 1}),
+                                  (later, [1, 2, 3], {"a": 2, "b": 1}), (one, [1, 2, 3], {"a": 2, "b": 1})):
+        assert sorted(r.id for r in ingest.ingest_record_lines(spark, offered, table).collect()) == ids
+        assert dict(ingest.upsert_class_counts(spark, offered, hist).collect()) == counted
+
+
+@pytest.mark.parametrize("broken", ["progress", "data", "quarantine"])
+def test_ingest_goes_on_after_a_broken_write(spark, scratch, broken):
+    """A write that broke off leaves a folder without its success mark."""
+    lines = record_lines(spark, ["1 a", "2 b"], [dt.datetime(2026, 1, 5, tzinfo=UTC)] * 2)
+    os.makedirs(f"{scratch}/records/{broken}/batch=0/_temporary")
+    assert sorted(r.id for r in ingest.ingest_record_lines(spark, lines, f"{scratch}/records").collect()) == [1, 2]
+    assert ingest.ingest_record_lines(spark, lines, f"{scratch}/records").count() == 2
+
+
 def _land(df, folder, parts):
     os.makedirs(folder, exist_ok=True)
     base = time.time() - 100
@@ -199,7 +221,11 @@ def test_stream_points(spark, scratch):
     d = float(np.sqrt(((arr[:, None] - arr[None]) ** 2).sum(-1)).max())
     assert est.n_points == 300 and d / 2 <= est.diameter_est <= d + 1e-9
     centers = streams.stream_kcenter(spark, f"{scratch}/geo", schema, f"{scratch}/kc", 4).collect()
-    assert len(centers) == 4
+    assert [c.rank for c in centers] == [1, 2, 3, 4]
+    # the traversal starts at the lowest id, and each center is the farthest from those before it
+    assert centers[0].point_id == min(c.point_id for c in centers)
+    gaps = [min(math.dist(c.vec, d.vec) for d in centers[:i]) for i, c in enumerate(centers) if i]
+    assert gaps == sorted(gaps, reverse=True)
     worst = max(min(np.sqrt(((arr[i] - np.array(c.vec)) ** 2).sum()) for c in centers) for i in range(300))
     assert worst <= centers[0].covering_radius + 1e-9
 

@@ -242,3 +242,26 @@ def test_flagship_on_shared_embeddings(spark, data_root):
     assert centers == [0, 310, 74, 334, 357, 488, 46, 174]
     picks = [r.vec_id for r in matching.greedy_matching(emb, 8, "vec_id").orderBy("rank").collect()]
     assert picks == [108, 348, 91, 420, 2, 54, 171, 255]
+
+
+def test_farthest_pair_of_coincident_points(spark):
+    """The same answer below and above the size at which far points are pruned first."""
+    for n in (100, 3000):
+        assert tuple(diameter.farthest_pair(pts(spark, [(1, 2)] * n, range(5, 5 + n))).first()) == (5, 6, 0.0)
+
+
+def test_float_vectors_are_widened(spark):
+    rng = np.random.default_rng(1)
+    arr = rng.random((30, 4), dtype=np.float32)
+    df = spark.createDataFrame([(i, [float(x) for x in v]) for i, v in enumerate(arr)], "point_id bigint, vec array<float>")
+    wide = arr.astype(float)
+    want = np.sqrt(((wide[:, None] - wide[None]) ** 2).sum(-1)).max()
+    assert diameter.farthest_pair(df).first().dist == pytest.approx(want, rel=1e-14)
+
+
+@pytest.mark.parametrize("n", [2, 40, 3000])
+def test_estimated_mean_distance(spark, n):
+    arr = np.random.default_rng(n).standard_normal((n, 3))
+    exact = np.sqrt(((arr[:, None] - arr[None]) ** 2).sum(-1)).sum() / (n * (n - 1))
+    got = pairs.approx_mean_pairwise_distance(pts(spark, arr)).first()
+    assert got.n_points == n and abs(got.mean_dist_est - exact) <= 0.01 * exact
