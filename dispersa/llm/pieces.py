@@ -12,6 +12,7 @@ position does, which gives the model's own encoding.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -28,7 +29,7 @@ TOGETHER = 64
 
 
 class PieceEncoder:
-    """Encodes and decodes texts with a SentencePiece byte-pair model."""
+    """Encodes texts with a SentencePiece byte-pair model."""
 
     def __init__(self, model_file: str):
         self.model = load(model_file)
@@ -52,8 +53,6 @@ class PieceEncoder:
         joined = joined_characters(self.pieces)
         self.known = KnownWords(self.encode_words, lambda w: w[-1] != " " and w[-2:] not in joined and w[-2] != " ",
                                 lambda c: np.array(self.alone(c), "<u4").tobytes())
-        self.texts = [p.replace(MARK, " ") for p in self.pieces]
-        self.byte_of = {i: b for b, i in enumerate(self.bytes)}
 
     def split(self, ids: list[int]) -> list[list[int]]:
         """Ids between borders, without what stands before the first one."""
@@ -158,8 +157,16 @@ class PieceEncoder:
         self.known.learn(set().union(*words))
         return [b"".join(map(self.known.__getitem__, w)) for w in words]
 
+
+class PieceDecoder:
+    """Texts of ids: pieces with spaces for marks, bytes joined to characters."""
+
+    def __init__(self, model_file: str):
+        self.model = load(model_file)
+        self.texts = [p.replace(MARK, " ") for p in pieces_of(self.model)]
+        self.byte_of = {self.model.piece_to_id(f"<0x{b:02X}>"): b for b in range(256)}
+
     def decode(self, ids: list[int]) -> str:
-        """The text of ids: pieces with spaces for marks, bytes joined to characters."""
         try:
             text = "".join(map(self.texts.__getitem__, ids))
             if "<0x" in text:
@@ -169,12 +176,23 @@ class PieceEncoder:
         return text[1:] if text.startswith(" ") else text
 
 
+@lru_cache(maxsize=1)
+def shared_encoder(model_file: str) -> PieceEncoder:
+    """A Python worker's encoder, which keeps the words it knows from task to task."""
+    return PieceEncoder(model_file)
+
+
+@lru_cache(maxsize=1)
+def shared_decoder(model_file: str) -> PieceDecoder:
+    return PieceDecoder(model_file)
+
+
 def encode(texts: Column, model_file: str) -> Column:
     """Token ids of whole texts (``array<int>``), as the model's library gives
     them without begin or end tokens.  Null for null, empty for empty texts."""
     @F.pandas_udf("array<int>")
     def encoded(parts: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        encoder = PieceEncoder(model_file)
+        encoder = shared_encoder(model_file)
         for chunk in (c for part in parts for c in chunks(part)):
             ids = encoder.encode([t or "" for t in chunk])
             yield pd.Series([None if t is None else np.frombuffer(i, "<i4") for t, i in zip(chunk, ids, strict=True)], dtype=object)
@@ -187,9 +205,9 @@ def decode(ids: Column, model_file: str) -> Column:
     the mark itself, its place has a space."""
     @F.pandas_udf("string")
     def decoded(parts: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        encoder = PieceEncoder(model_file)
+        decoder = shared_decoder(model_file)
         for part in parts:
             for i in range(0, len(part), 500):
-                yield pd.Series([None if ids is None else encoder.decode(ids.tolist()) for ids in part[i:i + 500]], dtype=object)
+                yield pd.Series([None if ids is None else decoder.decode(ids.tolist()) for ids in part[i:i + 500]], dtype=object)
 
     return decoded(ids)

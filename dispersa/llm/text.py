@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from dispersa.session import work_dir
 
 #: Words remembered by a Python worker, and characters handled at a time.
-REMEMBERED_WORDS = 250_000
+REMEMBERED_WORDS = 400_000
 CHUNK_CHARS = 2_000_000
 #: Documents in an Arrow batch.
 BATCH_ROWS = 1000
