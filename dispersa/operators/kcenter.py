@@ -29,8 +29,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from dispersa.functions.vectors import prefer_unrolled, sq_dist, sq_dist_hof_sql, sq_dist_sql
-from dispersa.operators.groups import IndexedPoints, group_rows_schema, index_points
+from dispersa.functions.vectors import prefer_unrolled, sq_dist_hof_sql, sq_dist_sql
+from dispersa.operators.groups import IndexedPoints, best_rows, group_rows_schema, index_points
+from dispersa.operators.probes import per_probe
 from dispersa.session import reliable_checkpoint
 
 
@@ -151,23 +152,15 @@ def farthest_first(points: DataFrame, k: int, id_col: str = "point_id", vec_col:
                     cur = reliable_checkpoint(cur)
                 else:
                     cur = cur.persist(StorageLevel.MEMORY_AND_DISK)
-            best = (
-                cur.groupBy("_gi")
-                .agg(F.min(F.struct((-F.col("_m")).alias("neg"), F.col("_id").alias("id"),
-                                    F.col("_vec").alias("vec"))).alias("b"))
-                .collect()
-            )
             step: dict = {}
-            for row in best:
-                gi = row["_gi"]
-                b = row["b"]
-                m = -b["neg"] if b["neg"] is not None else 0.0
+            for gi, b in best_rows(cur, "_m", ["_id"], len(ip.groups)).items():
+                m = b["_m"]
                 r = math.sqrt(m)
                 cs = centers[gi]
                 cs[-1].radius_after = r
                 if status[gi] == "active" and m > 0.0:
-                    cs.append(Center(len(cs) + 1, b["id"], list(b["vec"]), r))
-                    step[gi] = [float(x) for x in b["vec"]]
+                    cs.append(Center(len(cs) + 1, b["_id"], list(b["_vec"]), r))
+                    step[gi] = [float(x) for x in b["_vec"]]
                     if len(cs) >= k:
                         status[gi] = "final" if final_radius else "done"
                 else:
@@ -194,30 +187,17 @@ def kcenter(points: DataFrame, k: int, id_col: str = "point_id", vec_col: str =
     return res.to_df(id_col, vec_col).select("rank", id_col, vec_col)
 
 
-def nearest_center_expr(centers: list[Center], vec_col: str, dim: int):
-    """Struct ``(sq, rank, id)`` of the nearest center, ties to the lower rank.
-
-    The centers are literals, so the expression is plain code-generated
-    arithmetic; no join and no shuffle.
-    """
-    cands = [
-        F.struct(sq_dist(vec_col, [float(x) for x in c.vec], dim).alias("sq"), F.lit(c.rank).alias("rank"),
-                 F.lit(c.id).cast("bigint").alias("id"))
-        for c in centers
-    ]
-    return cands[0] if len(cands) == 1 else F.least(*cands)
-
-
 def assign_to_centers(points: DataFrame, centers: list[Center], id_col: str = "point_id",
                       vec_col: str = "vec", dim: int | None = None, keep: tuple[str, ...] = ()) -> DataFrame:
     """``<id_col>, center_rank, center_id, dist`` (+ ``keep`` columns) for every point."""
     if dim is None:
         dim = len(centers[0].vec)
-    near = nearest_center_expr(centers, vec_col, dim)
+    ids = F.array(*[F.lit(c.id).cast("bigint") for c in centers])
+    near = F.array_min(per_probe([(rank, c.vec) for rank, c in enumerate(centers, 1)], vec_col, dim))
     return points.select(F.col(id_col), *[F.col(c) for c in keep], near.alias("_n")).select(
         id_col, *keep,
-        F.col("_n.rank").alias("center_rank"),
-        F.col("_n.id").alias("center_id"),
+        F.col("_n.p").cast("int").alias("center_rank"),
+        F.element_at(ids, F.col("_n.p").cast("int")).alias("center_id"),
         F.sqrt("_n.sq").alias("dist"),
     )
 

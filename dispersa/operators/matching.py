@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from dispersa.operators.groups import IndexedPoints, group_rows_schema, index_points
+from dispersa.operators.groups import IndexedPoints, best_rows, group_rows_schema, index_points
 from dispersa.operators.kernels import PARTNER_SCHEMA, later_partners_kernel
 from dispersa.operators.pairs import tile_count
 
@@ -99,11 +99,7 @@ def greedy_matching_rows(points: DataFrame, k: int, id_col: str = "point_id", ve
                     live.join(rem, (F.col("_gi") == F.col("_rg")) & (F.col("a_id") == F.col("_x")), "left_anti")
                     .join(rem, (F.col("_gi") == F.col("_rg")) & (F.col("b_id") == F.col("_x")), "left_anti")
                 )
-            best = live.groupBy("_gi").agg(
-                F.min(F.struct((-F.col("sq")).alias("neg"), "a_ord", "b_ord", "a_id", "b_id")).alias("p")
-            ).collect()
-            for row in best:
-                gi, p = row["_gi"], row["p"]
+            for gi, p in best_rows(live, "sq", ["a_ord", "b_ord"], len(ip.groups)).items():
                 rank = len(picks[gi])
                 picks[gi].append((rank + 1, p["a_id"]))
                 picks[gi].append((rank + 2, p["b_id"]))

@@ -8,10 +8,10 @@ aggregates shuffle one partial row per probe per partition).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dispersa.functions.vectors import check_dim, sq_dist_sql
+from dispersa.functions.vectors import check_dim, vec_literal
 
 MAX_PROBES = 4096
 
@@ -36,8 +36,16 @@ def _checked(points: DataFrame, vec_col: str, dim: int) -> DataFrame:
     return points.withColumn(vec_col, F.col(vec_col).cast("array<double>")).withColumn(vec_col, check_dim(vec_col, dim))
 
 
-def _probe_terms(probes, vec_col: str, dim: int):
-    return [(pid, F.expr(sq_dist_sql(vec_col, vec, dim))) for pid, vec in probes]
+def per_probe(probes: list, vec_col: str, dim: int) -> Column:
+    """Array of ``(sq, p)``: squared distance to each probe, and its id.
+
+    The probes are one constant array, so the compiled code stays small
+    however many there are.
+    """
+    table = F.array(*[F.struct(F.lit(pid).cast("bigint").alias("p"), vec_literal(vec).alias("v")) for pid, vec in probes])
+    return F.transform(table, lambda q: F.struct(
+        sum(((F.col(vec_col)[i] - q["v"][i]) * (F.col(vec_col)[i] - q["v"][i]) for i in range(1, dim)),
+            (F.col(vec_col)[0] - q["v"][0]) * (F.col(vec_col)[0] - q["v"][0])).alias("sq"), q["p"].alias("p")))
 
 
 def cross_distances(points: DataFrame, probes: DataFrame, id_col: str = "point_id", vec_col: str = "vec",
@@ -48,10 +56,8 @@ def cross_distances(points: DataFrame, probes: DataFrame, id_col: str = "point_i
         return points.sparkSession.createDataFrame([], f"{id_col} bigint, probe_id bigint, dist double")
     dim = len(ps[0][1])
     pts = _checked(points.select(id_col, vec_col), vec_col, dim)
-    arr = F.array(*[F.struct(F.lit(pid).cast("bigint").alias("p"), F.sqrt(e).alias("d"))
-                    for pid, e in _probe_terms(ps, vec_col, dim)])
-    return pts.select(id_col, F.explode(arr).alias("x")).select(
-        id_col, F.col("x.p").alias("probe_id"), F.col("x.d").alias("dist")
+    return pts.select(id_col, F.explode(per_probe(ps, vec_col, dim)).alias("x")).select(
+        id_col, F.col("x.p").alias("probe_id"), F.sqrt("x.sq").alias("dist")
     )
 
 
@@ -70,9 +76,7 @@ def nearest_of(points: DataFrame, ps: list, id_col: str = "point_id", vec_col: s
     """Nearest of an already collected probe list ``[(id, vec)]``."""
     dim = len(ps[0][1])
     pts = _checked(points.select(id_col, vec_col, *keep), vec_col, dim)
-    cands = [F.struct(e.alias("sq"), F.lit(pid).cast("bigint").alias("p")) for pid, e in _probe_terms(ps, vec_col, dim)]
-    near = cands[0] if len(cands) == 1 else F.least(*cands)
-    return pts.select(id_col, *keep, near.alias("n")).select(
+    return pts.select(id_col, *keep, F.array_min(per_probe(ps, vec_col, dim)).alias("n")).select(
         id_col, *keep, F.col("n.p").alias("probe_id"), F.sqrt("n.sq").alias("dist")
     )
 
@@ -101,9 +105,7 @@ def probe_eccentricity(points: DataFrame, probes: DataFrame, id_col: str = "poin
         return points.sparkSession.createDataFrame([], "probe_id bigint, max_dist double, farthest_point_id bigint")
     dim = len(ps[0][1])
     pts = _checked(points.select(id_col, vec_col), vec_col, dim)
-    arr = F.array(*[F.struct(F.lit(pid).cast("bigint").alias("p"), e.alias("sq"))
-                    for pid, e in _probe_terms(ps, vec_col, dim)])
-    far = pts.select(id_col, F.explode(arr).alias("x")).groupBy(F.col("x.p").alias("probe_id")).agg(
-        F.min(F.struct((-F.col("x.sq")).alias("neg"), F.col(id_col).alias("id"))).alias("f")
-    )
-    return far.select("probe_id", F.sqrt(-F.col("f.neg")).alias("max_dist"), F.col("f.id").alias("farthest_point_id"))
+    each = pts.select(F.col(id_col).alias("_id"), F.explode(per_probe(ps, vec_col, dim)).alias("x")).select("_id", "x.p", "x.sq")
+    farthest = each.groupBy("p").agg(F.max("sq").alias("sq"))  # a row per probe
+    return each.join(F.broadcast(farthest), ["p", "sq"]).groupBy("p", "sq").agg(F.min("_id").alias("farthest_point_id")).select(
+        F.col("p").alias("probe_id"), F.sqrt("sq").alias("max_dist"), "farthest_point_id")
