@@ -39,7 +39,7 @@ def split_dropping_trailing(value, sep: str) -> Column:
     gives an empty array too.
     """
     v = col(value)
-    stripped = F.regexp_replace(v, "[" + sep + "]+$", "")
+    stripped = F.regexp_replace(v, "[" + sep + r"]+\z", "")
     return F.when(stripped == F.lit(""), F.array().cast("array<string>")).otherwise(
         F.split(stripped, "[" + sep + "]", -1)
     )

@@ -14,7 +14,7 @@ factor of 2 holds for the matching step alone.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -22,6 +22,7 @@ from dispersa.operators.groups import index_points
 from dispersa.operators.kcenter import farthest_first
 from dispersa.operators.matching import greedy_matching_rows
 from dispersa.operators.pairs import mean_pairwise_distance
+from dispersa.operators.probes import per_probe
 
 
 def with_blocks(points: DataFrame, num_blocks: int, id_col: str = "point_id",
@@ -52,6 +53,28 @@ def kcenter_coreset(points: DataFrame, k: int, num_blocks: int, id_col: str = "p
     return df.select(F.col(bcol).cast("int").alias("block"), "rank", id_col, vec_col)
 
 
+def coreset_with_delegates(points: DataFrame, k: int, num_blocks: int, id_col: str = "point_id",
+                           vec_col: str = "vec", block_col: str | None = None) -> DataFrame:
+    """``<id_col>, block, center_rank, is_center``: each block's k-center
+    coreset, and up to k - 1 further points of each center (lowest ids).
+
+    Delegates keep dense regions represented, so that matching on the coreset
+    stays within a constant factor of the best selection.
+    """
+    pts, bcol = with_blocks(points, num_blocks, id_col, block_col)
+    ip = index_points(pts, id_col, vec_col, bcol)
+    check_feasible(ip.n_total, k, num_blocks)
+    found = farthest_first(pts, k, id_col, vec_col, group_col=bcol, indexed=ip).centers
+    centers = points.sparkSession.createDataFrame(
+        [(g.gi, g.value, [(c.rank, [float(x) for x in c.vec]) for c in found[g.gi]], [c.id for c in found[g.gi]])
+         for g in ip.groups], "_gi int, block int, centers array<struct<p: bigint, v: array<double>>>, ids array<bigint>")
+    members = ip.df.join(F.broadcast(centers), "_gi").select(
+        F.col(id_col), "block", F.array_min(per_probe(F.col("centers"), vec_col, ip.dim))["p"].cast("int").alias("center_rank"),
+        F.array_contains("ids", F.col(id_col)).alias("is_center"))
+    order = Window.partitionBy("block", "center_rank").orderBy(F.desc("is_center"), id_col)
+    return members.withColumn("_place", F.row_number().over(order)).where(F.col("_place") <= k).drop("_place")
+
+
 def coreset_rows(points: DataFrame, k: int, num_blocks: int, id_col: str, vec_col: str,
                  block_col: str | None, check: bool = True) -> tuple[int, list]:
     """Coreset as driver rows ``(block, rank, id, vec)`` in (block, rank) order."""

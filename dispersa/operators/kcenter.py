@@ -31,7 +31,7 @@ from pyspark.sql import types as T
 
 from dispersa.functions.vectors import prefer_unrolled, sq_dist_hof_sql, sq_dist_sql
 from dispersa.operators.groups import IndexedPoints, best_rows, group_rows_schema, index_points
-from dispersa.operators.probes import per_probe
+from dispersa.operators.probes import collect_probes, per_probe
 from dispersa.session import reliable_checkpoint
 
 
@@ -257,3 +257,40 @@ def center_label_mix(points: DataFrame, k: int, label_col: str, id_col: str = "p
     ip, cs = _whole_table_centers(points, k, id_col, vec_col)
     assigned = assign_to_centers(points, cs, id_col, vec_col, ip.dim, keep=(label_col,))
     return assigned.groupBy("center_id", label_col).agg(F.count(F.lit(1)).alias("n"))
+
+
+def add_sites(points: DataFrame, sites: DataFrame, k: int, id_col: str = "point_id", vec_col: str = "vec",
+              site_id: str = "probe_id", site_vec: str = "vec") -> DataFrame:
+    """Extend a network of sites by up to ``k`` points, each the one farthest
+    from its nearest site so far (ties to the lowest id).
+
+    Returns ``rank, <id_col>, radius_after`` (largest distance left once it is
+    added) and ``n_served`` (points nearest to it in the end; ties go to
+    existing sites, then to lower ranks).  Stops early once every point is a site.
+    """
+    known = collect_probes(sites, site_id, site_vec)
+    if k < 1 or not known:
+        raise ValueError("k must be at least 1, and there must be a site to start from")
+    dim = len(known[0][1])
+    base = reliable_checkpoint(points.select(
+        F.col(id_col).alias("_id"), F.col(vec_col).alias("_vec"), F.array_min(per_probe(known, vec_col, dim))["sq"].alias("_old")))
+    added: list[Center] = []
+    while True:
+        terms = ["_old", *(sq_dist_sql("_vec", c.vec, dim) for c in added)]
+        left = base.select("_id", "_vec", F.expr(f"least({', '.join(terms)})" if added else "_old").alias("_m"))
+        far = left.orderBy(F.desc("_m"), "_id").first()
+        if added:
+            added[-1].radius_after = math.sqrt(far["_m"])
+        if far is None or far["_m"] == 0.0 or len(added) == k:
+            break
+        added.append(Center(len(added) + 1, far["_id"], list(far["_vec"]), math.sqrt(far["_m"])))
+    spark = points.sparkSession
+    rows = spark.createDataFrame([(c.rank, c.id, c.radius_after) for c in added],
+                                 f"rank int, `{id_col}` bigint, radius_after double")
+    if not added:
+        return rows.withColumn("n_served", F.lit(0).cast("bigint"))
+    new = F.array_min(per_probe([(c.rank, c.vec) for c in added], "_vec", dim))
+    served = base.select("_old", new.alias("new")).where("new.sq < _old").groupBy(
+        F.col("new.p").cast("int").alias("rank")).agg(F.count("*").alias("n"))
+    return rows.join(F.broadcast(served), "rank", "left").select(
+        "rank", id_col, "radius_after", F.coalesce("n", F.lit(0)).alias("n_served"))

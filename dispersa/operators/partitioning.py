@@ -73,6 +73,15 @@ def partition_sizes(df: DataFrame) -> DataFrame:
     )
 
 
+def balance(df: DataFrame, num_partitions: int) -> DataFrame:
+    """``partition, n_rows`` after spreading rows evenly over ``num_partitions``
+    partitions, empty ones included."""
+    found = partition_sizes(rebalance(df, num_partitions))
+    every = df.sparkSession.range(num_partitions).select(F.col("id").cast("int").alias("partition"))
+    return every.join(F.broadcast(found), "partition", "left").select(
+        "partition", F.coalesce("n_rows", F.lit(0)).alias("n_rows"))
+
+
 def largest_partition_rows(df: DataFrame) -> DataFrame:
     """``max_rows`` over the frame's current physical partitions (0 if empty)."""
     return partition_sizes(df).agg(F.coalesce(F.max("n_rows"), F.lit(0)).cast("bigint").alias("max_rows"))

@@ -36,14 +36,15 @@ def _checked(points: DataFrame, vec_col: str, dim: int) -> DataFrame:
     return points.withColumn(vec_col, F.col(vec_col).cast("array<double>")).withColumn(vec_col, check_dim(vec_col, dim))
 
 
-def per_probe(probes: list, vec_col: str, dim: int) -> Column:
+def per_probe(probes: list | Column, vec_col: str, dim: int) -> Column:
     """Array of ``(sq, p)``: squared distance to each probe, and its id.
 
-    The probes are one constant array, so the compiled code stays small
-    however many there are.
+    The probes are a column of ``(p, v)`` structs or a list, which becomes one
+    constant array; the compiled code stays small however many there are.
     """
-    table = F.array(*[F.struct(F.lit(pid).cast("bigint").alias("p"), vec_literal(vec).alias("v")) for pid, vec in probes])
-    return F.transform(table, lambda q: F.struct(
+    if not isinstance(probes, Column):
+        probes = F.array(*[F.struct(F.lit(pid).cast("bigint").alias("p"), vec_literal(vec).alias("v")) for pid, vec in probes])
+    return F.transform(probes, lambda q: F.struct(
         sum(((F.col(vec_col)[i] - q["v"][i]) * (F.col(vec_col)[i] - q["v"][i]) for i in range(1, dim)),
             (F.col(vec_col)[0] - q["v"][0]) * (F.col(vec_col)[0] - q["v"][0])).alias("sq"), q["p"].alias("p")))
 

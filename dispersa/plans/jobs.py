@@ -23,9 +23,9 @@ from dispersa.sources import lines as L
 
 def read_lines(spark: SparkSession, input_path: str, text: bool = False) -> DataFrame:
     """Line table (``line_uid, file_name, line_no, value``) from Parquet, or
-    from text files with deterministic line ids."""
+    from text files, whose lines are numbered in order."""
     if text:
-        return L.with_line_uid(L.read_text_lines(spark, input_path))
+        return L.read_text_lines(spark, input_path)
     return spark.read.parquet(input_path)
 
 

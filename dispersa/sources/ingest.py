@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 from dispersa.operators.counts import utc_date
 from dispersa.sources import lines as L
 from dispersa.streaming.state import complete_batches
+from dispersa.tables import broadcast_if_small
 
 
 def _committed(spark: SparkSession, table_dir: str, what: str) -> DataFrame | None:
@@ -40,15 +41,6 @@ def loaded_files(spark: SparkSession, table_dir: str) -> DataFrame | None:
     return _committed(spark, table_dir, "progress")
 
 
-BROADCAST_ROWS = 1_000_000
-
-
-def _bounded_broadcast(df: DataFrame) -> DataFrame:
-    """Broadcast ``df`` only when its row count is under ``BROADCAST_ROWS``;
-    a larger progress log is joined with a shuffle instead."""
-    return F.broadcast(df) if df.limit(BROADCAST_ROWS + 1).count() <= BROADCAST_ROWS else df
-
-
 def arrival_batches(lines: DataFrame) -> list:
     """Distinct arrival dates in order (one row per date reaches the driver)."""
     return [r["d"] for r in lines.select(utc_date("arrived_at").alias("d")).distinct().orderBy("d").collect()]
@@ -60,7 +52,7 @@ def _pending_lines(spark: SparkSession, lines: DataFrame, table_dir: str, day: d
     batch = lines.where((F.col("arrived_at") >= F.lit(start)) & (F.col("arrived_at") < F.lit(start + dt.timedelta(days=1))))
     done = loaded_files(spark, table_dir)
     if done is not None:
-        batch = batch.join(_bounded_broadcast(done.select("file_name").distinct()), "file_name", "left_anti")
+        batch = batch.join(broadcast_if_small(done.select("file_name").distinct()), "file_name", "left_anti")
     return batch, max(complete_batches(spark, f"{table_dir}/progress"), default=-1) + 1
 
 

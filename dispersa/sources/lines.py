@@ -22,15 +22,18 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from dispersa.functions import parsing as P
+from dispersa.session import reliable_checkpoint
+from dispersa.tables import broadcast_if_small
 
 
 def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Read text files into ``file_name, line_no, value``.
+    """Read text files into ``file_name, line_no, line_uid, value``.
 
-    ``line_no`` is the 0-based line number within its file.  Each input split
-    is numbered locally (rows of one split are contiguous within a partition),
-    and each split is shifted by the number of lines in the earlier splits of
-    the same file, so no global window or single-partition sort is needed.
+    ``line_no`` is the 0-based line number within its file, ``line_uid`` the
+    one through all files in name order.  Each input split is numbered locally
+    (rows of one split are contiguous within a partition) and shifted by the
+    number of lines in earlier splits, so only one row per split is ever
+    sorted.
     """
     raw = spark.read.text(path).select(
         F.col("value"),
@@ -38,23 +41,15 @@ def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
         F.col("_metadata.file_block_start").alias("_block"),
         F.monotonically_increasing_id().alias("_mid"),
     )
-    splits = raw.groupBy("file_name", "_block").agg(
+    splits = reliable_checkpoint(raw.groupBy("file_name", "_block").agg(
         F.min("_mid").alias("_first"), F.count(F.lit(1)).alias("_rows")
-    )
-    w = Window.partitionBy("file_name").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = splits.withColumn("_offset", F.coalesce(F.sum("_rows").over(w), F.lit(0)))
-    return raw.join(F.broadcast(offsets), ["file_name", "_block"]).select(
-        "file_name",
-        (F.col("_offset") + F.col("_mid") - F.col("_first")).alias("line_no"),
-        "value",
-    )
-
-
-def with_line_uid(lines: DataFrame) -> DataFrame:
-    """Give text lines a deterministic unique id from (file_name, line_no)."""
-    if "line_uid" in lines.columns:
-        return lines
-    return lines.withColumn("line_uid", F.xxhash64("file_name", "line_no"))
+    ))
+    before = Window.orderBy("file_name", "_block").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = splits.withColumn("_before", F.coalesce(F.sum("_rows").over(before), F.lit(0)))
+    offsets = offsets.withColumn("_file", F.min("_before").over(Window.partitionBy("file_name")))
+    line = F.col("_before") + F.col("_mid") - F.col("_first")
+    return raw.join(broadcast_if_small(offsets), ["file_name", "_block"]).select(
+        "file_name", (line - F.col("_file")).alias("line_no"), line.alias("line_uid"), "value")
 
 
 def _fail_on_reason(parsed: DataFrame, message: str) -> DataFrame:
@@ -131,15 +126,17 @@ def parse_point_lines(lines: DataFrame, dim: int | None = None, value_col: str =
     return parsed.drop("_pieces", "_values")
 
 
-def read_points(lines: DataFrame) -> DataFrame:
-    """Strictly parse point lines into ``id, vec`` (``id`` = ``line_uid``).
+def read_points(lines: DataFrame, dim: int | None = None, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Strictly parse point lines into ``id, vec`` (``id`` = ``line_uid``),
+    with the columns in ``keep``.
 
-    Vectors keep whatever length their line has, and NaN/Infinity are kept.
+    Vectors keep whatever length their line has, and NaN/Infinity are kept;
+    with ``dim`` the job fails unless a line has that many finite numbers.
     The job fails on the first line with an empty or non-numeric piece or no
     pieces at all.
     """
-    parsed = _fail_on_reason(parse_point_lines(lines, dim=None), "unparseable point line ")
-    return parsed.select(F.col("line_uid").alias("id"), "vec")
+    parsed = _fail_on_reason(parse_point_lines(lines, dim), "unparseable point line ")
+    return parsed.select(F.col("line_uid").alias("id"), "vec", *keep)
 
 
 def validate_point_lines(lines: DataFrame, dim: int = 8) -> tuple[DataFrame, DataFrame]:
