@@ -100,39 +100,37 @@ def farthest_pairs(ip: IndexedPoints, id_col: str, vec_col: str) -> dict:
     if total_pairs <= DIRECT_PAIRS:
         pairs = self_pairs(base.where(F.col("_gi").isin([g.gi for g in big])), "_id", "_vec", dim,
                            {g.gi: tile_count(g.n, par) for g in big})
-        return {gi: (r["sq"], r["id_a"], r["id_b"]) for gi, r in best_rows(pairs, "sq", ["id_a", "id_b"], ng).items()}
+        return {gi: (r["sq"], r["id_a"], r["id_b"]) for gi, r in best_rows(pairs, "sq", ["id_a", "id_b"]).items()}
     unroll = prefer_unrolled(ip.n_total, dim, 3)
     base = base.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         # pass B: farthest from p0, bounding box
         p0 = {g.gi: g.first_vec for g in big}
         b = _attach(base, ng, {"_p0": p0}).withColumn("_d0", F.expr(_sq("_vec", "_p0", dim, unroll)))
-        far_b = best_rows(b.select("_gi", "_id", "_vec", "_d0"), "_d0", ["_id"], ng)
         aggs = [F.min(F.col("_vec")[i]).alias(f"lo{i}") for i in range(dim)]
         aggs += [F.max(F.col("_vec")[i]).alias(f"hi{i}") for i in range(dim)]
-        rows_b = {r["_gi"]: r for r in b.groupBy("_gi").agg(*aggs).collect()}
+        rows_b = best_rows(b.select("_gi", "_id", "_vec", "_d0"), "_d0", ["_id"], *aggs)
         p1, center, r0 = {}, {}, {}
         d0_pair = {}
         for g in big:
-            r, far = rows_b[g.gi], far_b[g.gi]
-            p1[g.gi] = list(far["_vec"])
-            r0[g.gi] = math.sqrt(far["_d0"])
+            r = rows_b[g.gi]
+            p1[g.gi] = list(r["_vec"])
+            r0[g.gi] = math.sqrt(r["_d0"])
             center[g.gi] = [(r[f"lo{i}"] + r[f"hi{i}"]) / 2.0 for i in range(dim)]
-            d0_pair[g.gi] = _pair(far["_d0"], g.first_id, far["_id"])
+            d0_pair[g.gi] = _pair(r["_d0"], g.first_id, r["_id"])
         # pass C: farthest from p1, radius around the box center
         c = _attach(base, ng, {"_p1": p1, "_c": center}).select(
             "_gi", "_id", "_vec",
             F.expr(_sq("_vec", "_p1", dim, unroll)).alias("_d1"),
             F.expr(_sq("_vec", "_c", dim, unroll)).alias("_dc"),
         )
-        far_c = best_rows(c.select("_gi", "_id", "_d1"), "_d1", ["_id"], ng)
-        rows_c = {r["_gi"]: r for r in c.groupBy("_gi").agg(F.max("_dc").alias("rc")).collect()}
+        rows_c = best_rows(c.select("_gi", "_id", "_d1", "_dc"), "_d1", ["_id"], F.max("_dc").alias("rc"))
         r1, rc, lower = {}, {}, {}
         for g in big:
-            far = far_c[g.gi]
-            r1[g.gi] = math.sqrt(far["_d1"])
-            rc[g.gi] = math.sqrt(rows_c[g.gi]["rc"])
-            d0_pair[g.gi] = _better(d0_pair[g.gi], _pair(far["_d1"], far_b[g.gi]["_id"], far["_id"]))
+            r = rows_c[g.gi]
+            r1[g.gi] = math.sqrt(r["_d1"])
+            rc[g.gi] = math.sqrt(r["rc"])
+            d0_pair[g.gi] = _better(d0_pair[g.gi], _pair(r["_d1"], rows_b[g.gi]["_id"], r["_id"]))
             lower[g.gi] = math.sqrt(d0_pair[g.gi][0])
         live = [g for g in big if lower[g.gi] > 0.0]
         for g in big:
@@ -161,7 +159,7 @@ def farthest_pairs(ip: IndexedPoints, id_col: str, vec_col: str) -> dict:
         try:
             sizes = {r["_gi"]: r["n"] for r in cands.groupBy("_gi").agg(F.count(F.lit(1)).alias("n")).collect()}
             pairs = self_pairs(cands, "_id", "_vec", dim, {gi: tile_count(n, par) for gi, n in sizes.items()})
-            for gi, r in best_rows(pairs, "sq", ["id_a", "id_b"], ng).items():
+            for gi, r in best_rows(pairs, "sq", ["id_a", "id_b"]).items():
                 result[gi] = _better(result[gi], (r["sq"], r["id_a"], r["id_b"]))
         finally:
             cands.unpersist()

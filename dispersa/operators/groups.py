@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -21,6 +21,12 @@ from dispersa.functions.vectors import is_valid_vec
 MAX_GROUPS = 100_000
 
 
+def hashed() -> Column:
+    """An aggregate to put beside ``min`` of a struct.  Alone, that makes Spark
+    sort all rows by group; beside a collecting one it hashes the groups."""
+    return F.collect_set(F.lit(1)).alias("_hashed")
+
+
 @dataclass
 class GroupInfo:
     value: object
@@ -67,7 +73,7 @@ def index_points(points: DataFrame, id_col: str, vec_col: str, group_col: str |
         points.groupBy(g.alias("_g"))
         .agg(
             F.count(F.lit(1)).alias("n"),
-            F.min(id_col).alias("first_id"),
+            F.min(F.struct(F.col(id_col).alias("id"), F.col(vec_col).alias("vec"))).alias("first"), hashed(),
             F.min(F.size(vec_col)).alias("min_dim"),
             F.max(F.size(vec_col)).alias("max_dim"),
             F.sum(F.when(is_valid_vec(vec_col), 0).otherwise(1)).alias("n_invalid"),
@@ -78,7 +84,8 @@ def index_points(points: DataFrame, id_col: str, vec_col: str, group_col: str |
     )
     if len(stats) > max_groups:
         raise ValueError(f"more than {max_groups} groups; raise max_groups to allow it")
-    groups = [GroupInfo(r["_g"], i, r["n"], r["first_id"], [], r["min_dim"], r["max_dim"], r["n_invalid"])
+    groups = [GroupInfo(r["_g"], i, r["n"], r["first"]["id"], list(r["first"]["vec"] or []),
+                        r["min_dim"], r["max_dim"], r["n_invalid"])
               for i, r in enumerate(stats)]
     dims = {g_.min_dim for g_ in groups} | {g_.max_dim for g_ in groups}
     if validate:
@@ -98,28 +105,15 @@ def index_points(points: DataFrame, id_col: str, vec_col: str, group_col: str |
         df = points.join(F.broadcast(lookup), F.col(group_col).eqNullSafe(F.col("_gv"))).select(
             "_gi", *cols
         )
-    firsts = df.sparkSession.createDataFrame([(g_.gi, g_.first_id) for g_ in groups], "_gi int, _first bigint")
-    found = df.join(F.broadcast(firsts), (df["_gi"] == firsts["_gi"]) & (df[id_col] == firsts["_first"])).select(
-        firsts["_gi"], F.col(vec_col).alias("vec")).collect() if groups else []
-    vectors = {r["_gi"]: list(r["vec"] or []) for r in found}
-    for g_ in groups:
-        g_.first_vec = vectors.get(g_.gi, [])
     return IndexedPoints(df, groups, dim, group_col, group_type)
 
 
-def best_rows(df: DataFrame, value: str, ties: list[str], n_groups: int) -> dict:
-    """``gi -> row`` with the largest ``value`` of each ``_gi``, ties to the lowest ``ties``.
-
-    One group needs a heap of one row per partition.  With several groups the
-    maxima come from a hash aggregate, and only rows at a maximum are compared
-    further, so the table is never sorted.
-    """
-    if n_groups == 1:
-        return {r["_gi"]: r for r in df.orderBy(F.col(value).desc(), *ties).limit(1).collect()}
-    maxima = df.groupBy("_gi").agg(F.max(value).alias(value))
-    tied = df.join(F.broadcast(maxima), ["_gi", value])  # a row per group, bounded by index_points
+def best_rows(df: DataFrame, value: str, ties: list[str], *others: Column) -> dict:
+    """``gi -> row`` with the largest ``value`` of each ``_gi``, ties to the
+    lowest ``ties``; ``others`` are further aggregates to put beside it."""
     rest = [c for c in df.columns if c not in ("_gi", *ties)]
-    return {r["_gi"]: r["row"] for r in tied.groupBy("_gi").agg(F.min(F.struct(*ties, *rest)).alias("row")).collect()}
+    top = df.groupBy("_gi").agg(F.min(F.struct((-F.col(value)).alias("_neg"), *ties, *rest)).alias("_top"), hashed(), *others)
+    return {r["_gi"]: r for r in top.select("*", "_top.*").drop("_top", "_hashed").collect()}
 
 
 def group_rows_schema(ip: IndexedPoints, fields: list[T.StructField]) -> T.StructType:

@@ -153,7 +153,7 @@ def farthest_first(points: DataFrame, k: int, id_col: str = "point_id", vec_col:
                 else:
                     cur = cur.persist(StorageLevel.MEMORY_AND_DISK)
             step: dict = {}
-            for gi, b in best_rows(cur, "_m", ["_id"], len(ip.groups)).items():
+            for gi, b in best_rows(cur, "_m", ["_id"]).items():
                 m = b["_m"]
                 r = math.sqrt(m)
                 cs = centers[gi]

@@ -99,7 +99,7 @@ def greedy_matching_rows(points: DataFrame, k: int, id_col: str = "point_id", ve
                     live.join(rem, (F.col("_gi") == F.col("_rg")) & (F.col("a_id") == F.col("_x")), "left_anti")
                     .join(rem, (F.col("_gi") == F.col("_rg")) & (F.col("b_id") == F.col("_x")), "left_anti")
                 )
-            for gi, p in best_rows(live, "sq", ["a_ord", "b_ord"], len(ip.groups)).items():
+            for gi, p in best_rows(live, "sq", ["a_ord", "b_ord"]).items():
                 rank = len(picks[gi])
                 picks[gi].append((rank + 1, p["a_id"]))
                 picks[gi].append((rank + 2, p["b_id"]))
