@@ -8,11 +8,11 @@ import math
 import random
 
 import pytest
+from test_selection import brute_kcenter, brute_matching, pts
 
 from dispersa.operators import diversity, isolation, kcenter, labels, partitioning
 from dispersa.plans import upkeep
 from dispersa.sources import export
-from tests.test_selection import brute_kcenter, brute_matching, pts
 
 PLANE = [(random.Random(i).gauss(0, 4), random.Random(-i).gauss(0, 4)) for i in range(1, 120)] + [(0.0, 0.0)] * 9 + [(50.0, 50.0), (52.0, 50.0)]
 
@@ -68,7 +68,7 @@ def test_coreset_with_delegates(spark):
 
 
 RECORDS = [(1, "News", "a", 1), (1, "news ", "a", 2), (1, None, "b", 3), (2, "NEWS", "b", 1), (2, "News", "b", 1), (3, None, "b", 1),
-           (4, "", "a", 1), (5, "café", "a", 1), (6, "café", "a", 1), (6, "café", "a", 1), (-7, "two words", "a", 1)]
+           (4, "", "a", 1), (5, "caf\u00e9", "a", 1), (6, "cafe\u0301", "a", 1), (6, "cafe\u0301", "a", 1), (-7, "two words", "a", 1)]
 
 
 @pytest.fixture
@@ -80,7 +80,7 @@ def records(spark):
 def test_spellings(records):
     got = {r.label: (r.n, r.class_name, r.class_n) for r in labels.merge_spellings(records).collect()}
     assert got["NEWS"] == (1, "News", 4) and got["news "] == (1, "News", 4) and got[None] == (2, None, 2) and got[""] == (1, "", 1)
-    assert got["café"] == (1, "café", 3)
+    assert got["caf\u00e9"] == (1, "cafe\u0301", 3)
 
 
 def test_settled_classes(records, scratch):
