@@ -30,6 +30,9 @@ SHIFTS = mixed(np.arange(1001, PERMUTATIONS + 1001, dtype=np.uint64))
 #: Documents whose signatures agree less than this never meet in a family.
 #: It lies seven standard errors below 0.85.
 FAMILY_AGREEMENT = 0.6
+#: A document that agrees this much with another brings its own duplicates into
+#: the same family: they can differ from it by no more than the rest.
+SETTLED_AGREEMENT = 0.9
 
 
 def shingles(text: str, hashes: WordHashes) -> np.ndarray:
@@ -83,16 +86,31 @@ def families(sketches: DataFrame) -> DataFrame:
     """Candidate groups: ``node`` and ``component`` of documents joined by bands.
 
     Each bucket of a band links its members to its smallest and its largest
-    id.  Links whose signatures disagree are chance meetings and go.
+    id.  Links whose signatures disagree are chance meetings and go.  Members
+    that are not close to either id may still be duplicates of each other, so
+    they meet once more without them; who is left after that is linked as it
+    is, and the comparison on full sets sorts them out.
     """
-    members = sketches.select("doc_id", F.explode("bands").alias("band"))
-    buckets = members.groupBy("band").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).where("low < high")
-    met = members.join(buckets, "band").select("doc_id", F.explode(F.array("low", "high")).alias("center")).where(
-        "doc_id <> center").select(F.least("doc_id", "center").alias("a"), F.greatest("doc_id", "center").alias("b")).distinct()
     signatures = sketches.select("doc_id", "signature")
-    links = met.join(signatures.toDF("a", "signature_a"), "a").join(signatures.toDF("b", "signature_b"), "b").where(
-        F.pandas_udf(agreement, "double")("signature_a", "signature_b") >= FAMILY_AGREEMENT).select("a", "b")
-    return connected_components(links)
+    waiting = sketches.select("doc_id", F.explode("bands").alias("band"))
+    links = None
+    for last in (False, False, True):
+        buckets = waiting.groupBy("band").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).where("low < high")
+        members = waiting.join(buckets, "band")
+        met = members.select("doc_id", F.explode(F.array("low", "high")).alias("center")).where("doc_id <> center").select(
+            F.least("doc_id", "center").alias("a"), F.greatest("doc_id", "center").alias("b")).distinct()
+        if last:
+            return connected_components(links.unionByName(met))
+        alike = reliable_checkpoint(
+            met.join(signatures.toDF("a", "signature_a"), "a").join(signatures.toDF("b", "signature_b"), "b")
+            .select("a", "b", F.pandas_udf(agreement, "double")("signature_a", "signature_b").alias("agreement"))
+            .where(F.col("agreement") >= FAMILY_AGREEMENT))
+        links = alike.select("a", "b") if links is None else links.unionByName(alike.select("a", "b"))
+        close = alike.where(F.col("agreement") >= SETTLED_AGREEMENT)
+        others = members.where("doc_id <> low and doc_id <> high")
+        for pair in (["low", "doc_id"], ["doc_id", "high"]):
+            others = others.join(close.select("a", "b").toDF(*pair), pair, "left_anti")
+        waiting = reliable_checkpoint(others.select("doc_id", "band"))
 
 
 def linked(sets: list[np.ndarray], percent: int, new_from: int = 0) -> list[tuple[int, int]]:

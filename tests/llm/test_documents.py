@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 import re
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -139,6 +140,20 @@ def test_near_duplicates_equal_all_pairs(make_docs, odd_texts, block):
     assert near_duplicates.group_duplicates(docs.limit(0)).count() == 0
 
 
+def test_duplicates_meet_in_a_bucket_whose_smallest_and_largest_ids_are_strangers(spark):
+    def signature(*parts):  # 120 values, a quarter for each part
+        return np.repeat(np.array(parts, "<u2"), 30).tobytes()
+
+    # all share one band; 3 and 4 agree, as do 5 and 6, and 7 is alone
+    strangers = [(1, signature(1, 1, 1, 1)), (9, signature(9, 9, 9, 9)), (7, signature(7, 7, 7, 7))]
+    pairs = [(3, signature(3, 3, 3, 3)), (4, signature(3, 3, 3, 4)), (5, signature(5, 5, 5, 5)), (6, signature(5, 5, 5, 6))]
+    sketches = spark.createDataFrame([(i, [77, i], bytearray(s)) for i, s in strangers + pairs],
+                                     "doc_id long, bands array<long>, signature binary")
+    family = {r.node: r.component for r in near_duplicates.families(sketches).collect()}
+    assert family.get(4) == family.get(3, 3) and family.get(6) == family.get(5, 5)
+    assert not {1, 9} & {*family, *family.values()}
+
+
 def test_components_of_long_paths_and_stars(spark):
     rng = random.Random(1)
     path = list(range(100, 160))
