@@ -18,10 +18,10 @@ from __future__ import annotations
 import math
 import random
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dispersa.functions.vectors import sq_dist, sq_dist_sql
+from dispersa.functions.vectors import sq_dist
 from dispersa.operators.groups import IndexedPoints, index_points
 from dispersa.operators.ordering import with_sequence
 
@@ -193,53 +193,18 @@ def approx_mean_pairwise_distance(points: DataFrame, id_col: str = "point_id", v
     return est.select(F.lit(n).cast("bigint").alias("n_points"), "mean_dist_est")
 
 
-def distance_to_next(points: DataFrame, id_col: str = "point_id", vec_col: str = "vec",
-                     rows_per_range: int = 2_000_000) -> DataFrame:
+def distance_to_next(points: DataFrame, id_col: str = "point_id", vec_col: str = "vec") -> DataFrame:
     """``<id_col>, next_id, sq_dist, dist``: each point against the point with
     the next higher id (no row for the largest id).
 
-    Ids are cut into ranges at approximate quantiles (ids are unique, so the
-    ranges are balanced), the successor inside a range comes from a window
-    over that range only, and the last row of each range takes the first row
-    of the next non-empty range (one row per range reaches the driver).
+    Points are numbered in order of their ids, and each number meets the next
+    one in an equi-join on numbers that occur once.
     """
     ip = index_points(points, id_col, vec_col)
-    spark = points.sparkSession
     if ip.n_total < 2:
-        return spark.createDataFrame([], f"{id_col} bigint, next_id bigint, sq_dist double, dist double")
-    dim = ip.dim
-    parts = max(1, math.ceil(ip.n_total / rows_per_range))
-    base = points.select(F.col(id_col).alias("_id"), F.col(vec_col).alias("_vec"))
-    if parts == 1:
-        base = base.withColumn("_r", F.lit(0))
-    else:
-        cuts = sorted(set(points.approxQuantile(id_col, [i / parts for i in range(1, parts)], 0.001)))
-        rng = F.lit(0)
-        for c in cuts:
-            rng = rng + F.when(F.col("_id") >= F.lit(int(c)), 1).otherwise(0)
-        base = base.withColumn("_r", rng)
-    heads = {r["_r"]: r["h"] for r in base.groupBy("_r").agg(F.min(F.struct("_id", "_vec")).alias("h")).collect()}
-    order = sorted(heads)
-    follow = {}
-    for a, b in zip(order, order[1:]):
-        follow[a] = heads[b]
-    w = Window.partitionBy("_r").orderBy("_id")
-    nxt = base.select(
-        "_r", "_id", "_vec",
-        F.lead("_id").over(w).alias("_nid"), F.lead("_vec").over(w).alias("_nvec"),
-    )
-    if follow:
-        ids = "array(" + ", ".join(str(follow[r]["_id"]) if r in follow else "CAST(NULL AS BIGINT)"
-                                   for r in range(max(order) + 1)) + ")"
-        vecs = "array(" + ", ".join(
-            ("array(" + ", ".join(repr(float(x)) + "D" for x in follow[r]["_vec"]) + ")") if r in follow
-            else "CAST(NULL AS array<double>)" for r in range(max(order) + 1)) + ")"
-        nxt = nxt.select(
-            "_id", "_vec",
-            F.coalesce("_nid", F.expr(f"element_at({ids}, _r + 1)")).alias("_nid"),
-            F.coalesce("_nvec", F.expr(f"element_at({vecs}, _r + 1)")).alias("_nvec"),
-        )
-    sq = F.expr(sq_dist_sql("_vec", "_nvec", dim))
-    return nxt.where(F.col("_nid").isNotNull()).select(
-        F.col("_id").alias(id_col), F.col("_nid").alias("next_id"), sq.alias("sq_dist"),
+        return points.sparkSession.createDataFrame([], f"{id_col} bigint, next_id bigint, sq_dist double, dist double")
+    ranked = with_sequence(ip.df.select(F.col(id_col).alias("_id"), F.col(vec_col).alias("_vec")), [F.col("_id")], "_pos")
+    following = ranked.select((F.col("_pos") - 1).alias("_pos"), F.col("_id").alias("_nid"), F.col("_vec").alias("_nvec"))
+    return ranked.join(following, "_pos").select(
+        F.col("_id").alias(id_col), F.col("_nid").alias("next_id"), sq_dist("_vec", "_nvec", ip.dim).alias("sq_dist"),
     ).withColumn("dist", F.sqrt("sq_dist"))

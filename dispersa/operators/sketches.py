@@ -1,16 +1,10 @@
-"""Bounded-memory class summaries: count-min sketch, Misra-Gries heavy hitters
-and HyperLogLog distinct counts.
+"""Bounded-memory class summaries: hashed counters, heavy hitters and distinct
+counts.
 
-- :func:`approx_class_counts` builds a count-min sketch as a table of
-  ``depth x width`` cells with one ``groupBy``: each partition's partial
-  aggregate holds at most ``depth x width`` groups, whatever the input size.
-  Estimates never undercount; with width ``ceil(e/eps)`` and depth
-  ``ceil(ln(1/delta))`` a class is overcounted by more than ``eps * N`` with
-  probability at most ``delta``.
-- :func:`approx_heavy_classes` runs a Misra-Gries summary of ``num_counters``
-  counters over each partition's Arrow batches and merges the partition
-  summaries by summing.  Each merged counter undercounts by at most
-  ``N / (num_counters + 1)``.
+- :func:`approx_class_counts` counts rows per hash cell with one ``groupBy``:
+  each partition's partial aggregate holds at most as many groups as there are
+  cells, whatever the input size.  Estimates never undercount.
+- :func:`approx_heavy_classes` is Spark's ``approx_top_k``.
 - :func:`approx_distinct_ids_per_class` is Spark's HyperLogLog++
   (``approx_count_distinct``).
 """
@@ -23,129 +17,40 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def _cell_hash(label_col: str, row: int, seed: int, width: int):
-    c = F.col(label_col)
-    return F.pmod(F.xxhash64(F.lit(seed + row), c.isNull(), c), F.lit(width)).cast("int")
-
-
-def count_min_cells(df: DataFrame, label: str = "label", eps: float = 0.0005, delta: float = 0.001,
-                    seed: int = 7) -> DataFrame:
-    """The count-min sketch of ``label`` as ``row, col, n`` cells."""
-    width = int(math.ceil(math.e / eps))
-    depth = int(math.ceil(math.log(1.0 / delta)))
-    cells = F.array(*[
-        F.struct(F.lit(r).alias("row"), _cell_hash(label, r, seed, width).alias("col"))
-        for r in range(depth)
-    ])
-    return (
-        df.select(F.explode(cells).alias("c"))
-        .groupBy(F.col("c.row").alias("row"), F.col("c.col").alias("col"))
-        .agg(F.count(F.lit(1)).alias("n"))
-    )
-
-
-def approx_class_counts(df: DataFrame, label: str = "label", eps: float = 0.0005, delta: float = 0.001,
+def approx_class_counts(df: DataFrame, label: str = "label", eps: float = 0.001, delta: float = 0.001,
                         seed: int = 7) -> DataFrame:
-    """``label, n_est`` for every label present, from a count-min sketch.
-
-    The sketch table has ``ceil(ln(1/delta)) * ceil(e/eps)`` rows (about 38,000
-    with the defaults), a size fixed by the parameters, so it is broadcast to
-    the per-label lookup.
-    """
-    width = int(math.ceil(math.e / eps))
-    depth = int(math.ceil(math.log(1.0 / delta)))
-    cells = count_min_cells(df, label, eps, delta, seed)
-    labels = df.select(label).distinct()
-    probes = labels.select(
-        label,
-        F.explode(F.array(*[
-            F.struct(F.lit(r).alias("row"), _cell_hash(label, r, seed, width).alias("col"))
-            for r in range(depth)
-        ])).alias("c"),
-    ).select(label, F.col("c.row").alias("row"), F.col("c.col").alias("col"))
-    return (
-        probes.join(F.broadcast(cells), ["row", "col"])
-        .groupBy(label)
-        .agg(F.min("n").cast("bigint").alias("n_est"))
-    )
-
-
-def _misra_gries_partitions(label: str, num_counters: int):
-    """A ``mapInArrow`` function: one Misra-Gries summary per partition.
+    """``label, n_est`` for every label present, from one row of hashed counters.
 
-    Emits the surviving counters (kind 0), the partition's row count (kind 1)
-    and the total amount subtracted from counters (kind 2), which bounds how
-    much any class is undercounted in that partition.
+    A label shares its cell with ``N / cells`` other rows on average, so with
+    ``1 / (eps * delta)`` cells (a million by default) it is overcounted by
+    more than ``eps * N`` with probability at most ``delta``.
     """
-
-    def summarize(batches):
-        import pyarrow as pa
-        import pyarrow.compute as pc
-
-        counters: dict = {}
-        total = 0
-        slack = 0
-        for batch in batches:
-            column = batch.column(0)
-            total += len(column)
-            if len(column) == 0:
-                continue
-            vc = pc.value_counts(column)
-            for v, c in zip(vc.field("values").to_pylist(), vc.field("counts").to_pylist()):
-                counters[v] = counters.get(v, 0) + c
-            if len(counters) > num_counters:
-                cut = sorted(counters.values(), reverse=True)[num_counters]
-                slack += cut
-                counters = {k: c - cut for k, c in counters.items() if c > cut}
-        labels = list(counters.keys()) + [None, None]
-        counts = list(counters.values()) + [total, slack]
-        kinds = [0] * len(counters) + [1, 2]
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(labels, pa.string()), pa.array(counts, pa.int64()), pa.array(kinds, pa.int8())],
-            names=[label, "count", "kind"],
-        )
-
-    return summarize
+    cells = math.ceil(1.0 / (eps * delta))
+    cell = F.pmod(F.xxhash64(F.lit(seed), F.col(label).isNull(), label), F.lit(cells)).cast("int").alias("cell")
+    counts = df.groupBy(cell).agg(F.count(F.lit(1)).alias("n_est"))
+    return df.select(label).distinct().select(label, cell).join(counts, "cell").select(label, "n_est")
 
 
 def approx_heavy_classes(df: DataFrame, label: str = "label", support: float = 0.05,
-                         exclude_below: float = 0.04, num_counters: int = 400) -> DataFrame:
+                         exclude_below: float = 0.04, num_counters: int = 10_000) -> DataFrame:
     """Heavy classes with approximate counts: ``label, n_est``.
 
-    Every class with ``n >= support * N`` appears, no class with
-    ``n < exclude_below * N`` appears, and ``|n_est - n| <= S / 2`` where the
-    total slack ``S <= N / (num_counters + 1)`` (0 when no partition had more
-    than ``num_counters`` distinct classes, making the counts exact).  The
-    inclusion cut lies midway between the two thresholds, so it needs
-    ``N / (num_counters + 1) <= (support - exclude_below) / 2 * N``.
+    Every class with ``n >= support * N`` appears and none with
+    ``n < exclude_below * N``: the cut lies midway, and ``num_counters``
+    tracked classes keep the error of a count far below that gap.  Null is a
+    class.
     """
+    cut = (support + exclude_below) / 2.0
     if num_counters + 1 < 2.0 / (support - exclude_below):
         raise ValueError("num_counters too small for the support gap")
-    schema = f"`{label}` string, count bigint, kind tinyint"
-    summaries = df.select(F.col(label).cast("string")).mapInArrow(
-        _misra_gries_partitions(label, num_counters), schema
-    )
-    merged = summaries.groupBy(label, "kind").agg(F.sum("count").alias("low"))
-    totals = merged.where(F.col("kind") > 0).agg(
-        F.sum(F.when(F.col("kind") == 1, F.col("low"))).alias("_n"),
-        F.sum(F.when(F.col("kind") == 2, F.col("low"))).alias("_slack"),
-    ).withColumn("_k", F.lit(1))
-    counted = merged.where(F.col("kind") == 0).withColumn("_k", F.lit(1)).join(F.broadcast(totals), "_k")
-    cut = (support + exclude_below) / 2.0
-    return counted.where(F.col("low") >= F.lit(cut) * F.col("_n")).select(
-        label, (F.col("low") + F.floor(F.col("_slack") / 2)).cast("bigint").alias("n_est")
-    )
+    most = math.ceil(1.0 / exclude_below)  # no more classes can be that heavy
+    found = df.select(F.col(label).alias("_label")).agg(
+        F.count(F.lit(1)).alias("_n"), F.expr(f"approx_top_k(_label, {most}, {num_counters})").alias("_top"))
+    return found.select("_n", F.inline("_top")).where(F.col("count") >= cut * F.col("_n")).select(
+        F.col("item").alias(label), F.col("count").alias("n_est"))
 
 
 def approx_distinct_ids_per_class(df: DataFrame, id_col: str = "record_id", label: str = "label",
                                   rsd: float = 0.01) -> DataFrame:
     """``label, n_ids_est``: HyperLogLog++ estimate of distinct ids per class."""
     return df.groupBy(label).agg(F.approx_count_distinct(id_col, rsd=rsd).alias("n_ids_est"))
-
-
-__all__ = [
-    "approx_class_counts",
-    "approx_distinct_ids_per_class",
-    "approx_heavy_classes",
-    "count_min_cells",
-]

@@ -126,7 +126,7 @@ def test_sketch_bounds(spark):
     heavy = {r.label: r.n_est for r in sketches.approx_heavy_classes(df).collect()}
     assert "hot" in heavy and abs(heavy["hot"] - exact["hot"]) <= 0.005 * n
     assert all(exact[k] >= 0.04 * n for k in heavy)
-    # Few counters force the Misra-Gries reduction inside each partition.
+    # Fewer counters than classes.
     small = {r.label: r.n_est for r in sketches.approx_heavy_classes(
         df, support=0.3, exclude_below=0.2, num_counters=20).collect()}
     assert set(small) == {"hot"} and abs(small["hot"] - exact["hot"]) <= n / 42 + 1
