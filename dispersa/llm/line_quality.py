@@ -1,9 +1,10 @@
 """Quality rules for documents, with boilerplate lines found across the corpus.
 
 A line that many different documents of one host carry is boilerplate: a
-licence notice, a menu, a call to subscribe.  Such lines are removed, and a
-document that loses most of its words with them is rejected, as are documents
-that fail the rules on their own text.
+licence notice, a menu, a call to subscribe.  Such lines stay in the first
+document that has them and are removed from the others.  A document that loses
+most of its words with them is rejected, as are documents that fail the rules
+on their own text.
 """
 
 from __future__ import annotations
@@ -62,15 +63,19 @@ def judge(docs: DataFrame, max_documents: int = 20, min_left: float = 0.5, host_
     """Measure every whole text and decide which documents to keep.
 
     A line is boilerplate if more than ``max_documents`` different texts of its
-    host have it; exact copies count once.  A document is kept if it has 50
-    words or more, at most half of them in repeated three-word windows, and at
-    least ``min_left`` of them outside boilerplate lines.
+    host have it; exact copies count once.  The document with the smallest id
+    keeps the line, so that of many copies with small edits one stays whole;
+    documents that fail on their own text are passed over.  A document is kept
+    if it has 50 words or more, at most half of them in repeated three-word
+    windows, and at least ``min_left`` of them outside the boilerplate lines
+    that it loses.
 
     Returns a row for each row of ``docs``: ``doc_id``, ``text_hash``,
     ``n_words``, ``word_chars``, ``n_symbols``, ``n_dup_lines``,
     ``n_repeat_words``, ``base_failed``, ``kept`` and ``boilerplate`` (hashes
-    of its boilerplate lines).  A null text has no words; null hosts are one
-    host.
+    of the boilerplate lines that it loses).  A null text has no words; null
+    hosts are one host.  Rows that repeat an id are one document, and so are
+    rows without id, which come last.
     """
     small_batches(docs.sparkSession)
     text = column(text_col)
@@ -78,13 +83,15 @@ def judge(docs: DataFrame, max_documents: int = 20, min_left: float = 0.5, host_
         column(id_col).alias("doc_id"), F.xxhash64(text).alias("text_hash"),
         F.coalesce(column(host_col).cast("string"), F.lit("")).alias("host"), F.pandas_udf(measured, FACTS)(F.coalesce(text, F.lit(""))).alias("facts"),
     ).select("doc_id", "text_hash", "host", "facts.*")).withColumn("row", F.monotonically_increasing_id())
-    lines = facts.select("row", "host", "text_hash", F.explode(F.arrays_zip("lines", "line_words")).alias("line")).select(
-        "row", "host", "text_hash", F.col("line.lines").alias("line"), F.col("line.line_words").alias("words"))
-    frequent = (lines.select("host", "line", "text_hash").distinct().groupBy("host", "line")
-                .agg(F.count("*").alias("documents")).where(F.col("documents") > max_documents).select("host", "line"))
-    lost = lines.join(reliable_checkpoint(frequent), ["host", "line"]).groupBy("row").agg(
-        F.sum("words").alias("lost"), F.collect_list("line").alias("boilerplate"))
     failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
+    lines = facts.select("row", "doc_id", "host", "text_hash", F.when(~failed, F.col("doc_id")).alias("sound_id"),
+                         F.explode(F.arrays_zip("lines", "line_words")).alias("line")).select(
+        "row", "doc_id", "host", "text_hash", "sound_id", F.col("line.lines").alias("line"), F.col("line.line_words").alias("words"))
+    frequent = (lines.groupBy("host", "line", "text_hash").agg(F.min("sound_id").alias("first")).groupBy("host", "line")
+                .agg(F.count("*").alias("documents"), F.min("first").alias("first"))
+                .where(F.col("documents") > max_documents).select("host", "line", "first"))
+    lost = lines.join(reliable_checkpoint(frequent), ["host", "line"]).where(~F.col("doc_id").eqNullSafe(F.col("first"))).groupBy("row").agg(
+        F.sum("words").alias("lost"), F.collect_list("line").alias("boilerplate"))
     left = F.col("n_words") - F.coalesce("lost", F.lit(0))
     return facts.join(lost, "row", "left").select(
         "doc_id", "text_hash", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", failed.alias("base_failed"),

@@ -60,11 +60,12 @@ def test_boilerplate_lines_go_and_depleted_documents_with_them(spark, make_docs)
     got = {r.doc_id: r for r in line_quality.judge(docs, max_documents=5).collect()}
     assert not got[100].kept
     assert all(r.kept for i, r in got.items() if i != 100)
-    assert all(len(got[i].boilerplate) == 1 for i, _ in carriers)
+    assert [len(got[i].boilerplate) for i, _ in carriers] == [0] + [1] * 7
     clean = line_quality.clean(docs, max_documents=5)
     assert clean.columns == docs.columns
     texts = {r.doc_id: r for r in clean.collect()}
-    assert texts[0].text == prose(0) and texts[0].n_chars == len(prose(0)) and 100 not in texts
+    assert texts[0].text == carriers[0][1]
+    assert texts[1].text == prose(1) and texts[1].n_chars == len(prose(1)) and 100 not in texts
     assert clean.count() == docs.count() - 1
     assert line_quality.clean(docs.limit(0)).count() == 0
     # other hosts have lines of their own
@@ -72,6 +73,16 @@ def test_boilerplate_lines_go_and_depleted_documents_with_them(spark, make_docs)
     assert line_quality.judge(alone, max_documents=5).agg(F.max(F.size("boilerplate"))).first()[0] == 0
 
 
+def test_one_of_many_edited_copies_stays_whole(make_docs):
+    shared = [" ".join(words(i, 8)) for i in range(12)]
+    copies = [(i, "\n".join([*shared, f"edited {' '.join(words(1000 + i, 5))}"])) for i in range(10, 40)]
+    short = (1, "\n".join(shared[:5]))  # fails by itself, so it may not keep lines from the others
+    kept = line_quality.clean(make_docs(*reversed(copies), short, (None, copies[0][1] + "\nlast"))).collect()
+    assert [(r.doc_id, r.text) for r in kept] == copies[:1]
+    without_ids = line_quality.clean(make_docs(*((None, text) for _, text in copies))).collect()
+    assert sorted(r.text for r in without_ids) == sorted(text for _, text in copies)
+
+
 def test_repeated_passages_stay_once(make_docs, odd_texts):
     passage = prose(900, 60)
     docs = make_docs((3, f"{prose(1)} {passage} {prose(2)}"), (1, f"{prose(3)}\n{passage}"), (2, prose(4)), (5, passage),
