@@ -58,12 +58,13 @@ def measured(texts: pd.Series) -> pd.DataFrame:
     return pd.DataFrame([measure(t, hashes) for t in texts], columns=[fact.split()[0] for fact in FACTS.split(", ")])
 
 
-def judge(docs: DataFrame, max_documents: int = 20, min_left: float = 0.5, host_col: str = "source",
-          id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def judge(docs: DataFrame, max_documents: int = 20, max_share: float = 0.005, min_left: float = 0.5,
+          host_col: str = "source", id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Measure every whole text and decide which documents to keep.
 
     A line is boilerplate if more than ``max_documents`` different texts of its
-    host have it; exact copies count once.  The document with the smallest id
+    host have it, and more than ``max_share`` of them: in a large host, many
+    texts share ordinary short lines.  Exact copies count once.  The document with the smallest id
     keeps the line, so that of many copies with small edits one stays whole;
     documents that fail on their own text are passed over.  A document is kept
     if it has 50 words or more, at most half of them in repeated three-word
@@ -87,9 +88,12 @@ def judge(docs: DataFrame, max_documents: int = 20, min_left: float = 0.5, host_
     lines = facts.select("row", "doc_id", "host", "text_hash", F.when(~failed, F.col("doc_id")).alias("sound_id"),
                          F.explode(F.arrays_zip("lines", "line_words")).alias("line")).select(
         "row", "doc_id", "host", "text_hash", "sound_id", F.col("line.lines").alias("line"), F.col("line.line_words").alias("words"))
+    large = (facts.select("host", "text_hash").distinct().groupBy("host").agg((max_share * F.count("*")).alias("limit"))
+             .where(F.col("limit") > max_documents))
     frequent = (lines.groupBy("host", "line", "text_hash").agg(F.min("sound_id").alias("first")).groupBy("host", "line")
                 .agg(F.count("*").alias("documents"), F.min("first").alias("first"))
-                .where(F.col("documents") > max_documents).select("host", "line", "first"))
+                .where(F.col("documents") > max_documents).join(large, "host", "left")
+                .where(F.col("documents") > F.coalesce("limit", F.lit(0))).select("host", "line", "first"))
     lost = lines.join(reliable_checkpoint(frequent), ["host", "line"]).where(~F.col("doc_id").eqNullSafe(F.col("first"))).groupBy("row").agg(
         F.sum("words").alias("lost"), F.collect_list("line").alias("boilerplate"))
     left = F.col("n_words") - F.coalesce("lost", F.lit(0))

@@ -83,6 +83,15 @@ def test_one_of_many_edited_copies_stays_whole(make_docs):
     assert sorted(r.text for r in without_ids) == sorted(text for _, text in copies)
 
 
+def test_large_hosts_may_repeat_ordinary_lines_more_often(spark, make_docs):
+    thanks = [(i, f"{prose(i)}\nThanks.") for i in range(22)]
+    menu = [(i, f"{prose(i)}\nHome about contact") for i in range(100, 130)]
+    small = make_docs(*thanks, *menu)
+    others = spark.range(1000, 5400).select(F.col("id").alias("doc_id"), F.format_string("Page %d", "id").alias("text"), F.lit("a").alias("source"))
+    for docs, losing in ((small, 21 + 29), (small.select(*others.columns).union(others), 29)):
+        assert line_quality.judge(docs).where("not base_failed and size(boilerplate) > 0").count() == losing
+
+
 def test_repeated_passages_stay_once(make_docs, odd_texts):
     passage = prose(900, 60)
     docs = make_docs((3, f"{prose(1)} {passage} {prose(2)}"), (1, f"{prose(3)}\n{passage}"), (2, prose(4)), (5, passage),
