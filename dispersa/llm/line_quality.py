@@ -20,8 +20,6 @@ from dispersa.session import reliable_checkpoint
 
 SYMBOLS = b"#*$%&|<>"
 SPACES = b" \t\n\x0b\x0c\r"
-#: Longer lines are passages, which substring and near-duplicate removal judge.
-MAX_LINE_WORDS = 25
 
 
 def line_hash(line: bytes) -> int:
@@ -32,7 +30,7 @@ def line_hash(line: bytes) -> int:
 
 def measure(text: str, hashes: WordHashes) -> tuple:
     """Words, their characters, symbols, repeated lines and words in repeated
-    three-word windows; then the different short lines with their words."""
+    three-word windows; then the different lines with their words."""
     data = text.encode()
     words = data.split()
     windows = window_hashes(hashes.of(words), 3)
@@ -41,12 +39,12 @@ def measure(text: str, hashes: WordHashes) -> tuple:
     for k in range(3 if len(windows) else 0):
         covered[k:k + len(windows)] |= size[group] > 1
     lines = [line for line in data.split(b"\n") if line.strip()]
-    short: dict[int, int] = {}
+    line_words: dict[int, int] = {}
     for line in lines:
-        if (n := len(line.split())) <= MAX_LINE_WORDS:
-            short[h] = short.get(h := line_hash(line), 0) + n
+        h = line_hash(line)
+        line_words[h] = line_words.get(h, 0) + len(line.split())
     return (len(words), len(text) - len(data) + len(data.translate(None, SPACES)), len(data) - len(data.translate(None, SYMBOLS)),
-            len(lines) - len(set(lines)), int(covered.sum()), list(short), list(short.values()))
+            len(lines) - len(set(lines)), int(covered.sum()), list(line_words), list(line_words.values()))
 
 
 FACTS = ("n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, "
@@ -107,8 +105,7 @@ def without_lines(texts: pd.Series, boilerplate: pd.Series) -> pd.Series:
     """The texts without the lines whose hashes are listed."""
     return pd.Series([
         text if text is None or not len(gone) else "\n".join(
-            line for line in text.split("\n")
-            if not 0 < len(line.encode().split()) <= MAX_LINE_WORDS or line_hash(line.encode()) not in gone)
+            line for line in text.split("\n") if line_hash(line.encode()) not in gone)
         for text, gone in ((t, set(b)) for t, b in zip(texts, boilerplate, strict=True))], dtype=object)
 
 

@@ -83,6 +83,14 @@ def test_one_of_many_edited_copies_stays_whole(make_docs):
     assert sorted(r.text for r in without_ids) == sorted(text for _, text in copies)
 
 
+def test_long_notices_are_boilerplate(make_docs):
+    notice = " ".join(words(70, 40))
+    pages = [(i, f"{notice}\n{prose(i, 20)}") for i in range(25)]
+    articles = [(i, f"{prose(i)}\n{notice}") for i in range(30, 35)]
+    texts = {r.doc_id: r.text for r in line_quality.clean(make_docs(*pages, *articles)).collect()}
+    assert texts == {0: pages[0][1]} | {i: prose(i) for i, _ in articles}
+
+
 def test_large_hosts_may_repeat_ordinary_lines_more_often(spark, make_docs):
     thanks = [(i, f"{prose(i)}\nThanks.") for i in range(22)]
     menu = [(i, f"{prose(i)}\nHome about contact") for i in range(100, 130)]
