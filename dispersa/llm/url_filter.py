@@ -18,19 +18,37 @@ from pyspark.sql import functions as F
 
 from dispersa.llm.text import column
 
-#: Terms that reject a page by themselves.
-STRICT_TERMS = ("casino", "escort", "escorts", "hentai", "malware", "phishing", "porn", "porno", "spam", "viagra",
-                "warez", "xxx")
+#: Terms that reject a page by themselves, each with its other forms.
+STRICT_TERMS = (
+    "bestiality", "blowjob blowjobs", "bukkake", "camgirl camgirls", "camsex", "casino casinos", "cialis",
+    "creampie creampies", "cumshot cumshots", "dildo dildos", "escort escorts",
+    "fuck fucks fucked fucker fuckers fucking", "gangbang gangbangs", "hentai", "levitra", "malware", "milf milfs",
+    "phishing", "porn porno pornos porns", "pornstar pornstars", "sexcam sexcams", "sexchat", "sextoy sextoys",
+    "slut sluts", "spam spams spammer spammers spamming", "sportsbook sportsbooks", "viagra", "warez",
+    "whore whores", "xrated x-rated", "xvideo xvideos", "xxx xxxx")
 #: Terms that reject a page when enough different ones meet.
-SOFT_TERMS = ("adult", "betting", "bonus", "cheap", "crack", "dating", "discount", "erotic", "farm", "free", "keygen",
-              "loan", "loans", "nude", "pharmacy", "pills", "poker", "sex", "sexy", "slots", "torrent", "webcam", "weed")
+SOFT_TERMS = (
+    "ad ads advert adverts advertising", "adserver adservers", "adult adults", "affiliate affiliates",
+    "amateur amateurs", "anal", "babe babes", "baccarat", "banner banners", "bet bets betting bettor bettors",
+    "bingo", "bitch bitches", "blackjack", "bondage", "bonus bonuses", "boobs",
+    "bookmaker bookmakers bookie bookies", "busty", "cannabis", "cheap cheaper cheapest", "clickbait", "cocaine",
+    "crack cracks cracked", "dating", "discount discounts discounted", "drug drugs", "erotic erotica", "farm farms",
+    "fetish fetishes", "free", "gamble gambles gambler gamblers gambling", "hardcore", "hookup hookups", "horny",
+    "jackpot jackpots", "keygen keygens", "keylogger keyloggers", "kinky", "lingerie", "loan loans",
+    "lottery lotteries lotto", "marijuana", "naked", "naughty", "nsfw", "nude nudes nudity", "odds",
+    "orgasm orgasms", "payday", "pharmacy pharmacies", "pill pills", "poker", "popup popups",
+    "pornographic pornography", "ransomware", "roulette", "sex sexual sexually", "sexy sexier sexiest",
+    "slot slots", "spyware", "steroid steroids", "striptease stripper strippers", "swinger swingers",
+    "torrent torrents", "track tracks tracker trackers tracking", "wager wagers wagering", "webcam webcams",
+    "weed weeds")
 
 
 def automaton(strict: Sequence[str], soft: Sequence[str]) -> ahocorasick.Automaton:
     found = ahocorasick.Automaton()
     for terms, is_strict in ((soft, False), (strict, True)):
-        for term in terms:
-            found.add_word(term.lower(), (len(term), term.lower(), is_strict))
+        for forms in map(str.split, map(str.lower, terms)):
+            for form in forms:
+                found.add_word(form, (len(form), forms[0], is_strict))
     found.make_automaton()
     return found
 
@@ -63,7 +81,8 @@ def filter_urls(pages: DataFrame, rules: Sequence[tuple[str, str]] = (), strict:
                 url_col: str = "url") -> DataFrame:
     """Judge every page's address.
 
-    ``rules`` are pairs of ``host/path`` and ``allow`` or ``block``.  Returns
+    ``rules`` are pairs of ``host/path`` and ``allow`` or ``block``.  A term may
+    list several forms of a word, with spaces between; they count as one.  Returns
     ``page_id``, ``host`` (lower case), ``path``, ``rule`` (null if none
     fits), ``verdict``, ``n_strict`` and ``n_soft``.  An address that is null
     or lacks ``://`` has an empty host and path, which no rule fits; a null

@@ -79,6 +79,14 @@ def test_urls(spark):
     assert url_filter.filter_urls(pages.limit(0), rules).count() == 0
 
 
+def test_terms_count_in_all_their_forms_but_once():
+    terms = url_filter.automaton(url_filter.STRICT_TERMS, url_filter.SOFT_TERMS)
+    found = {url: url_filter.count_terms(url, terms) for url in (
+        "http://free-bets.org/", "http://ads.a.org/tracker.js", "http://casinos.org/", "http://bank.org/loans/loan-rates",
+        "http://a.org/adult-education", "http://a.org/racetrack")}
+    assert list(found.values()) == [(0, 2), (0, 2), (1, 0), (0, 1), (0, 1), (0, 0)]
+
+
 def test_shards(make_docs, odd_texts):
     docs = make_docs(*((i, f"text {i}") for i in range(3000)), *((5000 + i, t) for i, t in enumerate(odd_texts)), (None, "x"), (5, "text 5"))
     rows = sharding.assign_shards(docs.repartition(7), sharding.regular_tree(24), sharding.regular_tree(25)).collect()
