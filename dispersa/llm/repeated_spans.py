@@ -28,6 +28,10 @@ SENTENCE = re.compile(r"[^\n]*?(?:[.!?…]['\")\]]*\s+|[。！？]\s*|\n\s*|$)",
 #: word decides, so a passage inside a long sentence has the same cuts wherever
 #: it stands.
 LONG_SENTENCE = 20
+#: Characters of scripts that put no spaces between words: Thai to Burmese, Khmer, kana and Chinese;
+#: with the punctuation after them.
+UNSPACED = re.compile("[\u0e00-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u4dbf\u4e00-\u9fff\uf900-\ufaff\U00020000-\U0003ffff]"
+                      "[\u3001-\u303f\uff01-\uff0f\uff1a-\uff1f]*")
 
 
 @lru_cache(maxsize=50_000)
@@ -53,12 +57,20 @@ def sentences(text: str) -> list[str]:
     return out
 
 
+def count_words(words: list[str]) -> int:
+    """Number of words, where each character of an unspaced script is one."""
+    text = " ".join(words)
+    if text.isascii() or not UNSPACED.search(text):
+        return len(words)
+    return len(UNSPACED.findall(text)) + len(UNSPACED.sub(" ", text).split())
+
+
 def runs(parts: list[str], min_words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Hash, first sentence and end of each shortest run of two sentences or
     more, or one long one, that has min_words words."""
     words = [p.split() for p in parts]
     hashes = np.array([xxhash.xxh3_64_intdigest(" ".join(w)) for w in words], "<u8").tobytes()
-    total = np.cumsum([0, *map(len, words)])
+    total = np.cumsum([0, *map(count_words, words)])
     ends = np.searchsorted(total, total[:-1] + min_words)
     starts = np.flatnonzero((ends <= len(parts)) & (np.diff(total) > 0))
     found = [xxhash.xxh3_64_intdigest(hashes[8 * a:8 * b]) - (1 << 63) for a, b in zip(starts, ends[starts], strict=True)]

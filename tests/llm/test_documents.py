@@ -122,6 +122,15 @@ def test_a_passage_inside_long_sentences_is_found():
     assert len(left.split()) < 110 and left.startswith(" ".join(words(3, 40)[:30]))
 
 
+def test_passages_without_spaces_are_found():
+    def passage(seed):  # made-up sentences of ten Chinese characters
+        rng = random.Random(seed)
+        return "".join("".join(chr(rng.randrange(0x4E00, 0x9FFF)) for _ in range(10)) + "。" for _ in range(5))
+    known = repeated_spans.runs(repeated_spans.sentences(passage(1) + passage(2)), 25)[0]
+    assert repeated_spans.remove_spans(passage(3) + passage(2) + passage(4), known, 25) == (passage(3) + passage(4), 5)
+    assert repeated_spans.count_words(["ab", "c日本d", "é"]) == 6
+
+
 def test_sentences_add_up_to_the_text(odd_texts):
     for text in filter(None, odd_texts):
         assert "".join(repeated_spans.sentences(text)) == text
