@@ -24,7 +24,7 @@ from dispersa.session import reliable_checkpoint
 
 #: A sentence with the white space after it.
 SENTENCE = re.compile(r"[^\n]*?(?:[.!?…]['\")\]]*\s+|[。！？]\s*|\n\s*|$)", re.S)
-#: Sentences with more spaces are cut further, after one word in eight.  The
+#: Sentences with more spaces are cut further, after one word in four.  The
 #: word decides, so a passage inside a long sentence has the same cuts wherever
 #: it stands.
 LONG_SENTENCE = 20
@@ -36,7 +36,7 @@ UNSPACED = re.compile("[\u0e00-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u4dbf\u4e
 
 @lru_cache(maxsize=50_000)
 def ends_phrase(word: str) -> bool:
-    return xxhash.xxh3_64_intdigest(word) % 8 == 0
+    return xxhash.xxh3_64_intdigest(word) % 4 == 0
 
 
 def phrases(sentence: str) -> list[str]:

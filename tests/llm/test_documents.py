@@ -122,6 +122,15 @@ def test_a_passage_inside_long_sentences_is_found():
     assert len(left.split()) < 110 and left.startswith(" ".join(words(3, 40)[:30]))
 
 
+def test_short_passages_inside_long_sentences_are_found():
+    for n in range(51, 66):
+        for seed in range(1000 * n, 1000 * n + 50, 10):
+            shared = words(seed, n)
+            first, second = (" ".join([*words(seed + k, 40), *shared, *words(seed + k + 1, 40)]) for k in (1, 3))
+            known = repeated_spans.runs(repeated_spans.sentences(first), 25)[0]
+            assert repeated_spans.remove_spans(second, known, 25)[1] > 0, (n, seed)
+
+
 def test_passages_without_spaces_are_found():
     def passage(seed):  # made-up sentences of ten Chinese characters
         rng = random.Random(seed)
