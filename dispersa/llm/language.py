@@ -13,7 +13,7 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 import regex
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from dispersa.llm.text import REMEMBERED_WORDS, chunks, column, small_batches
@@ -62,9 +62,10 @@ def fit(docs: DataFrame, learn_from: Column | None = None, documents_per_languag
 
     ``learn_from`` is a condition on the rows that may be learned from.  About
     ``documents_per_language`` documents are drawn for each language by a hash
-    of their id, and their ``max_words`` most frequent words are kept; these
-    two bound the model, however many documents there are.  Rows without text
-    or language teach nothing.
+    of their id.  Each language keeps its most frequent words, an equal part
+    of ``max_words``, so that one with few documents is learned too.  These two
+    bound the model, however many documents there are.  Rows without text or
+    language teach nothing.
     """
     usable = column(lang_col).isNotNull() & column(text_col).isNotNull()
     labelled = docs.where(usable if learn_from is None else usable & learn_from).select(
@@ -73,9 +74,12 @@ def fit(docs: DataFrame, learn_from: Column | None = None, documents_per_languag
     # the draw of a row is uniform over all 64-bit numbers
     drawn = labelled.join(F.broadcast(sizes), "lang").where(
         F.col("draw") / F.lit(2.0**64) + 0.5 <= documents_per_language / F.col("n"))
+    of_language = max(1, max_words // max(1, sizes.count()))
+    frequency = Window.partitionBy("lang").orderBy(F.desc("n"), "word")
     counted = (
         drawn.select("lang", F.explode(F.regexp_extract_all(F.lower("text"), F.lit(r"(\p{L}+)"))).alias("word"))
         .groupBy("word", "lang").agg(F.count("*").alias("n"))
+        .withColumn("place", F.row_number().over(frequency)).where(F.col("place") <= of_language)
         .orderBy(F.desc("n"), "word", "lang").limit(max_words).collect())
     languages = sorted({r.lang for r in counted})
     rows: dict[int, dict[str, int]] = {n: {} for n in range(LONGEST_GRAM + 1)}

@@ -34,6 +34,13 @@ def test_languages_are_told_apart(spark, make_docs, odd_texts):
     assert {(r.lang_pred, r.score) for r in language.identify(docs, nothing).collect()} == {("und", 0.0)}
 
 
+def test_a_language_with_few_documents_is_learned(spark):
+    rows = [(i, " ".join(words(i % 5, 60)).translate(str.maketrans("aeiou", "aaeei")), "aa") for i in range(100)]
+    docs = spark.createDataFrame([*rows, (100, "dolo muru tonu", "oo")], "doc_id long, text string, lang string")
+    model = language.fit(docs, max_words=50)
+    assert model.languages == ["aa", "oo"] and {"dolo", "muru", "tonu"} < set(model.rows[0]) and len(model.rows[0]) == 28
+
+
 def brute_quality(text):
     found = re.findall(r"[^\x20\x09-\x0D]+", text or "")
     triples = [tuple(found[i:i + 3]) for i in range(len(found) - 2)]
