@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dispersa.llm import (
-    language, line_quality, near_duplicates, nearest, packing, pieces, repeated_spans, sharding, token_counts, url_filter,
+    clustering, language, line_quality, near_duplicates, nearest, packing, pieces, repeated_spans, sharding, token_counts, toxicity,
+    url_filter, whitening,
 )
 from dispersa.llm.text import small_batches
 from dispersa.tables import load
@@ -85,3 +86,25 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
 def document_shards(spark: SparkSession, folder: str) -> DataFrame:
     """Shard and slot of every document, and its shard once one more is added."""
     return sharding.assign_shards(load(spark, folder, "documents"), sharding.regular_tree(SHARDS), sharding.regular_tree(SHARDS + 1))
+
+
+def vector_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Sixteen clusters of the embeddings, to balance topics or to search one cluster only."""
+    return clustering.cluster_vectors(load(spark, folder, "embeddings"))
+
+
+def whitened_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The embeddings' coordinates on their 16 main components, a row for each, so that distances weigh all directions alike."""
+    found = whitening.whiten(load(spark, folder, "embeddings"))
+    return found.select("vec_id", "n", "deviation", "explained", "identity_error", F.posexplode("whitened").alias("place", "whitened")).select(
+        "vec_id", (F.col("place") + 1).alias("component"), "n", "deviation", "whitened",
+        F.col("explained")[F.col("place")].alias("explained"), "identity_error")
+
+
+def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely every document is toxic, learned from four fifths of the
+    labelled ones; the rest is held out to measure accuracy."""
+    docs = load(spark, folder, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+    model = toxicity.fit(docs, load(spark, folder, "labels"), learn_from=~held_out)
+    return toxicity.mark_toxic(docs, model).select("doc_id", held_out.alias("held_out"), "score", "predicted")
