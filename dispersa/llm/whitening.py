@@ -22,6 +22,8 @@ from dispersa.session import reliable_checkpoint
 
 #: A 1 x 1 pivot is safe if it is at least this share of the largest entry.
 PIVOT_SHARE = (1 + 17**0.5) / 8
+#: Tasks that add up what the others found.
+MERGERS = 16
 #: Eigenvalues closer than this share of the largest are told apart by their vectors alone.
 SAME = 1e-11
 
@@ -98,15 +100,29 @@ def leading_eigenpairs(matrix: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarr
     return np.array(values), vectors
 
 
-def summed(rows: DataFrame, measure: Callable[[np.ndarray], np.ndarray], kind: str) -> np.ndarray:
-    """The sum over all rows of what ``measure`` returns for a matrix of vectors."""
+def summed(rows: DataFrame, measure: Callable[[np.ndarray], np.ndarray], kind: str) -> np.ndarray | None:
+    """The sum over all rows of what ``measure`` returns for a matrix of vectors; None without rows.
+
+    Each task hands on one sum.  MERGERS tasks add those up, so that no more than that many reach the driver.
+    """
+    def added(totals: list[np.ndarray]) -> Iterator[pd.DataFrame]:
+        if totals:
+            yield pd.DataFrame({"total": [sum(totals)]})
+
     def partial(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        total = sum(measure(np.stack(f["vector"]).astype(np.int64)) for f in frames if len(f))
-        if np.ndim(total):
-            yield pd.DataFrame({"place": np.arange(total.size), "total": total.ravel()})
+        total = None
+        for f in frames:
+            if len(f):
+                found = measure(np.stack(f["vector"]).astype(np.int64)).ravel()
+                total = found if total is None else total + found
+        yield from added([] if total is None else [total])
+
+    def merged(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        yield from added([total for f in frames for total in f["total"]])
 
-    totals = rows.select("vector").mapInPandas(partial, f"place int, total {kind}").groupBy("place").agg(F.sum("total").alias("total"))
-    return np.array([r.total for r in totals.orderBy("place").collect()])
+    schema = f"total array<{kind}>"
+    found = rows.select("vector").mapInPandas(partial, schema).repartition(MERGERS).mapInPandas(merged, schema).collect()
+    return sum(np.array(r.total) for r in found) if found else None
 
 
 def whiten(vectors: DataFrame, k: int = 16, steps: float = 64, id_col: str = "vec_id", vector_col: str = "embedding") -> DataFrame:
@@ -132,7 +148,7 @@ def whiten(vectors: DataFrame, k: int = 16, steps: float = 64, id_col: str = "ve
     points = points.where(F.size("vector") == d)
     fit = reliable_checkpoint(points.select("vector").distinct())
     sums = summed(fit, lambda x: np.append(x.sum(axis=0), len(x)), "long")
-    n, sums = (int(sums[-1]), sums[:-1]) if len(sums) else (0, np.zeros(d, np.int64))
+    n, sums = (0, np.zeros(d, np.int64)) if sums is None else (int(sums[-1]), sums[:-1])
 
     def centered(x: np.ndarray) -> np.ndarray:
         return (n * x - sums) / n
