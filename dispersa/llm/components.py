@@ -2,25 +2,59 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dispersa.session import reliable_checkpoint
 
+#: Links that one task joins by itself, in about 200 MB.
+ONE_TASK = 2_000_000
+
+
+def reachable(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The nodes that links ``a``-``b`` join, and the smallest node that each can reach."""
+    nodes, ends = np.unique(np.concatenate([a, b]), return_inverse=True)
+    a, b = ends[:len(a)], ends[len(a):]
+    least = np.arange(len(nodes))
+    while (apart := least[a] != least[b]).any():
+        low, high = np.sort([least[a][apart], least[b][apart]], axis=0)
+        np.minimum.at(least, high, low)
+        while (least[least] != least).any():
+            least = least[least]
+    return nodes, nodes[least]
+
+
+def _joined(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Each node of the links that a task holds, with the smallest node it can reach."""
+    links = [f for f in frames if len(f)]
+    if links:
+        table = pd.concat(links)
+        b, a = reachable(table["a"].to_numpy(), table["b"].to_numpy())
+        yield pd.DataFrame({"a": a, "b": b})[a != b]
+
 
-def connected_components(links: DataFrame) -> DataFrame:
+def connected_components(links: DataFrame, one_task: int = ONE_TASK) -> DataFrame:
     """Smallest reachable id of every node that has a link.
 
     ``links`` has two long columns, ``a`` and ``b``, in any order, with repeats
     and self-links allowed.  Returns ``node`` and ``component``, without the
     nodes that are their own component's smallest id.
 
-    The links are rewired until each node hangs on the smallest id it can
+    Every task first joins the links it holds, so that a hub sends on one link
+    for each node and task.  Up to ``one_task`` links are then joined in a single
+    task.  More are rewired until each node hangs on the smallest id it can
     reach: larger neighbours move to a node's smallest neighbour, then smaller
-    ones do.  The number of rounds grows with the logarithm of the longest
-    path, and no round holds a node's neighbours in one place.
+    ones do.  The number of rounds grows with the logarithm of the longest path.
+    A large hub's links do meet in one join there, which adaptive execution splits.
     """
-    edges = reliable_checkpoint(_ordered(links))
+    edges = reliable_checkpoint(links.select("a", "b").mapInPandas(_joined, "a long, b long"))
+    if edges.count() <= one_task:
+        return reliable_checkpoint(edges.coalesce(1).mapInPandas(_joined, "a long, b long")).select(
+            F.col("b").alias("node"), F.col("a").alias("component"))
     before = None
     while True:
         both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))

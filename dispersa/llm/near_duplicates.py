@@ -18,18 +18,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dispersa.llm.components import connected_components
-from dispersa.llm.text import WordHashes, attach, column, mixed, small_batches, window_hashes
+from dispersa.llm.text import WordHashes, attach, column, may_be_among, mixed, small_batches, window_hashes
 from dispersa.session import reliable_checkpoint
 
 SHINGLE_WORDS = 5
-#: 60 permutations give 120 values: 24 bands of 5.  Of pairs at a similarity of
-#: 0.85, one in a million shares no band.
-PERMUTATIONS, BAND = 60, 5
+#: Each permutation gives two values.
+PERMUTATIONS = 60
+#: Share of the pairs at the limit that may have no band in common.
+MISSED = 1e-6
 FACTORS = mixed(np.arange(1, PERMUTATIONS + 1, dtype=np.uint64)) | np.uint64(1)
 SHIFTS = mixed(np.arange(1001, PERMUTATIONS + 1001, dtype=np.uint64))
-#: Documents whose signatures agree less than this never meet in a family.
-#: It lies seven standard errors below 0.85.
-FAMILY_AGREEMENT = 0.6
 #: A document that agrees this much with another brings its own duplicates into
 #: the same family: they can differ from it by no more than the rest.
 SETTLED_AGREEMENT = 0.9
@@ -51,11 +49,23 @@ def signature(found: np.ndarray) -> np.ndarray:
     return np.concatenate([low, high])
 
 
-def bands(values: np.ndarray) -> np.ndarray:
+def band_width(percent: int) -> int:
+    """Values in a band: as many as let all but MISSED of the pairs at the limit meet."""
+    similarity = percent / 100
+    return max([1] + [w for w in range(1, 7) if (1 - similarity**w) ** (2 * PERMUTATIONS // w) <= MISSED])
+
+
+def least_agreement(percent: int) -> float:
+    """Documents whose signatures agree less can't be linked: it lies seven standard errors below the limit."""
+    similarity = percent / 100
+    return similarity - 7 * (similarity * (1 - similarity) / (2 * PERMUTATIONS)) ** 0.5
+
+
+def bands(values: np.ndarray, width: int) -> np.ndarray:
     """One key for each band of the signature; minima and maxima never mix."""
-    rows = values.reshape(-1, BAND)
+    rows = values.reshape(-1, width)
     keys = np.arange(len(rows), dtype=np.uint64)
-    for k in range(BAND):
+    for k in range(width):
         keys = mixed(keys + rows[:, k])
     return keys.view(np.int64)
 
@@ -63,14 +73,14 @@ def bands(values: np.ndarray) -> np.ndarray:
 SKETCH = "n_shingles long, name_a long, name_b long, bands array<long>, signature binary"
 
 
-def sketch(texts: pd.Series) -> pd.DataFrame:
+def sketch(texts: pd.Series, width: int) -> pd.DataFrame:
     """Set size, a 128-bit name of the set, band keys and a short signature."""
     hashes, rows = WordHashes(), []
     for text in texts:
         found = shingles(text, hashes)
         name = np.frombuffer(xxhash.xxh3_128_digest(found.tobytes()), np.int64)
         values = signature(found)
-        rows.append((len(found), name[0], name[1], bands(values), (values & np.uint64(0xFFFF)).astype("<u2").tobytes()))
+        rows.append((len(found), name[0], name[1], bands(values, width), (values & np.uint64(0xFFFF)).astype("<u2").tobytes()))
     return pd.DataFrame(rows, columns=["n_shingles", "name_a", "name_b", "bands", "signature"])
 
 
@@ -82,17 +92,17 @@ def agreement(a: pd.Series, b: pd.Series) -> pd.Series:
     return pd.Series((left == right).mean(axis=1))
 
 
-def families(sketches: DataFrame) -> DataFrame:
+def families(sketches: DataFrame, least: float) -> DataFrame:
     """Candidate groups: ``node`` and ``component`` of documents joined by bands.
 
     Each bucket of a band links its members to its smallest and its largest
-    id.  Links whose signatures disagree are chance meetings and go.  Members
+    id.  Links whose signatures agree less than ``least`` are chance meetings and go.  Members
     that are not close to either id may still be duplicates of each other, so
     they meet once more without them; who is left after that is linked as it
     is, and the comparison on full sets sorts them out.
     """
     signatures = sketches.select("doc_id", "signature")
-    waiting = sketches.select("doc_id", F.explode("bands").alias("band"))
+    waiting = sketches.select("doc_id", F.explode("bands").alias("band")).repartition("band")  # both uses share this shuffle
     links = None
     for last in (False, False, True):
         buckets = waiting.groupBy("band").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).where("low < high")
@@ -104,13 +114,13 @@ def families(sketches: DataFrame) -> DataFrame:
         alike = reliable_checkpoint(
             met.join(signatures.toDF("a", "signature_a"), "a").join(signatures.toDF("b", "signature_b"), "b")
             .select("a", "b", F.pandas_udf(agreement, "double")("signature_a", "signature_b").alias("agreement"))
-            .where(F.col("agreement") >= FAMILY_AGREEMENT))
+            .where(F.col("agreement") >= least))
         links = alike.select("a", "b") if links is None else links.unionByName(alike.select("a", "b"))
         close = alike.where(F.col("agreement") >= SETTLED_AGREEMENT)
         others = members.where("doc_id <> low and doc_id <> high")
         for pair in (["low", "doc_id"], ["doc_id", "high"]):
             others = others.join(close.select("a", "b").toDF(*pair), pair, "left_anti")
-        waiting = reliable_checkpoint(others.select("doc_id", "band"))
+        waiting = reliable_checkpoint(others.select("doc_id", "band")).repartition("band")
 
 
 def linked(sets: list[np.ndarray], percent: int, new_from: int = 0) -> list[tuple[int, int]]:
@@ -179,6 +189,8 @@ def link_families(texts: DataFrame, members: DataFrame, percent: int, block: int
     def part(n: str) -> Column:
         return F.pmod(F.xxhash64("doc_id"), blocks(n)).cast("int")
 
+    texts = reliable_checkpoint(  # few documents have a family; only theirs are shuffled
+        may_be_among(texts, F.col("doc_id"), members).where("among").join(members.select("doc_id"), "doc_id").select("doc_id", "text"))
     sized = reliable_checkpoint(members.join(members.groupBy("family").agg(F.count("*").alias("n")), "family"))
     everywhere = (F.col("n") > block) & (F.pmod(F.xxhash64("doc_id", F.lit(1)), "n") < 16)
     first = sized.select("doc_id", "family", F.explode(
@@ -217,15 +229,21 @@ def group_duplicates(docs: DataFrame, percent: int = 85, block: int = 500, id_co
     ``block`` bounds the documents that one task compares, not the groups.
     """
     small_batches(docs.sparkSession)
+    width = band_width(percent)
+
+    @F.pandas_udf(SKETCH)
+    def sketched(texts: pd.Series) -> pd.DataFrame:
+        return sketch(texts, width)
+
     texts = docs.select(column(id_col).cast("long").alias("doc_id"), F.xxhash64(column(text_col)).alias("text_hash"),
                         F.coalesce(column(text_col), F.lit("")).alias("text"))
-    sketches = reliable_checkpoint(texts.select("doc_id", "text_hash", F.pandas_udf(sketch, SKETCH)("text").alias("s")).select(
+    sketches = reliable_checkpoint(texts.select("doc_id", "text_hash", sketched("text").alias("s")).select(
         "doc_id", "text_hash", "s.*"))
     named = sketches.where("doc_id is not null and n_shingles > 0")
     # texts with equal sets go on as one, so that copies cost no more than their row
     firsts = reliable_checkpoint(named.groupBy("name_a", "name_b").agg(F.min("doc_id").alias("first")))
     single = named.join(firsts.select(F.col("first").alias("doc_id")).distinct(), "doc_id")
-    family = reliable_checkpoint(families(single))
+    family = reliable_checkpoint(families(single, least_agreement(percent)))
     members = family.toDF("doc_id", "family").union(family.select("component", "component").distinct())
     linked_to = connected_components(link_families(texts.select("doc_id", "text"), members, percent, block))
     groups = reliable_checkpoint(firsts.join(linked_to.toDF("first", "component"), "first", "left").select(
@@ -239,6 +257,13 @@ def group_duplicates(docs: DataFrame, percent: int = 85, block: int = 500, id_co
 def drop_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", **settings) -> DataFrame:
     """One document of each group, with the columns of ``docs``; rows that
     repeat both id and text count as one document."""
-    kept = group_duplicates(docs, id_col=id_col, text_col=text_col, **settings).where("kept").select("doc_id", "text_hash").distinct()
-    rows = attach(docs, kept, id_col, text_col, "inner")
-    return rows.dropDuplicates(["doc_id", "text_hash"]).select("row.*")
+    found = group_duplicates(docs, id_col=id_col, text_col=text_col, **settings)
+    facts = found.groupBy("doc_id", "text_hash").agg(F.count("*").alias("times"), F.first("kept").alias("kept"))
+    # documents that are neither repeated nor dropped pass without a shuffle
+    changed = reliable_checkpoint(facts.where("times > 1 or not kept").select("doc_id", "text_hash", "kept"))
+    rows = may_be_among(docs.select(F.struct(*[column(c) for c in docs.columns]).alias("row"), column(id_col).alias("id")), F.col("id"),
+                        changed.select("doc_id"))
+    others = attach(rows.where("among").select("row.*"), changed, id_col, text_col)
+    repeated = others.where("kept").dropDuplicates(["doc_id", "text_hash"])
+    return rows.where("not among").select("row.*").unionByName(
+        others.where("text_hash is null").unionByName(repeated).select("row.*"))

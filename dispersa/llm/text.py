@@ -19,6 +19,8 @@ REMEMBERED_WORDS = 400_000
 CHUNK_CHARS = 2_000_000
 #: Documents in an Arrow batch.
 BATCH_ROWS = 1000
+#: Size of the filters that precede joins with few rows (2 MB).
+FILTER_BITS = 1 << 24
 
 
 class WordHashes(dict):
@@ -114,6 +116,25 @@ def written(table: DataFrame, name: str) -> DataFrame:
     return table.sparkSession.read.parquet(path)
 
 
+def may_be_among(rows: DataFrame, key: Column, ids: DataFrame) -> DataFrame:
+    """The rows with a new column ``among``: true if ``key`` is among ``ids`` (one
+    column), false for nearly all others.
+
+    The ids are hashed to FILTER_BITS bits, so what is broadcast is no larger
+    with more of them; the filter only lets more through.  It saves most of the
+    shuffle when few rows take part in a join.
+    """
+    def place(c: Column) -> Column:
+        return F.pmod(F.xxhash64(c), F.lit(FILTER_BITS))
+
+    bits = ids.select(place(F.col(ids.columns[0])).alias("place")).groupBy(F.bitmap_bucket_number("place").alias("bucket")).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position("place")).alias("bits"))
+    at = rows.withColumn("place", place(key)).withColumn("bucket", F.bitmap_bucket_number("place"))
+    byte = F.conv(F.hex(F.expr("substring(bits, cast(bitmap_bit_position(place) div 8 as int) + 1, 1)")), 16, 10).cast("long")
+    bit = F.getbit(byte, (F.bitmap_bit_position("place") % 8).cast("int"))
+    return at.join(F.broadcast(bits), "bucket", "left").withColumn("among", F.coalesce(bit == 1, F.lit(False))).drop("place", "bucket", "bits")
+
+
 def attach(docs: DataFrame, facts: DataFrame, id_col: str, text_col: str, how: str = "left") -> DataFrame:
     """Join facts about documents to the documents.
 

@@ -167,27 +167,27 @@ def brute_groups(texts, percent=85):
     return {i: (len(sets[i]), group[i]) for i in texts}
 
 
-@pytest.mark.parametrize("block", [500, 8])
-def test_near_duplicates_equal_all_pairs(make_docs, odd_texts, block):
+@pytest.mark.parametrize("block, percent", [(500, 85), (8, 85), (30, 60), (500, 95)])
+def test_near_duplicates_equal_all_pairs(make_docs, odd_texts, block, percent):
     rng, texts = random.Random(5), {}
     for family in range(6):
         base = words(family, 200)
         for copy in range(25):
             own = list(base)
-            for _ in range(rng.randint(0, 6)):
+            for _ in range(rng.randint(0, 6 if percent > 60 else 25)):
                 own[rng.randrange(len(own))] = "changed" + str(rng.randint(0, 10**6))
             texts[1000 - family * 30 - copy] = " ".join(own).upper() if copy % 2 else " ".join(own)
     texts |= dict(enumerate(odd_texts)) | {50: "one two", 51: "ONE  two", 52: "two one"}
     docs = make_docs(*texts.items(), (None, texts[50]), (50, texts[50]))
-    rows = near_duplicates.group_duplicates(docs, block=block).collect()
-    want = brute_groups(texts)
+    rows = near_duplicates.group_duplicates(docs, percent, block=block).collect()
+    want = brute_groups(texts, percent)
     assert len(rows) == len(texts) + 2
     for r in rows:
         if r.doc_id is None:
             assert r.component_id is None and r.kept
         else:
             assert (r.n_shingles, r.component_id, r.kept) == (*want[r.doc_id], r.doc_id == want[r.doc_id][1])
-    left = near_duplicates.drop_duplicates(docs, block=block)
+    left = near_duplicates.drop_duplicates(docs, percent=percent, block=block)
     assert left.columns == docs.columns
     assert sorted(r.doc_id for r in left.collect() if r.doc_id is not None) == sorted({g for _, g in want.values()})
     assert near_duplicates.group_duplicates(docs.limit(0)).count() == 0
@@ -202,16 +202,17 @@ def test_duplicates_meet_in_a_bucket_whose_smallest_and_largest_ids_are_stranger
     pairs = [(3, signature(3, 3, 3, 3)), (4, signature(3, 3, 3, 4)), (5, signature(5, 5, 5, 5)), (6, signature(5, 5, 5, 6))]
     sketches = spark.createDataFrame([(i, [77, i], bytearray(s)) for i, s in strangers + pairs],
                                      "doc_id long, bands array<long>, signature binary")
-    family = {r.node: r.component for r in near_duplicates.families(sketches).collect()}
+    family = {r.node: r.component for r in near_duplicates.families(sketches, 0.6).collect()}
     assert family.get(4) == family.get(3, 3) and family.get(6) == family.get(5, 5)
     assert not {1, 9} & {*family, *family.values()}
 
 
-def test_components_of_long_paths_and_stars(spark):
+@pytest.mark.parametrize("one_task", [0, 1000])
+def test_components_of_long_paths_and_stars(spark, one_task):
     rng = random.Random(1)
     path = list(range(100, 160))
     rng.shuffle(path)
     links = [*zip(path, path[1:]), *((5, i) for i in range(200, 240)), (7, 7), (9, 8), (8, 9)]
-    got = dict(connected_components(spark.createDataFrame(links, "a long, b long")).collect())
+    got = dict(connected_components(spark.createDataFrame(links, "a long, b long"), one_task).collect())
     assert got == {i: 100 for i in path if i != 100} | {i: 5 for i in range(200, 240)} | {9: 8}
     assert connected_components(spark.createDataFrame([], "a long, b long")).count() == 0
