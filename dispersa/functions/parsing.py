@@ -19,10 +19,10 @@ from pyspark.sql import functions as F
 from dispersa.functions.vectors import col
 
 # Piece 0 of a record line: optional sign, then decimal digits.
-ID_PATTERN = r"^[+-]?[0-9]+$"
+ID_PATTERN = r"\A[+-]?[0-9]+\z"
 
 # A decimal number in fixed, exponent, short or integer form.
-NUMBER_PATTERN = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?$"
+NUMBER_PATTERN = r"\A[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?\z"
 
 # Special values that parse as doubles.
 SPECIAL_NUMBERS = ("NaN", "Infinity", "+Infinity", "-Infinity")

@@ -33,17 +33,16 @@ def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
     one through all files in name order.  Each input split is numbered locally
     (rows of one split are contiguous within a partition) and shifted by the
     number of lines in earlier splits, so only one row per split is ever
-    sorted.
+    sorted.  The lines are copied to the checkpoint folder first: how Spark
+    splits the files can change between two readings, and numbers must not.
     """
-    raw = spark.read.text(path).select(
+    raw = reliable_checkpoint(spark.read.text(path).select(
         F.col("value"),
         F.col("_metadata.file_path").alias("file_name"),
         F.col("_metadata.file_block_start").alias("_block"),
         F.monotonically_increasing_id().alias("_mid"),
-    )
-    splits = reliable_checkpoint(raw.groupBy("file_name", "_block").agg(
-        F.min("_mid").alias("_first"), F.count(F.lit(1)).alias("_rows")
     ))
+    splits = raw.groupBy("file_name", "_block").agg(F.min("_mid").alias("_first"), F.count(F.lit(1)).alias("_rows"))
     before = Window.orderBy("file_name", "_block").rowsBetween(Window.unboundedPreceding, -1)
     offsets = splits.withColumn("_before", F.coalesce(F.sum("_rows").over(before), F.lit(0)))
     offsets = offsets.withColumn("_file", F.min("_before").over(Window.partitionBy("file_name")))

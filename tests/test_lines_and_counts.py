@@ -92,6 +92,29 @@ def test_text_files_line_numbers(spark, scratch):
     assert len(got) == 2507
 
 
+def test_text_lines_survive_other_splits(spark, scratch):
+    """The files are split otherwise when the table is read than when it was made."""
+    os.makedirs(f"{scratch}/in")
+    with open(f"{scratch}/in/a.txt", "w") as fh:
+        fh.write("".join(f"{i} c\n" for i in range(50_000)))
+    lines = L.read_text_lines(spark, f"{scratch}/in")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "7000")
+    try:
+        got = lines.collect()
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert sorted(r.line_no for r in got) == list(range(50_000))
+    assert all(r.value == f"{r.line_no} c" for r in got)
+
+
+def test_numbers_with_a_line_break_are_malformed(spark):
+    # Made-up corrupt lines: a line break of some kind after the number.
+    breaks = ["\r", "\n", "\u2028", "\u0085"]
+    records = L.parse_record_lines(record_lines(spark, [f"12{b} a" for b in breaks])).collect()
+    points = L.parse_point_lines(point_lines(spark, [f"1,2{b}" for b in breaks])).collect()
+    assert {r.reason for r in records} == {"bad_id"} and {r.reason for r in points} == {"bad_number"}
+
+
 def test_counting_laws(spark):
     # Labeled records with a tie (F1), including a negative id.
     rows = [(0, "b"), (1, "a"), (2, "c"), (3, "a"), (4, "b"), (5, "a"), (6, "b"), (7, "C"), (-1, "c"), (8, None)]
