@@ -10,14 +10,17 @@ Exact diameter with pivot pruning, per group or over the whole table:
    between two actual points, so D >= D0;
 4. for any pivot q with radius Rq, d(a, b) <= d(a, q) + Rq, so a point can end
    a pair longer than D0 only if d(a, q) + Rq >= D0 for every pivot.  Only
-   those candidates (with a relative slack for rounding) are paired, through
-   the tiled equi-join of :mod:`dispersa.operators.pairs`.
-
-In low dimension the candidates are a thin shell of the set; in high
-dimension pruning may keep everything and the cost is that of all pairs.
-Every pass is a grouped aggregation with per-group pivots inlined as literal
-arrays indexed by a dense group number, so a large group is reduced by
-partial aggregation, never by one task.
+   those candidates (with a relative slack for rounding) are paired;
+5. a few candidates all meet through the tiled equi-join of
+   :mod:`dispersa.operators.pairs`.  Many are put into tiles of nearby points,
+   and only tile pairs that can hold a longer pair are opened
+   (:mod:`dispersa.operators.tiles`).
+
+In low dimension the candidates are a thin shell of the set.  In high
+dimension the pivots may keep everything; then tiles save most pairs if the
+points form clusters, and none if they are spread evenly over a sphere.
+Every pass is a grouped aggregation with the per-group pivots in a broadcast
+table, so a large group is reduced by partial aggregation, never by one task.
 
 Approximations: :func:`sampled_diameter` (the farthest point from k random
 draws, within [D/2, D]), :func:`kcenter_diameter` (exact diameter of k
@@ -28,6 +31,7 @@ farthest-first centers, within [D/2, D] for k >= 2) and
 from __future__ import annotations
 
 import math
+from collections.abc import Collection
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame
@@ -39,32 +43,29 @@ from dispersa.operators.groups import IndexedPoints, best_rows, group_rows_schem
 from dispersa.operators.kcenter import farthest_first
 from dispersa.operators.pairs import self_pairs, tile_count
 from dispersa.operators.sampling import sample_rows
+from dispersa.operators.tiles import farthest_by_tiles
 
 SLACK = 1e-9          # relative rounding slack of the pruning test
 DIRECT_PAIRS = 4_000_000  # below this many pairs in total, skip pruning
+TILED_FROM = 6_000    # groups with more candidates are searched by tiles
 
 
-def _vec_array_sql(values: dict, n_groups: int) -> str:
-    items = []
-    for gi in range(n_groups):
-        v = values.get(gi)
-        items.append("CAST(NULL AS array<double>)" if v is None else
-                     "array(" + ", ".join(repr(float(x)) + "D" for x in v) + ")")
-    return "array(" + ", ".join(items) + ")"
-
-
-def _num_array_sql(values: dict, n_groups: int) -> str:
-    items = [("CAST(NULL AS DOUBLE)" if values.get(gi) is None else repr(float(values[gi])) + "D")
-             for gi in range(n_groups)]
-    return "array(" + ", ".join(items) + ")"
+def _attach(df: DataFrame, vectors: dict, numbers: dict | None = None) -> DataFrame:
+    """Add per-group pivot columns (``name -> {gi: value}``) from a broadcast
+    table with one row per group; rows of groups without a value get null."""
+    columns, numbers = {**vectors, **(numbers or {})}, numbers or {}
+    groups = sorted(set().union(*columns.values()))
+    schema = ", ".join(["_gi int", *(f"`{c}` {'double' if c in numbers else 'array<double>'}" for c in columns)])
+    rows = [(gi, *(None if (v := values.get(gi)) is None else float(v) if c in numbers else [float(x) for x in v]
+                   for c, values in columns.items())) for gi in groups]
+    return df.join(F.broadcast(df.sparkSession.createDataFrame(rows, schema)), "_gi", "left")
 
 
-def _attach(df: DataFrame, n_groups: int, vectors: dict, numbers: dict | None = None) -> DataFrame:
-    """Add per-group pivot columns (``name -> {gi: value}``) as literal lookups."""
-    cols = [F.expr(f"element_at({_vec_array_sql(v, n_groups)}, _gi + 1)").alias(k) for k, v in vectors.items()]
-    cols += [F.expr(f"element_at({_num_array_sql(v, n_groups)}, _gi + 1)").alias(k)
-             for k, v in (numbers or {}).items()]
-    return df.select("*", *cols)
+def _only(df: DataFrame, chosen: Collection[int], every: Collection[int]) -> DataFrame:
+    """The rows of the chosen groups."""
+    if len(chosen) == len(every):
+        return df
+    return df.join(F.broadcast(df.sparkSession.createDataFrame([(gi,) for gi in chosen], "_gi int")), "_gi", "left_semi")
 
 
 def _sq(a: str, b: str, dim: int, unroll: bool) -> str:
@@ -93,12 +94,11 @@ def farthest_pairs(ip: IndexedPoints, id_col: str, vec_col: str) -> dict:
     if not big or ip.dim is None:
         return {}
     dim = ip.dim
-    ng = len(ip.groups)
     base = ip.df.select("_gi", F.col(id_col).alias("_id"), F.col(vec_col).alias("_vec"))
     total_pairs = sum(g.n * (g.n - 1) // 2 for g in big)
     result: dict = {}
     if total_pairs <= DIRECT_PAIRS:
-        pairs = self_pairs(base.where(F.col("_gi").isin([g.gi for g in big])), "_id", "_vec", dim,
+        pairs = self_pairs(_only(base, {g.gi for g in big}, ip.by_gi), "_id", "_vec", dim,
                            {g.gi: tile_count(g.n, par) for g in big})
         return {gi: (r["sq"], r["id_a"], r["id_b"]) for gi, r in best_rows(pairs, "sq", ["id_a", "id_b"]).items()}
     unroll = prefer_unrolled(ip.n_total, dim, 3)
@@ -106,7 +106,7 @@ def farthest_pairs(ip: IndexedPoints, id_col: str, vec_col: str) -> dict:
     try:
         # pass B: farthest from p0, bounding box
         p0 = {g.gi: g.first_vec for g in big}
-        b = _attach(base, ng, {"_p0": p0}).withColumn("_d0", F.expr(_sq("_vec", "_p0", dim, unroll)))
+        b = _attach(base, {"_p0": p0}).withColumn("_d0", F.expr(_sq("_vec", "_p0", dim, unroll)))
         aggs = [F.min(F.col("_vec")[i]).alias(f"lo{i}") for i in range(dim)]
         aggs += [F.max(F.col("_vec")[i]).alias(f"hi{i}") for i in range(dim)]
         rows_b = best_rows(b.select("_gi", "_id", "_vec", "_d0"), "_d0", ["_id"], *aggs)
@@ -119,7 +119,7 @@ def farthest_pairs(ip: IndexedPoints, id_col: str, vec_col: str) -> dict:
             center[g.gi] = [(r[f"lo{i}"] + r[f"hi{i}"]) / 2.0 for i in range(dim)]
             d0_pair[g.gi] = _pair(r["_d0"], g.first_id, r["_id"])
         # pass C: farthest from p1, radius around the box center
-        c = _attach(base, ng, {"_p1": p1, "_c": center}).select(
+        c = _attach(base, {"_p1": p1, "_c": center}).select(
             "_gi", "_id", "_vec",
             F.expr(_sq("_vec", "_p1", dim, unroll)).alias("_d1"),
             F.expr(_sq("_vec", "_c", dim, unroll)).alias("_dc"),
@@ -136,7 +136,7 @@ def farthest_pairs(ip: IndexedPoints, id_col: str, vec_col: str) -> dict:
         for g in big:
             result[g.gi] = d0_pair[g.gi]
         if len(live) < len(big):  # where all points coincide, the two lowest ids are the pair
-            same = base.where(F.col("_gi").isin([g.gi for g in big if lower[g.gi] == 0.0]))
+            same = _only(base, {g.gi for g in big if lower[g.gi] == 0.0}, ip.by_gi)
             lowest = same.groupBy("_gi").agg(F.min("_id").alias("_low"))
             for r in same.join(lowest, "_gi").where("_id > _low").groupBy("_gi").agg(
                     F.min("_low").alias("a"), F.min("_id").alias("b")).collect():
@@ -146,7 +146,7 @@ def farthest_pairs(ip: IndexedPoints, id_col: str, vec_col: str) -> dict:
         # pass D: candidates that may end a pair longer than D0
         thr = {g.gi: lower[g.gi] * (1.0 - SLACK) for g in live}
         d = _attach(
-            base.where(F.col("_gi").isin([g.gi for g in live])), ng,
+            _only(base, {g.gi for g in live}, ip.by_gi),
             {"_p0": p0, "_p1": p1, "_c": center},
             {"_r0": r0, "_r1": r1, "_rc": rc, "_thr": thr},
         )
@@ -158,9 +158,14 @@ def farthest_pairs(ip: IndexedPoints, id_col: str, vec_col: str) -> dict:
         cands = d.where(keep).select("_gi", "_id", "_vec").persist(StorageLevel.MEMORY_AND_DISK)
         try:
             sizes = {r["_gi"]: r["n"] for r in cands.groupBy("_gi").agg(F.count(F.lit(1)).alias("n")).collect()}
-            pairs = self_pairs(cands, "_id", "_vec", dim, {gi: tile_count(n, par) for gi, n in sizes.items()})
-            for gi, r in best_rows(pairs, "sq", ["id_a", "id_b"]).items():
-                result[gi] = _better(result[gi], (r["sq"], r["id_a"], r["id_b"]))
+            few = {gi: n for gi, n in sizes.items() if n <= TILED_FROM}
+            many = {gi: n for gi, n in sizes.items() if n > TILED_FROM}
+            if few:
+                pairs = self_pairs(_only(cands, few, sizes), "_id", "_vec", dim, {gi: tile_count(n, par) for gi, n in few.items()})
+                for gi, r in best_rows(pairs, "sq", ["id_a", "id_b"]).items():
+                    result[gi] = _better(result[gi], (r["sq"], r["id_a"], r["id_b"]))
+            if many:
+                result.update(farthest_by_tiles(_only(cands, many, sizes), many, {gi: result[gi] for gi in many})[0])
         finally:
             cands.unpersist()
     finally:

@@ -12,13 +12,13 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from dispersa.functions.vectors import is_valid_vec
 
-MAX_GROUPS = 100_000
+MAX_GROUPS = 1_000_000
 
 
 def hashed() -> Column:
@@ -27,6 +27,21 @@ def hashed() -> Column:
     return F.collect_set(F.lit(1)).alias("_hashed")
 
 
+def collect_hashed(aggregated: DataFrame) -> list[Row]:
+    """Collect an aggregate that has ``hashed()`` beside it.
+
+    A task with many groups would still fall back to sorting its rows.  It holds
+    one row for each group, which is less, so the limit is lifted meanwhile.
+    """
+    conf, name = aggregated.sparkSession.conf, "spark.sql.objectHashAggregate.sortBased.fallbackThreshold"
+    before = conf.get(name)
+    conf.set(name, str(MAX_GROUPS))
+    try:
+        return aggregated.collect()
+    finally:
+        conf.set(name, before)
+
+
 @dataclass
 class GroupInfo:
     value: object
@@ -69,7 +84,7 @@ def index_points(points: DataFrame, id_col: str, vec_col: str, group_col: str |
     """
     points = points.withColumn(vec_col, F.col(vec_col).cast("array<double>"))
     g = F.col(group_col) if group_col else F.lit(0)
-    stats = (
+    stats = collect_hashed(
         points.groupBy(g.alias("_g"))
         .agg(
             F.count(F.lit(1)).alias("n"),
@@ -80,7 +95,6 @@ def index_points(points: DataFrame, id_col: str, vec_col: str, group_col: str |
         )
         .orderBy(F.col("_g").asc_nulls_first())
         .limit(max_groups + 1)
-        .collect()
     )
     if len(stats) > max_groups:
         raise ValueError(f"more than {max_groups} groups; raise max_groups to allow it")
@@ -113,7 +127,7 @@ def best_rows(df: DataFrame, value: str, ties: list[str], *others: Column) -> di
     lowest ``ties``; ``others`` are further aggregates to put beside it."""
     rest = [c for c in df.columns if c not in ("_gi", *ties)]
     top = df.groupBy("_gi").agg(F.min(F.struct((-F.col(value)).alias("_neg"), *ties, *rest)).alias("_top"), hashed(), *others)
-    return {r["_gi"]: r for r in top.select("*", "_top.*").drop("_top", "_hashed").collect()}
+    return {r["_gi"]: r for r in collect_hashed(top.select("*", "_top.*").drop("_top"))}
 
 
 def group_rows_schema(ip: IndexedPoints, fields: list[T.StructField]) -> T.StructType:

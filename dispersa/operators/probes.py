@@ -1,19 +1,27 @@
-"""Distances from every point to a small reference set of probe points.
+"""Distances from every point to a reference set of probe points.
 
-The probe set is checked against ``max_probes`` and inlined into the plan as
-literals, so every operator here is a single pass over the points with plain
-compiled arithmetic: no join, no shuffle of the points (the per-probe
-aggregates shuffle one partial row per probe per partition).
+The probe set is checked against ``max_probes`` and travels to the tasks beside
+the code.  A NumPy kernel compares each Arrow batch of points with the probes, a
+chunk at a time, so memory stays the same however many probes there are.  Every
+operator here is a single pass over the points: no join, no shuffle of the
+points (the per-probe aggregates shuffle one partial row per probe and task).
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from dispersa.functions.vectors import check_dim, vec_literal
 
-MAX_PROBES = 4096
+MAX_PROBES = 1_000_000
+#: Distances held at a time by a task.
+CHUNK = 1 << 20
 
 
 def collect_probes(probes: DataFrame, id_col: str = "probe_id", vec_col: str = "vec",
@@ -22,7 +30,7 @@ def collect_probes(probes: DataFrame, id_col: str = "probe_id", vec_col: str = "
     and that all vectors have one dimension and finite values."""
     rows = probes.select(id_col, vec_col).limit(max_probes + 1).collect()
     if len(rows) > max_probes:
-        raise ValueError(f"more than {max_probes} probes; they are inlined into the plan")
+        raise ValueError(f"more than {max_probes} probes; every task holds them all")
     out = sorted((r[id_col], [float(x) for x in r[vec_col]]) for r in rows)
     dims = {len(v) for _, v in out}
     if len(dims) > 1:
@@ -49,17 +57,49 @@ def per_probe(probes: list | Column, vec_col: str, dim: int) -> Column:
             (F.col(vec_col)[0] - q["v"][0]) * (F.col(vec_col)[0] - q["v"][0])).alias("sq"), q["p"].alias("p")))
 
 
+def squared_distances(points: np.ndarray, probes: np.ndarray) -> np.ndarray:
+    """Squared distance of each point (row) to each probe (column), summed
+    coordinate by coordinate as the column expressions do."""
+    out = np.zeros((len(points), len(probes)))
+    for x, p in zip(points.T, probes.T, strict=True):
+        apart = x[:, None] - p
+        out += apart * apart
+    return out
+
+
+def _chunks(batches: Iterator[pa.RecordBatch], vec_col: str, probes: np.ndarray) -> Iterator[tuple[pa.RecordBatch, Iterator]]:
+    """Each batch with the squared distances to its probes: pairs of the first probe's place and a matrix."""
+    for batch in batches:
+        if batch.num_rows:
+            points = batch.column(vec_col).flatten().to_numpy(zero_copy_only=False).reshape(batch.num_rows, -1)
+            width = max(1, CHUNK // batch.num_rows)
+            yield batch, ((i, squared_distances(points, probes[i:i + width])) for i in range(0, len(probes), width))
+
+
+def _arrays(ps: list) -> tuple[np.ndarray, np.ndarray]:
+    return np.array([pid for pid, _ in ps], np.int64), np.array([vec for _, vec in ps], float).reshape(len(ps), -1)
+
+
 def cross_distances(points: DataFrame, probes: DataFrame, id_col: str = "point_id", vec_col: str = "vec",
                     probe_id: str = "probe_id", probe_vec: str = "vec") -> DataFrame:
     """``<id_col>, probe_id, dist`` for every (point, probe) pair."""
     ps = collect_probes(probes, probe_id, probe_vec)
     if not ps:
         return points.sparkSession.createDataFrame([], f"{id_col} bigint, probe_id bigint, dist double")
-    dim = len(ps[0][1])
-    pts = _checked(points.select(id_col, vec_col), vec_col, dim)
-    return pts.select(id_col, F.explode(per_probe(ps, vec_col, dim)).alias("x")).select(
-        id_col, F.col("x.p").alias("probe_id"), F.sqrt("x.sq").alias("dist")
-    )
+    ids, vectors = _arrays(ps)
+
+    def compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch, parts in _chunks(batches, "_vec", vectors):
+            for first, sq in parts:
+                rows = np.repeat(np.arange(len(sq)), sq.shape[1])
+                yield pa.RecordBatch.from_arrays([
+                    batch.column("_id").take(pa.array(rows)), pa.array(np.tile(ids[first:first + sq.shape[1]], len(sq))),
+                    pa.array(np.sqrt(sq.ravel()))], ["_id", "probe_id", "dist"])
+
+    pts = _checked(points.select(F.col(id_col).alias("_id"), F.col(vec_col).alias("_vec")), "_vec", vectors.shape[1])
+    schema = T.StructType([T.StructField("_id", pts.schema["_id"].dataType), T.StructField("probe_id", T.LongType()),
+                           T.StructField("dist", T.DoubleType())])
+    return pts.mapInArrow(compared, schema).withColumnRenamed("_id", id_col)
 
 
 def nearest_probe(points: DataFrame, probes: DataFrame, id_col: str = "point_id", vec_col: str = "vec",
@@ -74,12 +114,24 @@ def nearest_probe(points: DataFrame, probes: DataFrame, id_col: str = "point_id"
 
 def nearest_of(points: DataFrame, ps: list, id_col: str = "point_id", vec_col: str = "vec",
                keep: tuple[str, ...] = ()) -> DataFrame:
-    """Nearest of an already collected probe list ``[(id, vec)]``."""
-    dim = len(ps[0][1])
-    pts = _checked(points.select(id_col, vec_col, *keep), vec_col, dim)
-    return pts.select(id_col, *keep, F.array_min(per_probe(ps, vec_col, dim)).alias("n")).select(
-        id_col, *keep, F.col("n.p").alias("probe_id"), F.sqrt("n.sq").alias("dist")
-    )
+    """Nearest of an already collected probe list ``[(id, vec)]``, sorted by id."""
+    ids, vectors = _arrays(ps)
+
+    def nearest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch, parts in _chunks(batches, "_vec", vectors):
+            best, place = np.full(batch.num_rows, np.inf), np.zeros(batch.num_rows, int)
+            for first, sq in parts:
+                found = sq.argmin(axis=1)  # the first of equals
+                least = sq[np.arange(len(sq)), found]
+                nearer = least < best
+                best, place = np.where(nearer, least, best), np.where(nearer, found + first, place)
+            others = [c for i, c in enumerate(batch.columns) if batch.schema.names[i] != "_vec"]
+            yield pa.RecordBatch.from_arrays([*others, pa.array(ids[place]), pa.array(np.sqrt(best))],
+                                             [*(n for n in batch.schema.names if n != "_vec"), "probe_id", "dist"])
+
+    pts = _checked(points.select(id_col, *keep, F.col(vec_col).alias("_vec")), "_vec", vectors.shape[1])
+    schema = T.StructType([*pts.drop("_vec").schema.fields, T.StructField("probe_id", T.LongType()), T.StructField("dist", T.DoubleType())])
+    return pts.mapInArrow(nearest, schema)
 
 
 def probe_cluster_stats(points: DataFrame, probes: DataFrame, id_col: str = "point_id", vec_col: str = "vec",
@@ -104,9 +156,23 @@ def probe_eccentricity(points: DataFrame, probes: DataFrame, id_col: str = "poin
     ps = collect_probes(probes, probe_id, probe_vec)
     if not ps:
         return points.sparkSession.createDataFrame([], "probe_id bigint, max_dist double, farthest_point_id bigint")
-    dim = len(ps[0][1])
-    pts = _checked(points.select(id_col, vec_col), vec_col, dim)
-    each = pts.select(F.col(id_col).alias("_id"), F.explode(per_probe(ps, vec_col, dim)).alias("x")).select("_id", "x.p", "x.sq")
-    farthest = each.groupBy("p").agg(F.max("sq").alias("sq"))  # a row per probe
-    return each.join(F.broadcast(farthest), ["p", "sq"]).groupBy("p", "sq").agg(F.min("_id").alias("farthest_point_id")).select(
-        F.col("p").alias("probe_id"), F.sqrt("sq").alias("max_dist"), "farthest_point_id")
+    ids, vectors = _arrays(ps)
+
+    def farthest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        best, who = np.full(len(ids), -1.0), np.zeros(len(ids), np.int64)
+        for batch, parts in _chunks(batches, "_vec", vectors):
+            found = batch.column("_id").to_numpy(zero_copy_only=False)
+            order = np.argsort(found, kind="stable")
+            for first, sq in parts:
+                here = slice(first, first + sq.shape[1])
+                at = sq[order].argmax(axis=0)  # the lowest id of equals
+                most, point = sq[order[at], np.arange(sq.shape[1])], found[order[at]]
+                better = (most > best[here]) | ((most == best[here]) & (point < who[here]))
+                best[here], who[here] = np.where(better, most, best[here]), np.where(better, point, who[here])
+        if best[0] >= 0:
+            yield pa.RecordBatch.from_arrays([pa.array(ids), pa.array(best), pa.array(who)], ["probe_id", "sq", "point"])
+
+    pts = _checked(points.select(F.col(id_col).cast("bigint").alias("_id"), F.col(vec_col).alias("_vec")), "_vec", vectors.shape[1])
+    each = pts.mapInArrow(farthest, "probe_id bigint, sq double, point bigint")  # a row per probe and task
+    return each.groupBy("probe_id").agg(F.max(F.struct("sq", (-F.col("point")).alias("least"))).alias("m")).select(
+        "probe_id", F.sqrt("m.sq").alias("max_dist"), (-F.col("m.least")).alias("farthest_point_id"))
