@@ -174,10 +174,15 @@ def farthest_pairs(ip: IndexedPoints, id_col: str, vec_col: str) -> dict:
 
 
 def farthest_pair(points: DataFrame, id_col: str = "point_id", vec_col: str = "vec",
-                  exclude: list | None = None) -> DataFrame:
+                  exclude: DataFrame | list | None = None) -> DataFrame:
     """``id_a, id_b, dist``: the most distant pair (ties to the smallest
-    ``(id_a, id_b)``), ignoring ids in ``exclude``; no row below two points."""
-    pts = points if not exclude else points.where(~F.col(id_col).isin(list(exclude)))
+    ``(id_a, id_b)``); no row below two points.
+
+    ``exclude`` holds ids to ignore: a list, or a table with one column, of any size.
+    """
+    if isinstance(exclude, list):
+        exclude = points.sparkSession.createDataFrame([(i,) for i in exclude], "_x bigint")
+    pts = points if exclude is None else points.join(exclude.toDF("_x"), F.col(id_col) == F.col("_x"), "left_anti")
     ip = index_points(pts, id_col, vec_col)
     best = farthest_pairs(ip, id_col, vec_col).get(0)
     rows = [] if best is None else [(best[1], best[2], math.sqrt(best[0]))]

@@ -115,7 +115,7 @@ def _lowered(base: DataFrame, spark, live: list[int], pending: list[dict], dim:
 def farthest_first(points: DataFrame, k: int, id_col: str = "point_id", vec_col: str = "vec",
                    group_col: str | None = None, final_radius: bool = False,
                    refresh_every: int = 4, checkpoint_every: int = 4,
-                   indexed: IndexedPoints | None = None, literal_groups: int = 4096) -> TraversalResult:
+                   indexed: IndexedPoints | None = None, literal_groups: int = 32) -> TraversalResult:
     """Run farthest-first traversal for up to ``k`` centers per group.
 
     With ``final_radius`` one more round measures the covering radius after

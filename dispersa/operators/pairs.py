@@ -15,15 +15,20 @@ operators instead.
 
 from __future__ import annotations
 
+import bisect
 import math
 import random
+from collections.abc import Iterator
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dispersa.functions.vectors import sq_dist
 from dispersa.operators.groups import IndexedPoints, index_points
 from dispersa.operators.ordering import with_sequence
+from dispersa.session import reliable_checkpoint
 
 TILE_ROWS = 4096
 
@@ -197,14 +202,44 @@ def distance_to_next(points: DataFrame, id_col: str = "point_id", vec_col: str =
     """``<id_col>, next_id, sq_dist, dist``: each point against the point with
     the next higher id (no row for the largest id).
 
-    Points are numbered in order of their ids, and each number meets the next
-    one in an equi-join on numbers that occur once.
+    The points are sorted once.  Each task compares its rows with the ones that
+    follow them, and the last one with the first row of a later task; those
+    first rows are all that tasks learn of each other.
     """
     ip = index_points(points, id_col, vec_col)
     if ip.n_total < 2:
         return points.sparkSession.createDataFrame([], f"{id_col} bigint, next_id bigint, sq_dist double, dist double")
-    ranked = with_sequence(ip.df.select(F.col(id_col).alias("_id"), F.col(vec_col).alias("_vec")), [F.col("_id")], "_pos")
-    following = ranked.select((F.col("_pos") - 1).alias("_pos"), F.col("_id").alias("_nid"), F.col("_vec").alias("_nvec"))
-    return ranked.join(following, "_pos").select(
-        F.col("_id").alias(id_col), F.col("_nid").alias("next_id"), sq_dist("_vec", "_nvec", ip.dim).alias("sq_dist"),
-    ).withColumn("dist", F.sqrt("sq_dist"))
+    ordered = reliable_checkpoint(ip.df.select(F.col(id_col).cast("bigint").alias("_id"), F.col(vec_col).alias("_vec")).orderBy("_id"))
+
+    def first(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if batch.num_rows:
+                yield batch.slice(0, 1)
+                return
+
+    firsts = sorted((r["_id"], r["_vec"]) for r in ordered.mapInArrow(first, ordered.schema).collect())  # a row for each task
+
+    def matrix(batch: pa.RecordBatch) -> np.ndarray:
+        return batch.column("_vec").flatten().to_numpy(zero_copy_only=False).reshape(batch.num_rows, -1)
+
+    def compared(ids: np.ndarray, x: np.ndarray) -> pa.RecordBatch:
+        """Each row with the one after it."""
+        sq = np.zeros(len(ids) - 1)
+        for c in range(x.shape[1]):
+            sq += (x[:-1, c] - x[1:, c]) ** 2
+        return pa.RecordBatch.from_arrays([pa.array(ids[:-1]), pa.array(ids[1:]), pa.array(sq), pa.array(np.sqrt(sq))],
+                                          ["_id", "next_id", "sq_dist", "dist"])
+
+    def following(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        last = None
+        for batch in batches:
+            if batch.num_rows:
+                ids, x = batch.column("_id").to_numpy(), matrix(batch)
+                if last is not None:
+                    ids, x = np.append(last[0], ids), np.vstack([last[1], x])
+                yield compared(ids, x)
+                last = ids[-1:], x[-1:]
+        if last is not None and (at := bisect.bisect_right(firsts, last[0][0], key=lambda f: f[0])) < len(firsts):
+            yield compared(np.append(last[0], firsts[at][0]), np.vstack([last[1], firsts[at][1]]))
+
+    return ordered.mapInArrow(following, "_id bigint, next_id bigint, sq_dist double, dist double").withColumnRenamed("_id", id_col)

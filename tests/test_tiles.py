@@ -5,7 +5,7 @@ from __future__ import annotations
 import numpy as np
 import pytest
 
-from dispersa.operators import diameter, groups, probes, tiles
+from dispersa.operators import diameter, groups, pairs, probes, tiles
 
 
 def table(spark, vectors, ids=None, group=None):
@@ -91,3 +91,21 @@ def test_many_groups_are_not_sorted(spark):
     want = {r["_gi"]: (r.v, r.i) for r in rows.groupBy("_gi").agg({"v": "max"}).withColumnRenamed("max(v)", "v").join(rows, ["_gi", "v"])
             .groupBy("_gi", "v").agg({"_id": "min"}).withColumnRenamed("min(_id)", "i").collect()}
     assert {gi: (-r["_neg"], r["_id"]) for gi, r in best.items()} == want and len(want) == 1000
+
+
+@pytest.mark.parametrize("n", [2, 3, 5000])
+def test_each_point_meets_the_next(spark, n):
+    rng = np.random.default_rng(6)
+    x, ids = rng.standard_normal((n, 3)), rng.permutation(10 * n)[:n] - n
+    got = {r.point_id: (r.next_id, r.sq_dist) for r in pairs.distance_to_next(table(spark, x, ids).repartition(7)).collect()}
+    order = np.argsort(ids)
+    sq = [float((d[0] * d[0] + d[1] * d[1]) + d[2] * d[2]) for d in x[order][:-1] - x[order][1:]]
+    assert got == {int(a): (int(b), s) for a, b, s in zip(ids[order], ids[order][1:], sq)}
+
+
+def test_a_million_excluded_ids(spark):
+    x = np.array([[0.0], [100.0], [3.0], [50.0], [7.0]])
+    points = table(spark, x, [1, 2, 3, 4, 2_000_000])
+    excluded = spark.range(2, 1_000_002).where("id <> 3")
+    assert [tuple(r) for r in diameter.farthest_pair(points, exclude=excluded).collect()] == [(1, 2_000_000, 7.0)]
+    assert [tuple(r) for r in diameter.farthest_pair(points, exclude=[2, 4]).collect()] == [(1, 2_000_000, 7.0)]
