@@ -57,14 +57,14 @@ class LanguageModel:
 
 
 def fit(docs: DataFrame, learn_from: Column | None = None, documents_per_language: int = 2000,
-        max_words: int = 50_000, lang_col: str = "lang", id_col: str = "doc_id", text_col: str = "text") -> LanguageModel:
+        words_per_language: int = 12_500, lang_col: str = "lang", id_col: str = "doc_id", text_col: str = "text") -> LanguageModel:
     """Learn from labelled documents.
 
     ``learn_from`` is a condition on the rows that may be learned from.  About
     ``documents_per_language`` documents are drawn for each language by a hash
-    of their id.  Each language keeps its most frequent words, an equal part
-    of ``max_words``, so that one with few documents is learned too.  These two
-    bound the model, however many documents there are.  Rows without text or
+    of their id.  Each language keeps its ``words_per_language`` most frequent
+    words, whatever other languages there are.  These two bound the model for
+    each language, however many documents there are.  Rows without text or
     language teach nothing.
     """
     usable = column(lang_col).isNotNull() & column(text_col).isNotNull()
@@ -74,13 +74,12 @@ def fit(docs: DataFrame, learn_from: Column | None = None, documents_per_languag
     # the draw of a row is uniform over all 64-bit numbers
     drawn = labelled.join(F.broadcast(sizes), "lang").where(
         F.col("draw") / F.lit(2.0**64) + 0.5 <= documents_per_language / F.col("n"))
-    of_language = max(1, max_words // max(1, sizes.count()))
     frequency = Window.partitionBy("lang").orderBy(F.desc("n"), "word")
     counted = (
         drawn.select("lang", F.explode(F.regexp_extract_all(F.lower("text"), F.lit(r"(\p{L}+)"))).alias("word"))
         .groupBy("word", "lang").agg(F.count("*").alias("n"))
-        .withColumn("place", F.row_number().over(frequency)).where(F.col("place") <= of_language)
-        .orderBy(F.desc("n"), "word", "lang").limit(max_words).collect())
+        .withColumn("place", F.row_number().over(frequency)).where(F.col("place") <= words_per_language)
+        .orderBy(F.desc("n"), "word", "lang").collect())
     languages = sorted({r.lang for r in counted})
     rows: dict[int, dict[str, int]] = {n: {} for n in range(LONGEST_GRAM + 1)}
     tables, langs, counts = [], np.array([languages.index(r.lang) for r in counted], int), np.array([r.n for r in counted], int)
@@ -133,7 +132,7 @@ def predict(spark: SparkSession, text: Column, model: LanguageModel) -> Column:
     that sorts first.
     """
     small_batches(spark)
-    shared = spark.sparkContext.broadcast(model)  # bounded by fit's max_words
+    shared = spark.sparkContext.broadcast(model)  # bounded by fit's words_per_language
 
     @F.pandas_udf("lang_pred string, score double")
     def predicted(texts: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:

@@ -85,7 +85,8 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
 
 def document_shards(spark: SparkSession, folder: str) -> DataFrame:
     """Shard and slot of every document, and its shard once one more is added."""
-    return sharding.assign_shards(load(spark, folder, "documents"), sharding.regular_tree(SHARDS), sharding.regular_tree(SHARDS + 1))
+    tree = sharding.regular_tree(SHARDS)
+    return sharding.assign_shards(load(spark, folder, "documents"), tree, sharding.add_shards(tree))
 
 
 def vector_clusters(spark: SparkSession, folder: str) -> DataFrame:

@@ -22,13 +22,17 @@ from dispersa.session import reliable_checkpoint
 Tree = list[list[dict[int, float]]]
 
 
-def regular_tree(shards: int, racks_per_region: int = 3, shards_per_rack: int = 4, base: int = 24) -> Tree:
-    """The first ``base`` shards in equal racks and regions, every further one
-    in a region of its own; all weigh the same."""
-    racks = [{s: 1.0 for s in range(i, min(i + shards_per_rack, shards, base))}
-             for i in range(0, min(shards, base), shards_per_rack)]
-    regions = [racks[i:i + racks_per_region] for i in range(0, len(racks), racks_per_region)]
-    return regions + [[{s: 1.0}] for s in range(base, shards)]
+def regular_tree(shards: int, racks_per_region: int = 3, shards_per_rack: int = 4) -> Tree:
+    """Shards from 0 on in racks and regions of equal size, all with the same weight."""
+    racks = [{s: 1.0 for s in range(i, min(i + shards_per_rack, shards))} for i in range(0, shards, shards_per_rack)]
+    return [racks[i:i + racks_per_region] for i in range(0, len(racks), racks_per_region)]
+
+
+def add_shards(tree: Tree, more: int = 1, weight: float = 1.0) -> Tree:
+    """The tree with ``more`` new shards, each in a region of its own, so that
+    documents move into them and nowhere else, however large the tree was."""
+    first = 1 + max(s for region in tree for rack in region for s in rack)
+    return tree + [[{s: weight}] for s in range(first, first + more)]
 
 
 def _drawn(key: Column, children: Column) -> Column:

@@ -2,7 +2,9 @@
 
 One pass of an Aho-Corasick automaton finds every listed term in an address.
 A term counts only where no letter or digit touches it.  One strict term, or
-several different soft ones, reject the page.  Rules for whole hosts and paths
+several different soft ones that weigh enough together, reject the page.  Words
+such as "spam" or "escort" name a site's business in its host, but a page about
+them in its path, so they are strict in hosts only.  Rules for whole hosts and paths
 come first: the longest one that fits decides.
 """
 
@@ -21,48 +23,52 @@ from dispersa.llm.text import column
 #: Terms that reject a page by themselves, each with its other forms.
 STRICT_TERMS = (
     "bestiality", "blowjob blowjobs", "bukkake", "camgirl camgirls", "camsex", "casino casinos", "cialis",
-    "creampie creampies", "cumshot cumshots", "dildo dildos", "escort escorts",
-    "fuck fucks fucked fucker fuckers fucking", "gangbang gangbangs", "hentai", "levitra", "malware", "milf milfs",
-    "phishing", "porn porno pornos porns", "pornstar pornstars", "sexcam sexcams", "sexchat", "sextoy sextoys",
-    "slut sluts", "spam spams spammer spammers spamming", "sportsbook sportsbooks", "viagra", "warez",
+    "creampie creampies", "cumshot cumshots", "dildo dildos", "fuck fucks fucked fucker fuckers fucking",
+    "gangbang gangbangs", "hentai", "levitra", "milf milfs", "porn porno pornos porns", "pornstar pornstars",
+    "sexcam sexcams", "sexchat", "sextoy sextoys", "slut sluts", "sportsbook sportsbooks", "viagra", "warez",
     "whore whores", "xrated x-rated", "xvideo xvideos", "xxx xxxx")
-#: Terms that reject a page when enough different ones meet.
+#: Terms that do so in a host; in a path they are weak.
+HOST_TERMS = ("escort escorts", "keylogger keyloggers", "malware", "phishing", "ransomware", "spam spams spammer spammers spamming", "spyware")
+#: Terms that reject a page when another soft or weak one joins them.
 SOFT_TERMS = (
-    "ad ads advert adverts advertising", "adserver adservers", "adult adults", "affiliate affiliates",
-    "amateur amateurs", "anal", "babe babes", "baccarat", "banner banners", "bet bets betting bettor bettors",
-    "bingo", "bitch bitches", "blackjack", "bondage", "bonus bonuses", "boobs",
-    "bookmaker bookmakers bookie bookies", "busty", "cannabis", "cheap cheaper cheapest", "clickbait", "cocaine",
-    "crack cracks cracked", "dating", "discount discounts discounted", "drug drugs", "erotic erotica", "farm farms",
-    "fetish fetishes", "free", "gamble gambles gambler gamblers gambling", "hardcore", "hookup hookups", "horny",
-    "jackpot jackpots", "keygen keygens", "keylogger keyloggers", "kinky", "lingerie", "loan loans",
-    "lottery lotteries lotto", "marijuana", "naked", "naughty", "nsfw", "nude nudes nudity", "odds",
-    "orgasm orgasms", "payday", "pharmacy pharmacies", "pill pills", "poker", "popup popups",
-    "pornographic pornography", "ransomware", "roulette", "sex sexual sexually", "sexy sexier sexiest",
-    "slot slots", "spyware", "steroid steroids", "striptease stripper strippers", "swinger swingers",
-    "torrent torrents", "track tracks tracker trackers tracking", "wager wagers wagering", "webcam webcams",
-    "weed weeds")
-
-
-def automaton(strict: Sequence[str], soft: Sequence[str]) -> ahocorasick.Automaton:
+    "adserver adservers", "adult adults", "baccarat", "bet bets betting bettor bettors", "blackjack", "bondage", "boobs",
+    "bookmaker bookmakers bookie bookies", "busty", "clickbait", "erotic erotica", "fetish fetishes",
+    "gamble gambles gambler gamblers gambling", "hardcore", "hookup hookups", "horny", "jackpot jackpots", "keygen keygens",
+    "kinky", "naked", "naughty", "nsfw", "nude nudes nudity", "orgasm orgasms", "payday", "pill pills", "poker",
+    "pornographic pornography", "roulette", "sex sexual sexually", "sexy sexier sexiest", "striptease stripper strippers",
+    "swinger swingers", "torrent torrents", "wager wagers wagering")
+#: Everyday words that only count beside a soft one.
+WEAK_TERMS = (
+    "ad ads advert adverts advertising", "affiliate affiliates", "amateur amateurs", "anal", "babe babes", "banner banners",
+    "bingo", "bitch bitches", "bonus bonuses", "cannabis", "cheap cheaper cheapest", "cocaine", "crack cracks cracked",
+    "dating", "discount discounts discounted", "drug drugs", "free", "lingerie", "loan loans", "lottery lotteries lotto",
+    "marijuana", "odds", "pharmacy pharmacies", "popup popups", "slot slots", "steroid steroids", "tracker trackers tracking",
+    "webcam webcams")
+#: What a term weighs in a host and elsewhere.  Pages are rejected from REJECTED on.
+STRICT, HOST_ONLY, SOFT, WEAK = (2.0, 2.0), (2.0, 0.5), (1.0, 1.0), (0.5, 0.5)
+REJECTED = 1.5
+VOCABULARY = ((STRICT_TERMS, STRICT), (HOST_TERMS, HOST_ONLY), (SOFT_TERMS, SOFT), (WEAK_TERMS, WEAK))
+
+
+def automaton(vocabulary: Sequence[tuple[Sequence[str], tuple[float, float]]]) -> ahocorasick.Automaton:
     found = ahocorasick.Automaton()
-    for terms, is_strict in ((soft, False), (strict, True)):
+    for terms, weights in vocabulary:
         for forms in map(str.split, map(str.lower, terms)):
             for form in forms:
-                found.add_word(form, (len(form), forms[0], is_strict))
+                found.add_word(form, (len(form), forms[0], weights))
     found.make_automaton()
     return found
 
 
-def count_terms(url: str, terms: ahocorasick.Automaton) -> tuple[int, int]:
-    """Strict hits and different soft terms in an address."""
-    url, n_strict, soft = url.lower(), 0, set()
-    for end, (length, term, is_strict) in terms.iter(url):
+def weigh_terms(url: str, host: str, terms: ahocorasick.Automaton) -> dict[str, float]:
+    """The different terms in an address and what each weighs there."""
+    url, found = url.lower(), {}
+    host_end = url.find("://") + 3 + len(host) if host else 0
+    for end, (length, term, weights) in terms.iter(url):
         start = end - length + 1
         if not (url[start - 1:start].isalnum() or url[end + 1:end + 2].isalnum()):
-            n_strict += is_strict
-            if not is_strict:
-                soft.add(term)
-    return n_strict, len(soft)
+            found[term] = max(found.get(term, 0.0), weights[end >= host_end])
+    return found
 
 
 def longest_rule(host: str, path: str, rules: dict[str, list[tuple[str, str]]]) -> tuple[str | None, str | None]:
@@ -76,15 +82,18 @@ def longest_rule(host: str, path: str, rules: dict[str, list[tuple[str, str]]])
     return best
 
 
-def filter_urls(pages: DataFrame, rules: Sequence[tuple[str, str]] = (), strict: Sequence[str] = STRICT_TERMS,
-                soft: Sequence[str] = SOFT_TERMS, soft_limit: int = 2, id_col: str = "page_id",
-                url_col: str = "url") -> DataFrame:
+def filter_urls(pages: DataFrame, rules: Sequence[tuple[str, str]] = (),
+                vocabulary: Sequence[tuple[Sequence[str], tuple[float, float]]] = VOCABULARY, limit: float = REJECTED,
+                id_col: str = "page_id", url_col: str = "url") -> DataFrame:
     """Judge every page's address.
 
-    ``rules`` are pairs of ``host/path`` and ``allow`` or ``block``.  A term may
-    list several forms of a word, with spaces between; they count as one.  Returns
-    ``page_id``, ``host`` (lower case), ``path``, ``rule`` (null if none
-    fits), ``verdict``, ``n_strict`` and ``n_soft``.  An address that is null
+    ``rules`` are pairs of ``host/path`` and ``allow`` or ``block``.  The
+    ``vocabulary`` pairs terms with their weights in a host and elsewhere.  A
+    term may list several forms of a word, with spaces between; they count as
+    one.  A page is blocked if its different terms weigh ``limit`` or more.
+
+    Returns ``page_id``, ``host`` (lower case), ``path``, ``rule`` (null if none
+    fits), ``verdict``, ``n_terms`` and ``weight``.  An address that is null
     or lacks ``://`` has an empty host and path, which no rule fits; a null
     address is allowed.
     """
@@ -93,16 +102,17 @@ def filter_urls(pages: DataFrame, rules: Sequence[tuple[str, str]] = (), strict:
         host, slash, path = rule.partition("/")
         by_host[host].append((slash + path, verdict))
 
-    @F.pandas_udf("rule string, verdict string, n_strict long, n_soft long")
+    @F.pandas_udf("rule string, verdict string, n_terms long, weight double")
     def judged(parts: Iterator[tuple[pd.Series, pd.Series, pd.Series]]) -> Iterator[pd.DataFrame]:
-        terms = automaton(strict, soft)
+        terms = automaton(vocabulary)
         for part in parts:
             rows = []
             for url, host, path in zip(*part, strict=True):
-                n_strict, n_soft = count_terms(url, terms)
+                found = weigh_terms(url, host, terms)
+                weight = sum(found.values())
                 rule, verdict = longest_rule(host, path, by_host)
-                rows.append((rule, verdict or ("block" if n_strict or n_soft >= soft_limit else "allow"), n_strict, n_soft))
-            yield pd.DataFrame(rows, columns=["rule", "verdict", "n_strict", "n_soft"])
+                rows.append((rule, verdict or ("block" if weight >= limit else "allow"), len(found), weight))
+            yield pd.DataFrame(rows, columns=["rule", "verdict", "n_terms", "weight"])
 
     url = F.coalesce(column(url_col), F.lit(""))
     address = r"(?s)^.*?://([^/?#]*)([^?#]*)"

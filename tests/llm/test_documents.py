@@ -34,11 +34,13 @@ def test_languages_are_told_apart(spark, make_docs, odd_texts):
     assert {(r.lang_pred, r.score) for r in language.identify(docs, nothing).collect()} == {("und", 0.0)}
 
 
-def test_a_language_with_few_documents_is_learned(spark):
-    rows = [(i, " ".join(words(i % 5, 60)).translate(str.maketrans("aeiou", "aaeei")), "aa") for i in range(100)]
-    docs = spark.createDataFrame([*rows, (100, "dolo muru tonu", "oo")], "doc_id long, text string, lang string")
-    model = language.fit(docs, max_words=50)
-    assert model.languages == ["aa", "oo"] and {"dolo", "muru", "tonu"} < set(model.rows[0]) and len(model.rows[0]) == 28
+def test_many_languages_keep_their_words(spark):
+    """A hundred made-up languages, one of them with a single document."""
+    rows = [(i, " ".join(f"{w}{chr(0x4E00 + i % 99)}" for w in words(i % 3, 60)), f"l{i % 99:02}") for i in range(297)]
+    docs = spark.createDataFrame([*rows, (1000, "dolo muru tonu", "oo")], "doc_id long, text string, lang string")
+    model = language.fit(docs, words_per_language=30)
+    assert len(model.languages) == 100 and len(model.rows[0]) == 99 * 30 + 3
+    assert {r.lang_pred for r in language.identify(docs.where("lang = 'oo'"), model).collect()} == {"oo"}
 
 
 def brute_quality(text):

@@ -54,6 +54,25 @@ def test_windows_find_clustered_neighbours(spark):
     assert len(got & want) >= 0.9 * len(want)
 
 
+#: Made-up addresses of ordinary pages, many about things that unwanted sites are about too.
+ORDINARY = """mail.org/anti-spam-policy lab.org/malware-analysis cars.org/ford-escort-1995 farm.org/free-range-eggs
+music.org/bonus-track news.org/phishing-attacks-rise shop.org/free-shipping shop.org/discount-shoes health.org/drug-safety
+bank.org/home-loan-rates bank.org/student-loans school.org/adult-education library.org/adult-fiction health.org/sexual-health
+essex.org/visit middlesex.edu/courses sussex.org/cheap-flights travel.org/cheap-hotels games.org/slot-machines-history
+wiki.org/pokerface wiki.org/cracked-heels recipes.org/cocktails zoo.org/blue-tits club.org/cricket-odds phone.org/time-slots
+museum.org/banner-art linux.org/torrent-download ads.org/about parcel.org/tracking garden.org/weed-control farm.org/track-and-field
+pharmacy.org/opening-hours airport.org/webcam charity.org/lottery-grants tech.org/popup-blocker drugstore.org/free-samples
+spa.org/massage wordpress.org/free-themes kids.org/naked-mole-rat art.org/nude-painting city.org/bingo-night law.org/cannabis-law
+climbing.org/grade-crack-climbs surf.org/analysis dickens.org/life scunthorpe.org/news gamblers.org/help""".split()
+
+
+def test_ordinary_addresses_pass_and_unwanted_ones_do_not(spark):
+    unwanted = ["spam-mails.org/x", "a.org/free-porn", "best-casino.org/", "cheap-pills.org/", "free-bets.org/", "city-escorts.org/", "a.org/nude-webcam", "a.org/poker-bonus"]
+    pages = spark.createDataFrame([(i, "https://" + u) for i, u in enumerate(ORDINARY + unwanted)], "page_id long, url string")
+    blocked = {r.page_id for r in url_filter.filter_urls(pages).where("verdict = 'block'").collect()}
+    assert {(ORDINARY + unwanted)[i] for i in blocked} == set(unwanted)
+
+
 def test_urls(spark):
     rules = [("com/", "allow"), ("example.com/en/", "block"), ("www.example.com/en/", "allow"), ("net/es/", "block")]
     cases = {
@@ -80,16 +99,16 @@ def test_urls(spark):
 
 
 def test_terms_count_in_all_their_forms_but_once():
-    terms = url_filter.automaton(url_filter.STRICT_TERMS, url_filter.SOFT_TERMS)
-    found = {url: url_filter.count_terms(url, terms) for url in (
-        "http://free-bets.org/", "http://ads.a.org/tracker.js", "http://casinos.org/", "http://bank.org/loans/loan-rates",
-        "http://a.org/adult-education", "http://a.org/racetrack")}
-    assert list(found.values()) == [(0, 2), (0, 2), (1, 0), (0, 1), (0, 1), (0, 0)]
+    terms = url_filter.automaton(url_filter.VOCABULARY)
+    for url, host, weighs in (
+            ("http://a.org/bets-betting-bet", "a.org", {"bet": 1.0}), ("http://a.org/Free-Bets", "a.org", {"free": 0.5, "bet": 1.0}),
+            ("http://spam.org/spammers", "spam.org", {"spam": 2.0}), ("http://a.org/spam.org", "a.org", {"spam": 0.5}), ("alphabet", "", {})):
+        assert url_filter.weigh_terms(url, host, terms) == weighs
 
 
 def test_shards(make_docs, odd_texts):
     docs = make_docs(*((i, f"text {i}") for i in range(3000)), *((5000 + i, t) for i, t in enumerate(odd_texts)), (None, "x"), (5, "text 5"))
-    rows = sharding.assign_shards(docs.repartition(7), sharding.regular_tree(24), sharding.regular_tree(25)).collect()
+    rows = sharding.assign_shards(docs.repartition(7), sharding.regular_tree(24), sharding.add_shards(sharding.regular_tree(24))).collect()
     assert len(rows) == docs.count()
     slots = {}
     for r in rows:
@@ -107,6 +126,15 @@ def test_shards(make_docs, odd_texts):
     assert sharding.assign_shards(docs.limit(0), sharding.regular_tree(24)).count() == 0
 
 
+@pytest.mark.parametrize("shards, more", [(10, 1), (1, 2), (24, 3), (37, 1)])
+def test_new_shards_take_documents_only_into_themselves(spark, shards, more):
+    tree = sharding.regular_tree(shards)
+    rows = spark.range(6000).select(sharding.shard_of(F.col("id"), tree).alias("old"), sharding.shard_of(F.col("id"), sharding.add_shards(tree, more)).alias("new")).collect()
+    assert all(r.new == r.old or r.new >= shards for r in rows)
+    moved = sum(r.new >= shards for r in rows) / len(rows)
+    assert 0.7 < moved / (more / (shards + more)) < 1.3
+
+
 def test_a_heavier_shard_draws_documents_only_into_its_region(spark):
     tree = sharding.regular_tree(24)
     heavier = [[{s: 3.0 if s == 13 else w for s, w in rack.items()} for rack in region] for region in tree]
