@@ -1,9 +1,11 @@
 """Diversity maximization through a block coreset (two-round MapReduce form).
 
 Round 1 splits the points into L blocks and runs farthest-first traversal for
-k centers in every block at once (:func:`dispersa.operators.kcenter.farthest_first`
-with the block as group key), giving a coreset of at most k*L points.  Round 2
-runs greedy matching on the coreset in (block, rank) order.  With L = 1 the
+k centers in every block at once (:func:`dispersa.operators.kcenter.center_table`
+with the block as group key), giving a coreset of at most k*L points.  With many
+blocks, neighbouring coresets can be merged and reduced again, level by level.
+Round 2 runs greedy matching on the coreset in (block, rank) order.  The coreset
+stays a table throughout; the driver sees the k picks.  With L = 1 the
 coreset has k points and matching returns it unchanged, so the result equals
 the whole-table k-center.
 
@@ -14,15 +16,17 @@ factor of 2 holds for the matching step alone.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from dispersa.operators.groups import index_points
-from dispersa.operators.kcenter import farthest_first
-from dispersa.operators.matching import greedy_matching_rows
+from dispersa.operators.kcenter import center_table, farthest_first
+from dispersa.operators.matching import greedy_matching, greedy_matching_rows
 from dispersa.operators.pairs import mean_pairwise_distance
 from dispersa.operators.probes import per_probe
+from dispersa.session import reliable_checkpoint
 
 
 def with_blocks(points: DataFrame, num_blocks: int, id_col: str = "point_id",
@@ -48,9 +52,11 @@ def kcenter_coreset(points: DataFrame, k: int, num_blocks: int, id_col: str = "p
     """``block, rank, <id_col>, <vec_col>``: up to k farthest-first centers per
     block; empty blocks add nothing."""
     pts, bcol = with_blocks(points, num_blocks, id_col, block_col)
-    res = farthest_first(pts, k, id_col, vec_col, group_col=bcol)
-    df = res.to_df(id_col, vec_col)
-    return df.select(F.col(bcol).cast("int").alias("block"), "rank", id_col, vec_col)
+    ip = index_points(pts, id_col, vec_col, bcol, first=False)
+    names = points.sparkSession.createDataFrame([(g.gi, g.value) for g in ip.groups], T.StructType(
+        [T.StructField("_gi", T.IntegerType()), T.StructField("block", ip.group_type)]))
+    return center_table(pts, k, id_col, vec_col, indexed=ip).join(F.broadcast(names), "_gi").select(
+        F.col("block").cast("int").alias("block"), "rank", id_col, vec_col)
 
 
 def coreset_with_delegates(points: DataFrame, k: int, num_blocks: int, id_col: str = "point_id",
@@ -75,19 +81,24 @@ def coreset_with_delegates(points: DataFrame, k: int, num_blocks: int, id_col: s
     return members.withColumn("_place", F.row_number().over(order)).where(F.col("_place") <= k).drop("_place")
 
 
-def coreset_rows(points: DataFrame, k: int, num_blocks: int, id_col: str, vec_col: str,
-                 block_col: str | None, check: bool = True) -> tuple[int, list]:
-    """Coreset as driver rows ``(block, rank, id, vec)`` in (block, rank) order."""
+def merged_coreset(points: DataFrame, k: int, num_blocks: int, id_col: str, vec_col: str, block_col: str | None = None,
+                   merge: int | None = None) -> DataFrame:
+    """``_gi, rank, <id_col>, <vec_col>, _ord``: the blocks' coresets, ``_ord`` in (block, rank) order.
+
+    With ``merge``, coresets are put together ``merge`` at a time and reduced to
+    k centers again until at most that many are left, so that matching sees no
+    more than ``merge * k`` points however many blocks there are.
+    """
     pts, bcol = with_blocks(points, num_blocks, id_col, block_col)
-    ip = index_points(pts, id_col, vec_col, bcol)
-    if check:
-        check_feasible(ip.n_total, k, num_blocks)
-    res = farthest_first(pts, k, id_col, vec_col, group_col=bcol, indexed=ip)
-    rows = []
-    for g in sorted(ip.groups, key=lambda g_: (g_.value is not None, g_.value)):
-        for c in res.centers[g.gi]:
-            rows.append((g.value, c.rank, c.id, [float(x) for x in c.vec]))
-    return ip.n_total, rows
+    if merge is not None and merge < 2:
+        raise ValueError("merge must be at least 2")
+    ip = index_points(pts, id_col, vec_col, bcol, first=False)
+    check_feasible(ip.n_total, k, num_blocks)
+    core, left = center_table(pts, k, id_col, vec_col, indexed=ip), len(ip.groups)
+    while merge and left > merge:
+        core = reliable_checkpoint(core).withColumn("_part", F.floor(F.col("_gi") / merge).cast("int"))
+        core, left = center_table(core.drop("_gi", "rank"), k, id_col, vec_col, "_part"), -(-left // merge)
+    return core.withColumn("_ord", F.col("_gi").cast("bigint") * k + F.col("rank"))
 
 
 def match_coreset(spark, rows: list, k: int, id_col: str, vec_col: str) -> list:
@@ -103,15 +114,17 @@ def match_coreset(spark, rows: list, k: int, id_col: str, vec_col: str) -> list:
 
 
 def maximize_diversity(points: DataFrame, k: int, num_blocks: int, id_col: str = "point_id",
-                       vec_col: str = "vec", block_col: str | None = None) -> DataFrame:
+                       vec_col: str = "vec", block_col: str | None = None, merge: int | None = None) -> DataFrame:
     """``rank, <id_col>``: k mutually distant points by coreset + matching.
 
-    Raises ``ValueError`` when ``k > floor(n/L)`` or ``L > n``.
+    ``merge`` reduces the coresets of many blocks level by level; see
+    :func:`merged_coreset`.  Raises ``ValueError`` when ``k > floor(n/L)`` or ``L > n``.
     """
-    spark = points.sparkSession
-    _, rows = coreset_rows(points, k, num_blocks, id_col, vec_col, block_col)
-    picks = match_coreset(spark, rows, k, id_col, vec_col)
-    return spark.createDataFrame(picks, f"rank int, {id_col} bigint")
+    core = merged_coreset(points, k, num_blocks, id_col, vec_col, block_col, merge).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return greedy_matching(core, k, id_col, vec_col, order_col="_ord")
+    finally:
+        core.unpersist()
 
 
 def selection_score(points: DataFrame, selection: DataFrame, id_col: str = "point_id",
@@ -140,24 +153,18 @@ def diversity_scores_by_k(points: DataFrame, ks: list[int], num_blocks: int, id_
     block).
     """
     spark = points.sparkSession
-    pts, bcol = with_blocks(points, num_blocks, id_col, block_col)
-    ip = index_points(pts, id_col, vec_col, bcol)
-    n = ip.n_total
+    n = points.count()
     feasible = sorted(k for k in set(ks) if k >= 1 and num_blocks <= n and k <= n // num_blocks)
     out = []
     if feasible:
-        res = farthest_first(pts, max(feasible), id_col, vec_col, group_col=bcol, indexed=ip)
-        for k in feasible:
-            rows = []
-            for g in sorted(ip.groups, key=lambda g_: (g_.value is not None, g_.value)):
-                for c in res.centers[g.gi][:k]:
-                    rows.append((g.value, c.rank, c.id, [float(x) for x in c.vec]))
-            picks = match_coreset(spark, rows, k, id_col, vec_col)
-            vecs = {pid: vec for (_, _, pid, vec) in rows}
-            sel = spark.createDataFrame([(pid, vecs[pid]) for _, pid in picks],
-                                        f"{id_col} bigint, {vec_col} array<double>")
-            score = mean_pairwise_distance(sel, id_col, vec_col).collect()[0]
-            out.append((k, score["n_points"], score["mean_dist"]))
+        core = merged_coreset(points, max(feasible), num_blocks, id_col, vec_col, block_col).persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            for k in feasible:
+                part = core.where(F.col("rank") <= k)
+                score = selection_score(part, greedy_matching(part, k, id_col, vec_col, order_col="_ord"), id_col, vec_col).first()
+                out.append((k, score["n_points"], score["mean_dist"]))
+        finally:
+            core.unpersist()
     return spark.createDataFrame(out, "k int, n_points bigint, mean_dist double")
 
 
@@ -165,17 +172,11 @@ def compare_diversity_methods(points: DataFrame, k: int, num_blocks: int, id_col
                               vec_col: str = "vec", block_col: str | None = None) -> DataFrame:
     """``method, n_points, mean_dist`` for 'kcenter', 'matching' and
     'coreset_matching' on the same points."""
-    spark = points.sparkSession
-    ip = index_points(points, id_col, vec_col)
-    res = farthest_first(points, k, id_col, vec_col, indexed=ip)
-    kc = [c.id for c in res.centers[0]]
-    _, mpicks = greedy_matching_rows(points, k, id_col, vec_col)
-    mm = [pid for _, pid in mpicks.get(0, [])]
-    _, rows = coreset_rows(points, k, num_blocks, id_col, vec_col, block_col)
-    cm = [pid for _, pid in match_coreset(spark, rows, k, id_col, vec_col)]
-    out = []
-    for method, ids in (("kcenter", kc), ("matching", mm), ("coreset_matching", cm)):
-        sel = spark.createDataFrame([(i,) for i in ids], f"{id_col} bigint")
-        score = selection_score(points, sel, id_col, vec_col).collect()[0]
-        out.append((method, score["n_points"], score["mean_dist"]))
-    return spark.createDataFrame(out, "method string, n_points bigint, mean_dist double")
+    selections = {
+        "kcenter": farthest_first(points, k, id_col, vec_col).to_df(id_col, vec_col),
+        "matching": greedy_matching(points, k, id_col, vec_col),
+        "coreset_matching": maximize_diversity(points, k, num_blocks, id_col, vec_col, block_col),
+    }
+    scores = [(method, selection_score(points, chosen, id_col, vec_col).first()) for method, chosen in selections.items()]
+    return points.sparkSession.createDataFrame([(method, s["n_points"], s["mean_dist"]) for method, s in scores],
+                                               "method string, n_points bigint, mean_dist double")

@@ -75,8 +75,9 @@ class IndexedPoints:
 
 def index_points(points: DataFrame, id_col: str, vec_col: str, group_col: str | None = None,
                  keep: tuple[str, ...] = (), max_groups: int = MAX_GROUPS,
-                 validate: bool = True) -> IndexedPoints:
-    """Aggregate per-group statistics and attach a dense group index.
+                 validate: bool = True, first: bool = True) -> IndexedPoints:
+    """Aggregate per-group statistics and attach a dense group index.  Without
+    ``first`` no point is fetched: ``first_id`` and ``first_vec`` stay empty.
 
     Raises ``ValueError`` when ``validate`` is set and any vector is null, holds
     a null or non-finite value, or the dimensions differ; distances over such
@@ -88,7 +89,7 @@ def index_points(points: DataFrame, id_col: str, vec_col: str, group_col: str |
         points.groupBy(g.alias("_g"))
         .agg(
             F.count(F.lit(1)).alias("n"),
-            F.min(F.struct(F.col(id_col).alias("id"), F.col(vec_col).alias("vec"))).alias("first"), hashed(),
+            F.min(F.struct(F.col(id_col).alias("id"), F.col(vec_col).alias("vec")) if first else F.lit(None)).alias("first"), hashed(),
             F.min(F.size(vec_col)).alias("min_dim"),
             F.max(F.size(vec_col)).alias("max_dim"),
             F.sum(F.when(is_valid_vec(vec_col), 0).otherwise(1)).alias("n_invalid"),
@@ -98,7 +99,7 @@ def index_points(points: DataFrame, id_col: str, vec_col: str, group_col: str |
     )
     if len(stats) > max_groups:
         raise ValueError(f"more than {max_groups} groups; raise max_groups to allow it")
-    groups = [GroupInfo(r["_g"], i, r["n"], r["first"]["id"], list(r["first"]["vec"] or []),
+    groups = [GroupInfo(r["_g"], i, r["n"], r["first"] and r["first"]["id"], list((r["first"] and r["first"]["vec"]) or []),
                         r["min_dim"], r["max_dim"], r["n_invalid"])
               for i, r in enumerate(stats)]
     dims = {g_.min_dim for g_ in groups} | {g_.max_dim for g_ in groups}
@@ -116,9 +117,8 @@ def index_points(points: DataFrame, id_col: str, vec_col: str, group_col: str |
         spark = points.sparkSession
         schema = T.StructType([T.StructField("_gv", group_type, True), T.StructField("_gi", T.IntegerType())])
         lookup = spark.createDataFrame([(g_.value, g_.gi) for g_ in groups], schema)
-        df = points.join(F.broadcast(lookup), F.col(group_col).eqNullSafe(F.col("_gv"))).select(
-            "_gi", *cols
-        )
+        needed = points.select(*dict.fromkeys([id_col, vec_col, *keep]), F.col(group_col).alias("_group_value"))
+        df = needed.join(F.broadcast(lookup), F.col("_group_value").eqNullSafe(F.col("_gv"))).select("_gi", *cols)
     return IndexedPoints(df, groups, dim, group_col, group_type)
 
 

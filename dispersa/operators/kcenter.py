@@ -9,10 +9,12 @@ centers travel back as a broadcast table keyed by group.  Chosen points stay
 eligible at distance 0, and a group stops after k centers or once its largest
 distance is 0.
 
-Every group is a key of the aggregation, not a task: a group holding a third
+Groups that surely fit in a task (``TASK_VALUES``) are traversed whole instead,
+all of them in one job, so any number of blocks takes a single pass.  Beyond
+that size a group is a key of the aggregation, not a task: one holding a third
 of the rows is still reduced by partial aggregation across all partitions.
 
-The operator runs its rounds eagerly (k + 1 small jobs).  ``min_sq`` is
+Rounds run eagerly (k + 1 small jobs).  ``min_sq`` is
 materialized every ``refresh_every`` rounds (persisted, and written to the
 checkpoint folder every ``checkpoint_every`` materializations), so each round
 evaluates at most ``refresh_every`` distances per point and the lineage stays
@@ -22,8 +24,12 @@ short.
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 from dataclasses import dataclass
+from functools import reduce
 
+import numpy as np
+import pyarrow as pa
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -31,10 +37,15 @@ from pyspark.sql import types as T
 
 from dispersa.functions.vectors import prefer_unrolled, sq_dist_hof_sql, sq_dist_sql
 from dispersa.operators.groups import IndexedPoints, best_rows, group_rows_schema, index_points
-from dispersa.operators.probes import collect_probes, per_probe
+from dispersa.operators.kernels import vectors
+from dispersa.operators.probes import collect_probes, per_probe, squared_distances
 from dispersa.session import reliable_checkpoint
 
 
+#: Coordinates (points x dimensions) of a group that one task may traverse alone: 32 MB.
+TASK_VALUES = 4_000_000
+
+
 @dataclass
 class Center:
     rank: int
@@ -67,6 +78,62 @@ class TraversalResult:
         return ip.df.sparkSession.createDataFrame(rows, schema)
 
 
+def _traversal_kernel(k: int) -> Callable[[pa.Table], pa.Table]:
+    """An ``applyInArrow`` function: up to ``k`` farthest-first centers of one whole group."""
+    def centers(table: pa.Table) -> pa.Table:
+        ids, x = table.column("_id").to_numpy(), vectors(table.column("_vec"))
+        order = np.lexsort((*x.T[::-1], ids))
+        ids, x = ids[order], np.asfortranarray(x[order])
+        near, at, picked, radius = np.full(len(ids), np.inf), 0, [], []
+        while True:
+            picked.append(at)
+            near = np.minimum(near, squared_distances(x, x[at:at + 1])[:, 0])
+            at = int(near.argmax())  # ids ascend, so ties go to the lowest
+            radius.append(float(np.sqrt(near[at])))
+            if len(picked) == k or near[at] == 0:
+                break
+        return pa.table({"_gi": pa.array([table.column("_gi")[0].as_py()] * len(picked), pa.int32()),
+                         "rank": pa.array(range(1, len(picked) + 1), pa.int32()), "_id": pa.array(ids[picked], pa.int64()),
+                         "_vec": pa.array(x[picked].tolist(), pa.list_(pa.float64())),
+                         "pick_dist": pa.array([None, *radius[:-1]], pa.float64()), "radius_after": pa.array(radius, pa.float64())})
+
+    return centers
+
+
+def _split_by_size(ip: IndexedPoints) -> tuple[list[int], list[int]]:
+    """Groups that one task can hold, and larger ones."""
+    small = [g.gi for g in ip.groups if g.n * max(1, ip.dim or 0) <= TASK_VALUES and ip.dim]
+    return small, sorted({g.gi for g in ip.groups}.difference(small))
+
+
+def _traversed_whole(ip: IndexedPoints, large: list[int], k: int, id_col: str, vec_col: str) -> DataFrame:
+    """``_gi, rank, _id, _vec, pick_dist, radius_after`` of every group but the large ones."""
+    rows = ip.df.where(~F.col("_gi").isin(large)) if large else ip.df
+    rows = rows.select("_gi", F.col(id_col).cast("bigint").alias("_id"), F.col(vec_col).alias("_vec"))
+    tasks = min(len(ip.groups), max(2 * rows.sparkSession.sparkContext.defaultParallelism, ip.n_total * ip.dim // TASK_VALUES))
+    return rows.repartition(tasks, "_gi").groupBy("_gi").applyInArrow(
+        _traversal_kernel(k), "_gi int, rank int, _id bigint, _vec array<double>, pick_dist double, radius_after double")
+
+
+def center_table(points: DataFrame, k: int, id_col: str = "point_id", vec_col: str = "vec", group_col: str | None = None,
+                 indexed: IndexedPoints | None = None) -> DataFrame:
+    """``_gi, rank, <id_col>, <vec_col>``: each group's farthest-first centers as a
+    table, lazily; ``_gi`` numbers the groups in ascending order.
+
+    Centers reach the driver only for groups too large for a task.
+    """
+    ip = indexed or index_points(points, id_col, vec_col, group_col, first=False)
+    small, large = _split_by_size(ip)
+    found = []
+    if small:
+        found.append(_traversed_whole(ip, large, k, id_col, vec_col).select("_gi", "rank", F.col("_id").alias(id_col), F.col("_vec").alias(vec_col)))
+    if large or not small:
+        rest = ip.df.where(F.col("_gi").isin(large)).withColumnRenamed("_gi", "_group")
+        found.append(farthest_first(rest, k, id_col, vec_col, "_group").to_df(id_col, vec_col).select(
+            F.col("_group").alias("_gi"), "rank", id_col, vec_col))
+    return reduce(DataFrame.unionByName, found)
+
+
 def _pending_table(spark, live: list[int], pending: list[dict]) -> DataFrame:
     fields = [T.StructField("_gi", T.IntegerType())] + [
         T.StructField(f"_c{j}", T.ArrayType(T.DoubleType()), True) for j in range(len(pending))
@@ -129,10 +196,18 @@ def farthest_first(points: DataFrame, k: int, id_col: str = "point_id", vec_col:
     dim = ip.dim
     centers: dict[int, list[Center]] = {}
     status: dict[int, str] = {}
-    for g in ip.groups:
+    small, large = _split_by_size(ip)
+    if small:
+        for r in _traversed_whole(ip, large, k, id_col, vec_col).orderBy("_gi", "rank").collect():
+            known = final_radius or r["rank"] < k
+            centers.setdefault(r["_gi"], []).append(
+                Center(r["rank"], r["_id"], r["_vec"], r["pick_dist"], r["radius_after"] if known else None))
+    if not large:
+        return TraversalResult(ip, centers)
+    for g in (ip.by_gi[gi] for gi in large):
         centers[g.gi] = [Center(1, g.first_id, g.first_vec, None)]
         status[g.gi] = "active" if k > 1 else ("final" if final_radius else "done")
-    pending: list[dict] = [{g.gi: [float(x) for x in g.first_vec] for g in ip.groups}]
+    pending: list[dict] = [{gi: [float(x) for x in ip.by_gi[gi].first_vec] for gi in large}]
 
     base = ip.df.select("_gi", F.col(id_col).alias("_id"), F.col(vec_col).alias("_vec"),
                         F.lit(None).cast("double").alias("_m"))

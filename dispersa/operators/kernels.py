@@ -1,8 +1,8 @@
 """NumPy kernels run inside Spark tasks through Arrow.
 
-Spark hashes points into tiles and shuffles each tile pair to one task (see
-:mod:`dispersa.operators.pairs`); a kernel here only sees the rows of one tile
-pair, so its memory is bounded by the tile size, never by a whole group.
+Spark shuffles each pair of tiles to one task (see :mod:`dispersa.operators.pairs`
+and :mod:`dispersa.operators.tiles`); a kernel here only sees the rows of one
+tile pair, so its memory is bounded by the tile size, never by a whole group.
 
 Squared distances are accumulated coordinate by coordinate, left to right,
 exactly as the Spark expressions in :mod:`dispersa.functions.vectors` do, so
@@ -11,88 +11,90 @@ ties are decided the same way on both sides.
 
 from __future__ import annotations
 
-from pyspark.sql import types as T
+from collections.abc import Callable, Iterator
 
-PARTNER_SCHEMA = T.StructType([
-    T.StructField("_gi", T.IntegerType()),
-    T.StructField("a_id", T.LongType()),
-    T.StructField("a_ord", T.LongType()),
-    T.StructField("b_id", T.LongType()),
-    T.StructField("b_ord", T.LongType()),
-    T.StructField("sq", T.DoubleType()),
-])
+import numpy as np
+import pyarrow as pa
 
+from dispersa.operators.probes import squared_distances
 
-def later_partners_kernel(keep: int, dim: int):
+PARTNER_SCHEMA = "_gi int, a_id bigint, a_ord bigint, b_id bigint, b_ord bigint, sq double"
+#: Rows of a tile that meet the other tile at once.
+ROWS_AT_ONCE = 512
+
+
+def vectors(column: pa.ChunkedArray) -> np.ndarray:
+    """A column of equally long vectors as a matrix."""
+    return column.combine_chunks().flatten().to_numpy(zero_copy_only=False).astype(float, copy=False).reshape(len(column), -1)
+
+
+def _best_later(a: tuple, b: tuple, keep: int, floor: float) -> Iterator[tuple]:
+    """For each point of ``a`` its ``keep`` farthest partners in ``b`` that come later in the list."""
+    (a_ids, a_ord, a_vec), (b_ids, b_ord, b_vec) = a, b
+    for start in range(0, len(a_ids) if len(b_ids) else 0, ROWS_AT_ONCE):
+        some = slice(start, start + ROWS_AT_ONCE)
+        sq = squared_distances(a_vec[some], b_vec)
+        sq[(a_ord[some, None] >= b_ord) | (sq < floor)] = -1
+        far = sq >= 0
+        if keep < len(b_ids):
+            far &= sq >= np.partition(sq, -keep, axis=1)[:, -keep, None]
+        row, col = np.nonzero(far)
+        order = np.lexsort((b_ord[col], -sq[row, col], row))
+        row, col = row[order], col[order]
+        first = np.arange(len(row)) - np.searchsorted(row, row) < keep  # ties can leave more than that
+        row, col = row[first], col[first]
+        yield a_ids[some][row], a_ord[some][row], b_ids[col], b_ord[col], sq[row, col]
+
+
+def later_partners_kernel(keep: int, floors: dict[int, float] | None = None) -> Callable[[pa.Table], pa.Table]:
     """An ``applyInArrow`` function over one tile pair.
 
     Input columns: ``_gi, _ta, _tb, _side, _id, _ord, _vec``; side 0 rows
     belong to tile ``_ta`` and side 1 rows to tile ``_tb`` (a diagonal pair
     ``_ta == _tb`` has only side 0).  For every point a it emits up to ``keep``
     partners b with ``ord(b) > ord(a)`` from the other side (or the same tile on
-    the diagonal), best first by (squared distance desc, ord(b) asc).
+    the diagonal), best first by (squared distance desc, ord(b) asc).  Pairs
+    with a squared distance below the group's floor are left out.
     """
 
-    def kernel(table):
-        import numpy as np
-        import pyarrow as pa
-
-        def block_sq(a, b):
-            acc = None
-            for c in range(dim):
-                d = a[:, c][:, None] - b[:, c][None, :]
-                acc = d * d if acc is None else acc + d * d
-            return acc
-
-        def best(a_ids, a_ord, b_ids, b_ord, sq):
-            # b rows are sorted by ord, so a stable sort keeps ord order in ties.
-            valid = a_ord[:, None] < b_ord[None, :]
-            key = np.where(valid, -sq, np.inf)
-            take = min(keep, key.shape[1])
-            idx = np.argsort(key, axis=1, kind="stable")[:, :take]
-            ok = np.take_along_axis(valid, idx, axis=1)
-            rows, cols = np.nonzero(ok)
-            picked = idx[rows, cols]
-            return (a_ids[rows], a_ord[rows], b_ids[picked], b_ord[picked], sq[rows, picked])
-
-        n = table.num_rows
-        if n == 0 or dim < 1:
-            return pa.Table.from_pylist([], schema=_arrow_schema())
+    def kernel(table: pa.Table) -> pa.Table:
         gi = table.column("_gi")[0].as_py()
-        ta = table.column("_ta")[0].as_py()
-        tb = table.column("_tb")[0].as_py()
-        side = table.column("_side").to_numpy()
-        ids = table.column("_id").to_numpy()
-        ords = table.column("_ord").to_numpy()
-        vec = table.column("_vec").combine_chunks()
-        flat = vec.flatten().to_numpy(zero_copy_only=False).astype(np.float64, copy=False)
-        pts = flat.reshape(n, dim)
-        order = np.argsort(ords, kind="stable")
-        side, ids, ords, pts = side[order], ids[order], ords[order], pts[order]
-        parts = []
-        if ta == tb:
-            sq = block_sq(pts, pts)
-            parts.append(best(ids, ords, ids, ords, sq))
-        else:
-            la, ra = side == 0, side == 1
-            sq = block_sq(pts[la], pts[ra])
-            parts.append(best(ids[la], ords[la], ids[ra], ords[ra], sq))
-            parts.append(best(ids[ra], ords[ra], ids[la], ords[la], sq.T))
-        cols = [np.concatenate([p[i] for p in parts]) for i in range(5)]
-        m = len(cols[0])
-        return pa.table({
-            "_gi": pa.array(np.full(m, gi, dtype=np.int32)),
-            "a_id": pa.array(cols[0].astype(np.int64)),
-            "a_ord": pa.array(cols[1].astype(np.int64)),
-            "b_id": pa.array(cols[2].astype(np.int64)),
-            "b_ord": pa.array(cols[3].astype(np.int64)),
-            "sq": pa.array(cols[4].astype(np.float64)),
-        })
-
-    def _arrow_schema():
-        import pyarrow as pa
-
-        return pa.schema([("_gi", pa.int32()), ("a_id", pa.int64()), ("a_ord", pa.int64()),
-                          ("b_id", pa.int64()), ("b_ord", pa.int64()), ("sq", pa.float64())])
+        side, ids, ords = (table.column(c).to_numpy() for c in ("_side", "_id", "_ord"))
+        x = vectors(table.column("_vec"))
+        left, right = ((ids[side == s], ords[side == s], x[side == s]) for s in (0, 1))
+        within = table.column("_ta")[0] == table.column("_tb")[0]
+        met = [(left, left)] if within else [(left, right), (right, left)]
+        parts = [p for a, b in met for p in _best_later(a, b, keep, (floors or {}).get(gi, 0.0))]
+        a_id, a_ord, b_id, b_ord, sq = (np.concatenate(c) for c in zip(*parts, strict=True)) if parts else ([],) * 5
+        return pa.table({"_gi": pa.array(np.full(len(sq), gi), pa.int32()), "a_id": pa.array(a_id, pa.int64()),
+                         "a_ord": pa.array(a_ord, pa.int64()), "b_id": pa.array(b_id, pa.int64()),
+                         "b_ord": pa.array(b_ord, pa.int64()), "sq": pa.array(sq, pa.float64())})
+
+    return kernel
+
+
+def long_pairs_kernel(most: int, rows: int = 1024) -> Callable[[pa.Table], pa.Table]:
+    """An ``applyInArrow`` function over one tile pair: the lengths of up to
+    ``most`` long point pairs that share no point, found among the first
+    ``rows`` points of each side.  They only serve as a lower bound."""
+
+    def kernel(table: pa.Table) -> pa.Table:
+        side, x = table.column("_side").to_numpy(), vectors(table.column("_vec"))
+        within = not (side == 1).any()
+        left = x[side == 0][:rows]
+        sq = squared_distances(left, left if within else x[side == 1][:rows])
+        if within:
+            sq[np.tril_indices(len(sq))] = -1
+        found = []
+        while sq.size and len(found) < most:
+            i, j = np.unravel_index(sq.argmax(), sq.shape)
+            if sq[i, j] < 0:
+                break
+            found.append(float(sq[i, j]))
+            sq[i], sq[:, j] = -1, -1
+            if within:
+                sq[j], sq[:, i] = -1, -1
+        return pa.table({"_gi": pa.array([table.column("_gi")[0].as_py()] * len(found), pa.int32()),
+                         "sq": pa.array(found, pa.float64())})
 
     return kernel

@@ -9,25 +9,36 @@ the best possible.
 
 Distributed form.  Before the last pair is chosen at most k-2 points are gone,
 so for every point a only its k-1 best *later* partners (by squared distance
-desc, then list order) can ever be needed.  One tiled pass over all pairs
-(:func:`dispersa.operators.kernels.later_partners_kernel`) keeps exactly those
-n(k-1) candidates, and each round is then a grouped top-1 over the candidates
-minus the removed points.  This gives the same picks as the sequential
-algorithm.
+desc, then list order) can ever be needed.  Each round is a grouped top-1 over
+these candidates minus the removed points, which gives the same picks as the
+sequential algorithm.
+
+Small groups find the candidates by comparing all pairs.  Large ones are laid
+out in tiles of nearby points (:mod:`dispersa.operators.tiles`), and most pairs
+of tiles are never opened: q pairs are picked, and each of the first q-1 takes
+away at most two of any 2q-1 pairs that share no point.  So the last pick is at
+least as long as the shortest of these.  Such pairs are looked for in the most
+promising tile pairs; then only tile pairs that can hold one as long are opened.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
+import numpy as np
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from dispersa.operators.groups import IndexedPoints, best_rows, group_rows_schema, index_points
-from dispersa.operators.kernels import PARTNER_SCHEMA, later_partners_kernel
+from dispersa.operators.kernels import PARTNER_SCHEMA, later_partners_kernel, long_pairs_kernel
 from dispersa.operators.pairs import tile_count
+from dispersa.operators.tiles import Tiles, lay_tiles, meet, without_shared_tiles
 
 PARTNER_TILE_ROWS = 2048
+#: Groups with more points are searched by tiles of nearby points.
+TILED_FROM = 10_000
 
 
 def _partner_candidates(ip: IndexedPoints, big: list[int], id_col: str, vec_col: str, ord_col: str,
@@ -53,11 +64,33 @@ def _partner_candidates(ip: IndexedPoints, big: list[int], id_col: str, vec_col:
         # Heavy per-key work on a small shuffle: fix the partition count so
         # adaptive execution does not merge the tile pairs into one task.
         copies = copies.repartition(max(2 * par, min(n_pairs, 20_000)), "_gi", "_ta", "_tb")
-    per_tile = copies.groupBy("_gi", "_ta", "_tb").applyInArrow(
-        later_partners_kernel(keep, ip.dim), PARTNER_SCHEMA
-    )
+    return copies.groupBy("_gi", "_ta", "_tb").applyInArrow(later_partners_kernel(keep), PARTNER_SCHEMA)
+
+
+def long_partners(tiles: Tiles, keep: int, picks: int) -> tuple[DataFrame, float]:
+    """Candidates that can be among the first ``picks`` pairs, and which share of all pairs was compared for them."""
+    needed = 2 * picks - 1
+    most = max(needed, 2 * tiles.points.sparkSession.sparkContext.defaultParallelism)
+    first = {gi: without_shared_tiles(p, most) for gi, p in tiles.pairs.items()}
+    from_each = max(-(-4 * needed // len(p.a)) for p in first.values())
+    found = meet(tiles, first, first_parts=True).select("_gi", "_pair", "_side", "_vec").groupBy("_pair").applyInArrow(
+        long_pairs_kernel(min(needed, from_each)), "_gi int, sq double")
+    lengths: dict[int, list] = {}
+    for r in found.collect():
+        lengths.setdefault(r["_gi"], []).append(r.sq)
+    floors = {gi: sorted(sq, reverse=True)[needed - 1] for gi, sq in lengths.items() if len(sq) >= needed}
+    chosen = {gi: p.where(p.bound >= np.sqrt(floors.get(gi, 0.0))) for gi, p in tiles.pairs.items()}
+    met = meet(tiles, chosen).select(
+        "_gi", F.col("_pair").alias("_ta"), F.when(F.col("_within"), F.col("_pair")).otherwise(-1).alias("_tb"), "_side", "_id", "_ord", "_vec")
+    compared = sum(int(p.points.sum()) for part in (first, chosen) for p in part.values())
+    return (met.groupBy("_gi", "_ta", "_tb").applyInArrow(later_partners_kernel(keep, floors), PARTNER_SCHEMA),
+            compared / sum(int(p.points.sum()) for p in tiles.pairs.values()))
+
+
+def _best_partners(found: DataFrame, keep: int) -> DataFrame:
+    """Of what all tile pairs found for a point, the ``keep`` best."""
     w = Window.partitionBy("_gi", "a_id").orderBy(F.col("sq").desc(), F.col("b_ord").asc())
-    return per_tile.withColumn("_r", F.row_number().over(w)).where(F.col("_r") <= keep).drop("_r")
+    return found.withColumn("_r", F.row_number().over(w)).where(F.col("_r") <= keep).drop("_r")
 
 
 def greedy_matching_rows(points: DataFrame, k: int, id_col: str = "point_id", vec_col: str = "vec",
@@ -67,8 +100,7 @@ def greedy_matching_rows(points: DataFrame, k: int, id_col: str = "point_id", ve
     if k < 1:
         raise ValueError("k must be at least 1")
     ord_col = order_col or id_col
-    keep = tuple(c for c in {ord_col} if c != id_col)
-    ip = indexed or index_points(points, id_col, vec_col, group_col, keep=keep)
+    ip = indexed or index_points(points, id_col, vec_col, group_col, keep=tuple(c for c in {ord_col} if c != id_col))
     spark = points.sparkSession
     picks: dict[int, list] = {}
     small = [g.gi for g in ip.groups if g.n <= k]
@@ -84,8 +116,17 @@ def greedy_matching_rows(points: DataFrame, k: int, id_col: str = "point_id", ve
             picks[gi] = [(i + 1, pid) for i, (_, pid) in enumerate(mine)]
     if not big:
         return ip, picks
-    cands = _partner_candidates(ip, big, id_col, vec_col, ord_col, max(1, k - 1))
-    cands = cands.persist(StorageLevel.MEMORY_AND_DISK)
+    many = {gi: ip.by_gi[gi].n for gi in big if k > 1 and ip.by_gi[gi].n > TILED_FROM}
+    few = [gi for gi in big if gi not in many]
+    keep, found, tiles = max(1, k - 1), [], None
+    if few:
+        found.append(_partner_candidates(ip, few, id_col, vec_col, ord_col, keep))
+    if many:
+        rows = ip.df if len(many) == len(ip.groups) else ip.df.where(F.col("_gi").isin(list(many)))
+        tiles = lay_tiles(rows.select("_gi", F.col(id_col).alias("_id"), F.col(ord_col).cast("bigint").alias("_ord"),
+                                      F.col(vec_col).alias("_vec")), many)
+        found.append(long_partners(tiles, keep, k // 2)[0])
+    cands = _best_partners(reduce(DataFrame.unionByName, found), keep).persist(StorageLevel.MEMORY_AND_DISK)
     removed: dict[int, list] = {gi: [] for gi in big}
     for gi in big:
         picks[gi] = []
@@ -118,6 +159,8 @@ def greedy_matching_rows(points: DataFrame, k: int, id_col: str = "point_id", ve
                 picks[gi].append((len(picks[gi]) + 1, row["f"]["i"]))
     finally:
         cands.unpersist()
+        if tiles:
+            tiles.cached.unpersist()
     return ip, picks
 
 

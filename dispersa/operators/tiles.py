@@ -4,7 +4,8 @@ Some points become centers, every other point joins the tile of its nearest
 one, and each tile keeps its size and radius.  Two tiles can't hold a pair that
 is farther apart than their centers plus both radii.  So a search for the
 farthest pair first opens the tile pairs with the largest bounds and then only
-those whose bound exceeds the best distance found.
+those whose bound exceeds the best distance found.  A search for several long
+pairs (:mod:`dispersa.operators.matching`) does the same.
 """
 
 from __future__ import annotations
@@ -17,6 +18,7 @@ import pyarrow as pa
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from dispersa.operators.probes import squared_distances
 
@@ -75,7 +77,50 @@ def with_tile(points: DataFrame, centers: dict[int, np.ndarray]) -> DataFrame:
                     tile[some], radius[some] = sq.argmin(axis=1), np.sqrt(sq.min(axis=1))
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(tile), pa.array(radius)], [*batch.schema.names, "_tile", "_r"])
 
-    return points.select("_gi", "_id", "_vec").mapInArrow(placed, "_gi int, _id bigint, _vec array<double>, _tile int, _r double")
+    return points.mapInArrow(placed, T.StructType([*points.schema, T.StructField("_tile", T.IntegerType()), T.StructField("_r", T.DoubleType())]))
+
+
+@dataclass
+class Tiles:
+    """Points with ``_tile`` and ``_part`` (a large tile is dealt out to several
+    tasks), and each group's tile pairs by falling bound."""
+
+    points: DataFrame
+    cached: DataFrame
+    parts: dict[tuple[int, int], int]
+    pairs: dict[int, TilePairs]
+
+
+def lay_tiles(points: DataFrame, sizes: dict[int, int]) -> Tiles:
+    """Tiles of each group (``_gi``) with the given size; ``cached`` is for the caller to unpersist."""
+    centers = draw_centers(points, sizes)
+    for gi in set(sizes).difference(centers):  # the draw can miss a small group
+        centers[gi] = np.zeros((1, len(points.where(F.col("_gi") == gi).first()["_vec"])))
+    tiled = with_tile(points, centers).persist(StorageLevel.MEMORY_AND_DISK)
+    pairs, parts = {}, {}
+    facts: dict[int, list] = {}
+    for r in tiled.groupBy("_gi", "_tile").agg(F.count("*").alias("n"), F.max("_r").alias("r")).collect():
+        facts.setdefault(r["_gi"], []).append((r["_tile"], r.n, r.r))
+        parts[r["_gi"], r["_tile"]] = -(-r.n // TASK_POINTS)
+    for gi, tiles in facts.items():
+        place, n, radius = (np.array(v) for v in zip(*tiles, strict=True))
+        found = tile_pairs(centers[gi][place], radius, n)
+        pairs[gi] = TilePairs(place[found.a], place[found.b], found.bound, found.points)
+    table = points.sparkSession.createDataFrame([(*key, n) for key, n in parts.items()], "_gi int, _tile int, _parts int")
+    dealt = tiled.join(F.broadcast(table), ["_gi", "_tile"]).withColumn("_part", F.pmod(F.xxhash64("_id"), "_parts").cast("int"))
+    return Tiles(dealt, tiled, parts, pairs)
+
+
+def without_shared_tiles(pairs: TilePairs, most: int) -> TilePairs:
+    """Up to ``most`` tile pairs of which no two have a tile in common, those with the largest bounds first."""
+    used, chosen = set(), []
+    for i, (a, b) in enumerate(zip(pairs.a.tolist(), pairs.b.tolist(), strict=True)):
+        if len(chosen) == most:
+            break
+        if a not in used and b not in used:
+            used.update((a, b))
+            chosen.append(i)
+    return pairs.where(np.array(chosen, int))
 
 
 def _farthest(table: pa.Table) -> pa.Table:
@@ -100,23 +145,37 @@ def _farthest(table: pa.Table) -> pa.Table:
                      "id_a": pa.array([best[1]] if found else [], pa.int64()), "id_b": pa.array([best[2]] if found else [], pa.int64())})
 
 
-def _open(tiled: DataFrame, chosen: dict[int, TilePairs], parts: dict[tuple[int, int], int]) -> dict[int, tuple]:
-    """The farthest pair of each group among the chosen tile pairs."""
-    rows = []
+def meet(tiles: Tiles, chosen: dict[int, TilePairs], first_parts: bool = False) -> DataFrame | None:
+    """The points of the chosen tile pairs, once for each pair they belong to.
+
+    Adds ``_pair``, ``_side`` and ``_within`` (a tile's part meets itself, with
+    side 0 only).  ``first_parts`` takes one part of each tile.
+    """
+    rows, key = [], 0
     for gi, pairs in chosen.items():
         for a, b in zip(pairs.a.tolist(), pairs.b.tolist(), strict=True):
-            for i in range(parts[gi, a]):  # a large tile is dealt out to several tasks
-                for j in range(i if a == b else 0, parts[gi, b]):
-                    key = len(rows) // 2
-                    rows.append((gi, a, i, key, 0))
-                    rows.append((gi, b, j, key, 1) if (a, i) != (b, j) else (gi, -1, 0, key, 1))
+            for i in range(1 if first_parts else tiles.parts[gi, a]):
+                for j in range(i if a == b else 0, 1 if first_parts else tiles.parts[gi, b]):
+                    within = (a, i) == (b, j)
+                    rows.append((gi, a, i, key, 0, within))
+                    if not within:
+                        rows.append((gi, b, j, key, 1, within))
+                    key += 1
     if not rows:
+        return None
+    spark = tiles.points.sparkSession
+    table = spark.createDataFrame(rows, "_gi int, _tile int, _part int, _pair int, _side int, _within boolean")
+    tasks = min(key, max(2 * spark.sparkContext.defaultParallelism, key // 32))
+    return tiles.points.join(F.broadcast(table), ["_gi", "_tile", "_part"]).repartition(tasks, "_pair")
+
+
+def _open(tiles: Tiles, chosen: dict[int, TilePairs]) -> dict[int, tuple]:
+    """The farthest pair of each group among the chosen tile pairs."""
+    met = meet(tiles, chosen)
+    if met is None:
         return {}
-    spark = tiled.sparkSession
-    table = spark.createDataFrame(rows, "_gi int, _tile int, _part int, _pair int, _side int").where("_tile >= 0")
-    tasks = min(len(rows) // 2, max(2 * spark.sparkContext.defaultParallelism, len(rows) // 64))
-    met = tiled.join(F.broadcast(table), ["_gi", "_tile", "_part"]).select("_gi", "_pair", "_side", "_id", "_vec").repartition(tasks, "_pair")
-    found = met.groupBy("_pair").applyInArrow(_farthest, "_gi int, sq double, id_a bigint, id_b bigint")
+    found = met.select("_gi", "_pair", "_side", "_id", "_vec").groupBy("_pair").applyInArrow(
+        _farthest, "_gi int, sq double, id_a bigint, id_b bigint")
     best = found.groupBy("_gi").agg(F.min(F.struct((-F.col("sq")).alias("neg"), "id_a", "id_b")).alias("m")).collect()
     return {r["_gi"]: (-r.m.neg, r.m.id_a, r.m.id_b) for r in best}
 
@@ -130,32 +189,18 @@ def farthest_by_tiles(points: DataFrame, sizes: dict[int, int], known: dict[int,
     def better(p: tuple, q: tuple) -> tuple:
         return min(p, q, key=lambda t: (-t[0], t[1], t[2]))
 
-    centers = draw_centers(points, sizes)
-    for gi in set(sizes).difference(centers):  # the draw can miss a small group
-        centers[gi] = np.zeros((1, len(points.where(F.col("_gi") == gi).first()["_vec"])))
-    tiled = with_tile(points, centers).persist(StorageLevel.MEMORY_AND_DISK)
+    tiles = lay_tiles(points.select("_gi", "_id", "_vec"), sizes)
     try:
-        pairs, parts, best = {}, {}, dict(known)
-        facts: dict[int, list] = {}
-        for r in tiled.groupBy("_gi", "_tile").agg(F.count("*").alias("n"), F.max("_r").alias("r")).collect():
-            facts.setdefault(r["_gi"], []).append((r["_tile"], r.n, r.r))
-            parts[r["_gi"], r["_tile"]] = -(-r.n // TASK_POINTS)
-        for gi, tiles in facts.items():
-            place, n, radius = (np.array(v) for v in zip(*tiles, strict=True))
-            found = tile_pairs(centers[gi][place], radius, n)
-            pairs[gi] = TilePairs(place[found.a], place[found.b], found.bound, found.points)
-        table = points.sparkSession.createDataFrame([(*key, n) for key, n in parts.items()], "_gi int, _tile int, _parts int")
-        tiled_parts = tiled.join(F.broadcast(table), ["_gi", "_tile"]).withColumn("_part", F.pmod(F.xxhash64("_id"), "_parts").cast("int"))
-        compared = 0
+        best, compared = dict(known), 0
         first = 2 * points.sparkSession.sparkContext.defaultParallelism
         for some in (slice(0, first), slice(first, None)):
             chosen = {}
-            for gi, p in pairs.items():
+            for gi, p in tiles.pairs.items():
                 rest = TilePairs(p.a[some], p.b[some], p.bound[some], p.points[some])
                 chosen[gi] = rest.where(rest.bound >= np.sqrt(best[gi][0]))
                 compared += int(chosen[gi].points.sum())
-            for gi, pair in _open(tiled_parts, chosen, parts).items():
+            for gi, pair in _open(tiles, chosen).items():
                 best[gi] = better(best[gi], pair)
         return best, compared / max(1, sum(n * (n - 1) // 2 for n in sizes.values()))
     finally:
-        tiled.unpersist()
+        tiles.cached.unpersist()

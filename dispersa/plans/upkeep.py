@@ -53,42 +53,55 @@ def expand_sites(points: DataFrame, sites: DataFrame, k: int, output_dir: str, r
     return kcenter.add_sites(points.join(isolated, "point_id", "left_anti"), sites, k)
 
 
+def _newest(spark: SparkSession, folder: str, batches: list[int]) -> DataFrame:
+    """Each day's rows from the last of the batches that has the day."""
+    rows = spark.read.option("basePath", folder).parquet(*(f"{folder}/batch={b}" for b in batches))
+    return rows.join(rows.groupBy("day").agg(F.max("batch").alias("batch")), ["day", "batch"], "left_semi").drop("batch")
+
+
+def _select_daily(coresets: DataFrame, since: DataFrame, k: int) -> DataFrame:
+    """``day, rank, point_id, mean_dist``: for each day from the first of ``since``
+    on, k distant points among the coresets up to that day."""
+    spark = coresets.sparkSession
+    listed = coresets.withColumn("place", F.unix_date("day").cast("bigint") * k + F.col("rank"))
+    days = coresets.select(F.col("day").alias("until")).distinct().join(F.broadcast(since.agg(F.min("day").alias("first"))), F.col("until") >= F.col("first"))
+    so_far = _written(listed.join(days, F.col("day") <= F.col("until")).select(
+        F.col("until").alias("day"), "point_id", "vec", "place"), work_dir(spark, "daily-coresets"))
+    chosen = matching.greedy_matching(so_far, k, order_col="place", group_col="day")
+    score = pairs.mean_pairwise_distance(so_far.join(F.broadcast(chosen), ["day", "point_id"]), group_col="day")
+    return chosen.join(score, "day").select("day", "rank", "point_id", "mean_dist")
+
+
 def daily_diversity(spark: SparkSession, input_path: str, k: int, table_dir: str, dim: int = 8) -> DataFrame:
     """``day, rank, point_id, mean_dist``: after each day's delivery, the k
     mutually distant points among all days' coresets so far.
 
     Files that an earlier run loaded are skipped.  A run is one batch: its
-    points, the coresets of the days it touches, and the names of its files,
-    written last.  A run that broke off has no names, and the next one writes
-    its batch anew.  A malformed line fails the job.
+    points, the coresets of the days it touches, the selections from the first
+    of these days on, and the names of its files, written last.  A run that
+    broke off has no names, and the next one writes its batch anew.  A malformed
+    line fails the job.
     """
     lines = spark.read.parquet(input_path)
     done = ingest.loaded_files(spark, table_dir)
     new = lines if done is None else lines.join(tables.broadcast_if_small(done), "file_name", "left_anti")
+    batches = complete_batches(spark, f"{table_dir}/progress")
     if not new.isEmpty():
-        batch = max(complete_batches(spark, f"{table_dir}/progress"), default=-1) + 1
+        batch = max(batches, default=-1) + 1
+        batches.append(batch)
         L.read_points(new, dim, keep=("arrived_at",)).select(
             F.col("id").alias("point_id"), "vec", utc_date("arrived_at").alias("day")
         ).write.mode("overwrite").parquet(f"{table_dir}/points/batch={batch}")
-        points = spark.read.parquet(*(f"{table_dir}/points/batch={b}"
-                                      for b in [*complete_batches(spark, f"{table_dir}/progress"), batch]))
+        points = spark.read.parquet(*(f"{table_dir}/points/batch={b}" for b in batches))
         touched = spark.read.parquet(f"{table_dir}/points/batch={batch}").select("day").distinct()
         kcenter.farthest_first(points.join(F.broadcast(touched), "day", "left_semi"), k, group_col="day").to_df().select(
             "day", "rank", "point_id", "vec").write.mode("overwrite").parquet(f"{table_dir}/coresets/batch={batch}")
+        _select_daily(_newest(spark, f"{table_dir}/coresets", batches), touched, k).write.mode("overwrite").parquet(
+            f"{table_dir}/selections/batch={batch}")
         new.select("file_name").distinct().write.mode("overwrite").parquet(f"{table_dir}/progress/batch={batch}")
-    coresets = None
-    for b in complete_batches(spark, f"{table_dir}/progress"):  # a later batch replaces the days it touched
-        own = spark.read.parquet(f"{table_dir}/coresets/batch={b}")
-        coresets = own if coresets is None else coresets.join(own.select("day").distinct(), "day", "left_anti").unionByName(own)
-    if coresets is None:
+    if not batches:
         return spark.createDataFrame([], "day date, rank int, point_id bigint, mean_dist double")
-    listed = coresets.withColumn("place", F.unix_date("day").cast("bigint") * k + F.col("rank"))
-    days = coresets.select(F.col("day").alias("until")).distinct()
-    so_far = _written(listed.join(days, F.col("day") <= F.col("until")).select(
-        F.col("until").alias("day"), "point_id", "vec", "place"), work_dir(spark, "daily-coresets"))
-    chosen = matching.greedy_matching(so_far, k, order_col="place", group_col="day")
-    score = pairs.mean_pairwise_distance(so_far.join(F.broadcast(chosen), ["day", "point_id"]), group_col="day")
-    return chosen.join(score, "day").select("day", "rank", "point_id", "mean_dist")
+    return _newest(spark, f"{table_dir}/selections", batches).select("day", "rank", "point_id", "mean_dist")
 
 
 # ---------------------------------------------------------------- reports

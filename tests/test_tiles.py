@@ -5,7 +5,7 @@ from __future__ import annotations
 import numpy as np
 import pytest
 
-from dispersa.operators import diameter, groups, pairs, probes, tiles
+from dispersa.operators import diameter, diversity, groups, kcenter, matching, pairs, probes, tiles
 
 
 def table(spark, vectors, ids=None, group=None):
@@ -109,3 +109,71 @@ def test_a_million_excluded_ids(spark):
     excluded = spark.range(2, 1_000_002).where("id <> 3")
     assert [tuple(r) for r in diameter.farthest_pair(points, exclude=excluded).collect()] == [(1, 2_000_000, 7.0)]
     assert [tuple(r) for r in diameter.farthest_pair(points, exclude=[2, 4]).collect()] == [(1, 2_000_000, 7.0)]
+
+
+def brute_matching(x, k):
+    """Places of the picked points, by the full matrix of distances."""
+    sq = probes.squared_distances(x, x)
+    sq[np.tril_indices(len(x))] = -1
+    picks = []
+    for _ in range(k // 2):
+        a, b = np.unravel_index(sq.argmax(), sq.shape)
+        picks += [int(a), int(b)]
+        for i in (a, b):
+            sq[i], sq[:, i] = -1, -1
+    return picks + ([min(set(range(len(x))).difference(picks))] if k % 2 else [])
+
+
+@pytest.mark.parametrize(("k", "task_points"), [(2, 4096), (9, 100), (40, 4096)])
+def test_matching_by_tiles_picks_the_same_pairs(spark, monkeypatch, k, task_points):
+    """Made-up clusters with ties: a third of the rows is there twice."""
+    monkeypatch.setattr(tiles, "TASK_POINTS", task_points)
+    monkeypatch.setattr(matching, "TILED_FROM", 500)
+    rng = np.random.default_rng(7)
+    x = np.round(rng.standard_normal((6, 8))[rng.integers(0, 6, 2400)] * 10 + rng.standard_normal((2400, 8)), 1)
+    x[1600:] = x[:800]
+    group = np.repeat([0, 1, 2], [1400, 900, 100])
+    got = matching.greedy_matching(table(spark, x, group=group).withColumnRenamed("_gi", "g"), k, group_col="g").orderBy("g", "rank").collect()
+    for g in (0, 1, 2):
+        places = np.flatnonzero(group == g)
+        assert [r.point_id for r in got if r.g == g] == places[brute_matching(x[places], k)].tolist()
+
+
+def test_matching_leaves_most_tile_pairs_closed(spark):
+    rng = np.random.default_rng(8)
+    x = rng.standard_normal((6, 8))[rng.integers(0, 6, 12_000)] * 10 + rng.standard_normal((12_000, 8))
+    points = table(spark, x).selectExpr("_gi", "point_id as _id", "point_id as _ord", "vec as _vec")
+    laid = tiles.lay_tiles(points, {0: len(x)})
+    found, share = matching.long_partners(laid, 7, 4)
+    assert share < 0.2
+    assert found.count() < 7 * len(x)
+    laid.cached.unpersist()
+
+
+def test_traversal_in_tasks_equals_rounds(spark, monkeypatch):
+    rng = np.random.default_rng(9)
+    x = np.round(rng.uniform(0, 9, (600, 2)))  # many ties and repeated places
+    group = np.repeat([0, 1, 2], [400, 190, 10])
+    points = table(spark, x, rng.permutation(600), group).withColumnRenamed("_gi", "g")
+    results = []
+    for values in (kcenter.TASK_VALUES, 400, 0):  # all groups in tasks, some, none
+        monkeypatch.setattr(kcenter, "TASK_VALUES", values)
+        results.append([[tuple(r) for r in found.collect()] for found in (
+            kcenter.farthest_first(points, 12, group_col="g").to_df().orderBy("g", "rank"),
+            kcenter.farthest_first(points, 12, group_col="g", final_radius=True).to_df().orderBy("g", "rank"),
+            kcenter.center_table(points, 12, group_col="g").orderBy("_gi", "rank"))])
+    assert results[0] == results[1] == results[2] and len(results[0][2]) > 24
+
+
+def test_a_thousand_blocks_merged_level_by_level(spark):
+    rng = np.random.default_rng(10)
+    x = rng.standard_normal((12_000, 3))
+    x[77], x[5000] = (90, 0, 0), (-90, 0, 0)
+    points = table(spark, x)
+    core = diversity.merged_coreset(points, 4, 1000, "point_id", "vec", merge=10)
+    assert core.groupBy("_gi").count().where("count > 4").isEmpty() and 4 <= core.count() <= 40
+    picks = [r.point_id for r in diversity.maximize_diversity(points, 4, 1000, merge=10).orderBy("rank").collect()]
+    assert picks[:2] == [77, 5000] and len(set(picks)) == 4
+    sizes = {r.block: r["count"] for r in diversity.with_blocks(points, 1000)[0].groupBy("block").count().collect()}
+    plain = {r.block: r["count"] for r in diversity.kcenter_coreset(points, 4, 1000).groupBy("block").count().collect()}
+    assert plain == {block: min(4, n) for block, n in sizes.items()} and len(plain) == 1000
