@@ -1,8 +1,9 @@
 """Parsing, validation and quality reports over the raw line tables.
 
 ``record_lines`` holds labeled-record text lines and ``point_lines`` holds
-point text lines, one row per line with its file and line number.  Each
-function takes ``(spark, folder)``; validation reports also write their typed
+point text lines, one row per line with its file and line number; both can be
+malformed.  The strict readers take ``record_feed`` and ``point_feed``, which
+are delivered clean.  Each function takes ``(spark, folder)``; validation reports also write their typed
 rows and quarantine under a fresh folder of the session's work area.
 """
 
@@ -29,7 +30,7 @@ def _points(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def read_labeled_records(spark: SparkSession, folder: str) -> DataFrame:
-    return L.read_labeled_records(_records(spark, folder))
+    return L.read_labeled_records(tables.load(spark, folder, "record_feed"))
 
 
 def read_points(spark: SparkSession, folder: str) -> DataFrame:

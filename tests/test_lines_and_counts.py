@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from dispersa.operators import counts, partitioning, sketches
 from dispersa.plans import jobs
+from dispersa.plans import lines as reports
 from dispersa.sources import ingest
 from dispersa.sources import lines as L
 from dispersa.streaming import jobs as streams
@@ -60,6 +61,15 @@ def test_strict_record_reader_fails_on_dirty_input(spark):
         L.read_labeled_records(record_lines(spark, ["1 a", "x b"])).count()
 
 
+def test_strict_record_report_reads_the_clean_feed(spark, scratch):
+    record_lines(spark, ["x b"]).write.parquet(f"{scratch}/record_lines.parquet")
+    record_lines(spark, ["1 a", "+5  b", "1 a"]).write.parquet(f"{scratch}/record_feed.parquet")
+    assert sorted(map(tuple, reports.read_labeled_records(spark, scratch).collect())) == [(1000, 1, "a"), (1001, 5, ""), (1002, 1, "a")]
+    record_lines(spark, ["7"]).write.mode("append").parquet(f"{scratch}/record_feed.parquet")
+    with pytest.raises(Exception, match="missing_label"):
+        reports.read_labeled_records(spark, scratch).count()
+
+
 def test_point_line_rules(spark):
     values = ["1,2,", "1e0, 2", "1,,2", "x,y", "", "1,NaN", "1,2,3,4,5,6,7,8", "1,2,3,4,5,6,7,Infinity",
               ".5,5.,-1E-3,+2,0,0,0,0", ",,,"]
