@@ -34,7 +34,7 @@ def read_labeled_records(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def read_points(spark: SparkSession, folder: str) -> DataFrame:
-    return L.read_points(_points(spark, folder))
+    return L.read_points(tables.load(spark, folder, "point_feed"))
 
 
 def validate_record_lines(spark: SparkSession, folder: str, output_dir: str | None = None) -> DataFrame:

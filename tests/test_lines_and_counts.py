@@ -86,6 +86,15 @@ def test_point_line_rules(spark):
         L.read_points(point_lines(spark, ["1,2", "1,,2"])).count()
 
 
+def test_strict_point_report_reads_the_clean_feed(spark, scratch):
+    point_lines(spark, ["1,,2"]).write.parquet(f"{scratch}/point_lines.parquet")
+    point_lines(spark, ["1,2,", "1e0, Infinity,3"]).write.parquet(f"{scratch}/point_feed.parquet")
+    assert sorted(map(tuple, reports.read_points(spark, scratch).collect())) == [(2000, [1, 2]), (2001, [1, math.inf, 3])]
+    point_lines(spark, ["x"]).write.mode("append").parquet(f"{scratch}/point_feed.parquet")
+    with pytest.raises(Exception, match="bad_number"):
+        reports.read_points(spark, scratch).count()
+
+
 def test_text_files_line_numbers(spark, scratch):
     # Made-up record files for the test.
     os.makedirs(f"{scratch}/in")
