@@ -111,6 +111,14 @@ FROM ({_RECORD_PIECES})
 WHERE value <> '' AND len(p) >= 2 AND regexp_full_match(p[1], '[+-]?[0-9]+') AND TRY_CAST(p[1] AS BIGINT) IS NOT NULL
 """
 
+READ_LABELED_RECORDS_SQL = f"""
+SELECT line_uid, id, label FROM (
+  SELECT line_uid, TRY_CAST(p[1] AS BIGINT) AS id, p[2] AS label,
+         CASE WHEN {_RECORD_REASON} IS NOT NULL THEN error('malformed labeled-record line ' || line_uid) ELSE true END AS good
+  FROM ({_RECORD_PIECES.replace("record_lines", "record_feed")}))
+WHERE good
+"""
+
 VALID_LINE_CLASS_COUNTS_SQL = f"""
 SELECT label, count(*) AS n FROM ({VALID_RECORD_LINES_SQL}) GROUP BY label
 """

@@ -43,7 +43,8 @@ def scratch(tmp_path) -> str:
     return str(tmp_path)
 
 
-TABLES = ("labeled_records", "record_lines", "point_lines", "geo_points", "feature_points", "geo_probes")
+TABLES = ("labeled_records", "record_lines", "point_lines", "geo_points", "feature_points", "geo_probes",
+          "record_feed", "point_feed")
 
 
 def duck(folder: str):
