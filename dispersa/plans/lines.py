@@ -145,6 +145,13 @@ FROM (SELECT *, CASE WHEN rtrim(value, ',') = '' THEN []::VARCHAR[]
       FROM point_lines)
 """
 
+READ_POINTS_SQL = f"""
+SELECT line_uid AS id, v AS vec FROM (
+  SELECT *, CASE WHEN bad OR len(p) < 1 THEN error('unparseable point line ' || line_uid) ELSE true END AS good
+  FROM ({_POINT_PARSE.replace("point_lines", "point_feed")}))
+WHERE good
+"""
+
 _POINT_REASON = """
 CASE WHEN value = '' THEN 'empty' WHEN bad THEN 'bad_number' WHEN len(p) <> 8 THEN 'wrong_dimension'
      WHEN len(list_filter(v, lambda x: isnan(x) OR isinf(x))) > 0 THEN 'non_finite' END

@@ -41,6 +41,7 @@ CASES = [
     ("probe_cluster_stats", points.probe_cluster_stats, points.PROBE_CLUSTER_STATS_SQL),
     ("probe_eccentricity", points.probe_eccentricity, points.PROBE_ECCENTRICITY_SQL),
     ("read_labeled_records", lines.read_labeled_records, lines.READ_LABELED_RECORDS_SQL),
+    ("read_points", lines.read_points, lines.READ_POINTS_SQL),
     ("validate_record_lines", lines.validate_record_lines, lines.VALIDATE_RECORD_LINES_SQL),
     ("record_file_quality", lines.record_file_quality, lines.RECORD_FILE_QUALITY_SQL),
     ("validate_point_lines", lines.validate_point_lines, lines.VALIDATE_POINT_LINES_SQL),
