@@ -177,3 +177,25 @@ def test_a_thousand_blocks_merged_level_by_level(spark):
     sizes = {r.block: r["count"] for r in diversity.with_blocks(points, 1000)[0].groupBy("block").count().collect()}
     plain = {r.block: r["count"] for r in diversity.kcenter_coreset(points, 4, 1000).groupBy("block").count().collect()}
     assert plain == {block: min(4, n) for block, n in sizes.items()} and len(plain) == 1000
+
+
+@pytest.mark.parametrize("offset", [0.0, 1e6])
+def test_whole_tiles_reduce_every_pair_exactly(spark, monkeypatch, offset):
+    """Lattice points, many of them equal, have many distances on the edge of a bin."""
+    rng = np.random.default_rng(3)
+    x = np.vstack([rng.integers(0, 9, (700, 3)), rng.normal(0, 1e-5, (300, 3))]) + offset
+    monkeypatch.setattr(pairs, "TILE_COORDINATES", 1000)
+    points = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "point_id bigint, vec array<double>")
+    i, j = np.triu_indices(len(x), 1)
+    dist = np.sqrt(((x[i] - x[j]) ** 2).sum(axis=1))
+    bins, n = np.unique(np.floor(dist), return_counts=True)
+    assert sorted(map(tuple, pairs.pairwise_distance_histogram(points).collect())) == list(zip(bins.tolist(), n.tolist(), strict=True))
+    assert pairs.mean_pairwise_distance(points).first().mean_dist == pytest.approx(dist.mean(), rel=1e-11)
+
+
+def test_large_tiles_keep_copies_few(spark):
+    """Each point is copied once for each tile, so tiles must not be small."""
+    points = spark.range(300_000).selectExpr("id as point_id", "array(double(id), 0d, 0d, 0d) as vec")
+    met = pairs.tile_meetings(pairs.index_points(points, "point_id", "vec"), "point_id", "vec")
+    copies, most = met.selectExpr("sum(size(ids_a) + if(ids_b is null, 0, size(ids_b)))", "max(size(ids_a))").first()
+    assert copies <= 40 * 300_000 and most <= pairs.TILE_COORDINATES // 4
