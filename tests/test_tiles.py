@@ -191,6 +191,8 @@ def test_whole_tiles_reduce_every_pair_exactly(spark, monkeypatch, offset):
     bins, n = np.unique(np.floor(dist), return_counts=True)
     assert sorted(map(tuple, pairs.pairwise_distance_histogram(points).collect())) == list(zip(bins.tolist(), n.tolist(), strict=True))
     assert pairs.mean_pairwise_distance(points).first().mean_dist == pytest.approx(dist.mean(), rel=1e-11)
+    listed = pairs.pairwise_distances(points).toPandas().sort_values(["id_a", "id_b"])
+    assert (listed.id_a == i).all() and (listed.id_b == j).all() and (listed.dist == dist).all()
 
 
 def test_large_tiles_keep_copies_few(spark):
