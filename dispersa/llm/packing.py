@@ -96,6 +96,13 @@ class Encoder:
         return [self.whole([f" {w}"])[0] if w in odd else next(parts) for w in words]
 
 
+@lru_cache(maxsize=1)
+def encoder_for(tokenizer_file: str) -> Encoder:
+    """The encoder that all tasks of a Python worker use, one after the other.
+    With one for each task, the words of earlier ones would stay in memory."""
+    return Encoder(tokenizer_file)
+
+
 def piece_lengths(n: int, longest: int) -> list[int]:
     """Powers of two that add up to n, longest first."""
     rest = n % longest
@@ -120,7 +127,7 @@ def pack(docs: DataFrame, tokenizer_file: str, id_col: str = "doc_id", text_col:
 
     @F.pandas_udf("length array<long>, start array<long>, ids_crc32 array<long>, doc_tokens long" + ", ids array<int>" * with_ids)
     def cut(parts: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        encoder = Encoder(tokenizer_file)
+        encoder = encoder_for(tokenizer_file)
         for chunk in (c for part in parts for c in chunks(part)):
             rows = []
             for stream in encoder.encode(chunk):

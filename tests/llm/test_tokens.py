@@ -74,3 +74,11 @@ def test_packing_needs_a_power_of_two(make_docs, tokenizer_dir):
     with pytest.raises(ValueError, match="power of two"):
         packing.pack(make_docs((1, "a")), f"{tokenizer_dir}/byte_bpe_50k.json", longest=1000)
     assert packing.pack(make_docs(), f"{tokenizer_dir}/byte_bpe_50k.json").count() == 0
+
+
+def test_tasks_of_a_worker_share_one_encoder(tokenizer_dir):
+    """Otherwise the words that earlier tasks remembered pile up in its memory."""
+    first = packing.encoder_for(f"{tokenizer_dir}/byte_bpe_50k.json")
+    ids = first.encode(["one more word", "word, word"])
+    again = packing.encoder_for(f"{tokenizer_dir}/byte_bpe_50k.json")
+    assert again is first and again.encode(["one more word", "word, word"]) == ids == first.whole(["one more word", "word, word"])
