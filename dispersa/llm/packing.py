@@ -13,11 +13,13 @@ import json
 import re
 import zlib
 from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import lru_cache
 from itertools import accumulate
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import tiktoken
 import tokenizers
 from pyspark.sql import DataFrame
@@ -30,6 +32,8 @@ WORD_START = re.compile(r"(?<=\S) ")
 #: How byte-level tokenizers cut texts before they merge.
 BYTE_LEVEL_WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 LOOSE_SPACE = re.compile(r"\s ")
+#: Words remembered by a task: fewer than elsewhere, as each comes with its token ids.
+PACKED_WORDS = 150_000
 
 
 @lru_cache(maxsize=4)
@@ -73,7 +77,8 @@ class Encoder:
             self.merger = tiktoken.Encoding("words", pat_str=BYTE_LEVEL_WORDS, mergeable_ranks=ranks, special_tokens={})
             self.starts = np.zeros(max(ranks.values()) + 1, bool)
             self.starts[[i for token, i in ranks.items() if token.startswith(b" ")]] = True
-        self.known = KnownWords(self.merge, lambda w: w[-1] in ".," and w[-2].isalpha(), lambda c: self.whole([c])[0])
+        self.known = KnownWords(self.merge, lambda w: w[-1] in ".," and w[-2].isalpha(), lambda c: self.whole([c])[0],
+                                room=PACKED_WORDS)
 
     def encode(self, texts: list[str]) -> list[bytes]:
         if not self.by_word:
@@ -103,6 +108,18 @@ def encoder_for(tokenizer_file: str) -> Encoder:
     return Encoder(tokenizer_file)
 
 
+@contextmanager
+def lent_encoder(tokenizer_file: str) -> Iterator[Encoder]:
+    """The worker's encoder for one task.  Its words are forgotten at the end,
+    as the worker goes on to other work that needs the memory."""
+    encoder = encoder_for(tokenizer_file)
+    try:
+        yield encoder
+    finally:
+        encoder.known.clear()
+        pa.default_memory_pool().release_unused()
+
+
 def piece_lengths(n: int, longest: int) -> list[int]:
     """Powers of two that add up to n, longest first."""
     rest = n % longest
@@ -127,16 +144,16 @@ def pack(docs: DataFrame, tokenizer_file: str, id_col: str = "doc_id", text_col:
 
     @F.pandas_udf("length array<long>, start array<long>, ids_crc32 array<long>, doc_tokens long" + ", ids array<int>" * with_ids)
     def cut(parts: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        encoder = encoder_for(tokenizer_file)
-        for chunk in (c for part in parts for c in chunks(part)):
-            rows = []
-            for stream in encoder.encode(chunk):
-                stream += end
-                lengths = piece_lengths(len(stream) // 4, longest)
-                starts = [0, *accumulate(lengths)][:-1]
-                crcs = [zlib.crc32(stream[4 * a:4 * (a + n)]) for a, n in zip(starts, lengths, strict=True)]
-                rows.append((lengths, starts, crcs, len(stream) // 4, *[np.frombuffer(stream, "<i4")] * with_ids))
-            yield pd.DataFrame(rows, columns=["length", "start", "ids_crc32", "doc_tokens", *["ids"] * with_ids])
+        with lent_encoder(tokenizer_file) as encoder:
+            for chunk in (c for part in parts for c in chunks(part)):
+                rows = []
+                for stream in encoder.encode(chunk):
+                    stream += end
+                    lengths = piece_lengths(len(stream) // 4, longest)
+                    starts = [0, *accumulate(lengths)][:-1]
+                    crcs = [zlib.crc32(stream[4 * a:4 * (a + n)]) for a, n in zip(starts, lengths, strict=True)]
+                    rows.append((lengths, starts, crcs, len(stream) // 4, *[np.frombuffer(stream, "<i4")] * with_ids))
+                yield pd.DataFrame(rows, columns=["length", "start", "ids_crc32", "doc_tokens", *["ids"] * with_ids])
 
     pieces = docs.select(column(id_col).alias("doc_id"), cut(F.coalesce(column(text_col), F.lit(""))).alias("doc")).select(
         "doc_id", "doc", F.explode(F.arrays_zip("doc.start", "doc.length", "doc.ids_crc32")).alias("piece"))

@@ -45,14 +45,16 @@ class KnownWords(dict):
     of the rest plus ``value_of`` the character.
     """
 
-    def __init__(self, encode: Callable[[list[str]], Iterable], ends_apart: Callable[[str], bool], value_of: Callable[[str], Any]):
+    def __init__(self, encode: Callable[[list[str]], Iterable], ends_apart: Callable[[str], bool], value_of: Callable[[str], Any],
+                 room: int = REMEMBERED_WORDS):
         super().__init__()
+        self.room = room
         self.encode, self.ends_apart, self.value_of = encode, ends_apart, lru_cache(maxsize=1000)(value_of)
 
     def learn(self, words: set[str]) -> None:
         new = words.difference(self)
-        if len(self) + len(new) > REMEMBERED_WORDS:  # those met first are the frequent ones
-            stay = dict(islice(self.items(), REMEMBERED_WORDS // 2)) | {w: self[w] for w in words.difference(new)}
+        if len(self) + len(new) > self.room:  # those met first are the frequent ones
+            stay = dict(islice(self.items(), self.room // 2)) | {w: self[w] for w in words.difference(new)}
             self.clear()
             self.update(stay)
         ends = [w for w in new if len(w) > 1 and self.ends_apart(w)]

@@ -11,7 +11,7 @@ import sentencepiece
 import tokenizers
 from pyspark.sql import functions as F
 
-from dispersa.llm import packing, pieces, token_counts
+from dispersa.llm import packing, pieces, text, token_counts
 
 
 @pytest.fixture(scope="module")
@@ -82,3 +82,22 @@ def test_tasks_of_a_worker_share_one_encoder(tokenizer_dir):
     ids = first.encode(["one more word", "word, word"])
     again = packing.encoder_for(f"{tokenizer_dir}/byte_bpe_50k.json")
     assert again is first and again.encode(["one more word", "word, word"]) == ids == first.whole(["one more word", "word, word"])
+
+
+def test_a_task_forgets_its_words_when_it_ends(tokenizer_dir):
+    """Otherwise they take memory from whatever the worker does next."""
+    file = f"{tokenizer_dir}/byte_bpe_50k.json"
+    with packing.lent_encoder(file) as encoder:
+        encoder.encode(["one more word, and another"])
+        assert encoder.known
+    assert not encoder.known
+    with packing.lent_encoder(file) as again:
+        assert again is encoder and again.encode(["one more word"]) == again.whole(["one more word"])
+
+
+def test_remembered_words_stay_within_their_room():
+    known = text.KnownWords(lambda words: [len(w) for w in words], lambda w: False, len, room=10)
+    for i in range(0, 100, 5):
+        words = {f"w{i + j}" for j in range(5)}
+        known.learn(words)
+        assert len(known) <= 10 and all(known[w] == len(w) for w in words)
