@@ -17,28 +17,36 @@ Small groups find the candidates by comparing all pairs.  Large ones are laid
 out in tiles of nearby points (:mod:`dispersa.operators.tiles`), and most pairs
 of tiles are never opened: q pairs are picked, and each of the first q-1 takes
 away at most two of any 2q-1 pairs that share no point.  So the last pick is at
-least as long as the shortest of these.  Such pairs are looked for in the most
-promising tile pairs; then only tile pairs that can hold one as long are opened.
+least as long as the shortest of these.  Such pairs are first looked for among
+the outermost points.  A point's partner is one of these, or no farther away than
+both points' distances to the middle together.  So most points drop out before
+any tiles are laid.  The most promising tile pairs then give longer pairs, and only
+tile pairs that can hold one as long are opened.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from functools import reduce
 
 import numpy as np
+import pyarrow as pa
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from dispersa.operators.groups import IndexedPoints, best_rows, group_rows_schema, index_points
-from dispersa.operators.kernels import PARTNER_SCHEMA, later_partners_kernel, long_pairs_kernel
+from dispersa.operators.kernels import PARTNER_SCHEMA, later_partners_kernel, long_pairs_kernel, vectors
 from dispersa.operators.pairs import tile_count
-from dispersa.operators.tiles import Tiles, lay_tiles, meet, without_shared_tiles
+from dispersa.operators.probes import squared_distances
+from dispersa.operators.tiles import SLACK, Tiles, draw_centers, lay_tiles, meet, with_tile, without_shared_tiles
 
 PARTNER_TILE_ROWS = 2048
 #: Groups with more points are searched by tiles of nearby points.
 TILED_FROM = 10_000
+#: Points of a group, farthest from its middle, among which long pairs are looked for first.
+OUTERMOST = 2048
 
 
 def _partner_candidates(ip: IndexedPoints, big: list[int], id_col: str, vec_col: str, ord_col: str,
@@ -67,8 +75,52 @@ def _partner_candidates(ip: IndexedPoints, big: list[int], id_col: str, vec_col:
     return copies.groupBy("_gi", "_ta", "_tb").applyInArrow(later_partners_kernel(keep), PARTNER_SCHEMA)
 
 
-def long_partners(tiles: Tiles, keep: int, picks: int) -> tuple[DataFrame, float]:
-    """Candidates that can be among the first ``picks`` pairs, and which share of all pairs was compared for them."""
+def outer_points(points: DataFrame, sizes: dict[int, int], picks: int) -> tuple[DataFrame, dict[int, float]]:
+    """The points that can be in one of the first ``picks`` pairs of their group
+    (``_gi``), and a squared distance that none of these pairs falls below."""
+    needed = 2 * picks - 1
+    middles = {gi: c.mean(axis=0, keepdims=True) for gi, c in draw_centers(points, sizes).items()}
+    away = with_tile(points, middles).drop("_tile")
+    farthest = Window.partitionBy("_gi").orderBy(F.desc("_r"))
+    outermost = away.select("_gi", "_vec", "_r").withColumn("_place", F.row_number().over(farthest)).where(
+        F.col("_place") <= OUTERMOST).withColumn("_side", F.lit(0)).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        rims: dict[int, list] = {}
+        for r in outermost.select("_gi", "_r", "_vec").collect():
+            rims.setdefault(r["_gi"], []).append((r["_r"], r["_vec"]))
+        lengths: dict[int, list] = {}
+        for r in outermost.select("_gi", "_side", "_vec").groupBy("_gi").applyInArrow(
+                long_pairs_kernel(needed, OUTERMOST), "_gi int, sq double").collect():
+            lengths.setdefault(r["_gi"], []).append(r.sq)
+    finally:
+        outermost.unpersist()
+    floors = {gi: min(sq) for gi, sq in lengths.items() if len(sq) >= needed}
+    rim = {gi: (min(r for r, _ in rows), max(r for r, _ in rows), np.array([v for _, v in rows])) for gi, rows in rims.items()}
+
+    columns = points.columns
+
+    def reaching(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            group, r = batch.column("_gi").to_numpy(), batch.column("_r").to_numpy()
+            stays = np.zeros(len(group), bool)
+            for gi in np.unique(group):
+                inner, outer, known = rim[gi]
+                least = np.sqrt(floors.get(gi, 0.0)) * (1 - SLACK)
+                rows = np.flatnonzero((group == gi) & (r + outer >= least))
+                stays[rows] = r[rows] + inner >= least  # with a partner that isn't among the outermost
+                rows = rows[~stays[rows]]
+                for some in np.array_split(rows, -(-len(rows) // 1024) or 1):
+                    if len(some):
+                        x = vectors(pa.chunked_array([batch.column("_vec").take(pa.array(some))]))
+                        stays[some] = np.sqrt(squared_distances(x, known).max(axis=1)) >= least
+            yield batch.filter(pa.array(stays)).select(columns)
+
+    return away.mapInArrow(reaching, points.schema), floors
+
+
+def long_partners(tiles: Tiles, keep: int, picks: int, known: dict[int, float] | None = None) -> tuple[DataFrame, float]:
+    """Candidates that can be among the first ``picks`` pairs, and which share of all pairs was compared for them.
+    ``known`` has squared distances that these pairs don't fall below."""
     needed = 2 * picks - 1
     most = max(needed, 2 * tiles.points.sparkSession.sparkContext.defaultParallelism)
     first = {gi: without_shared_tiles(p, most) for gi, p in tiles.pairs.items()}
@@ -78,7 +130,10 @@ def long_partners(tiles: Tiles, keep: int, picks: int) -> tuple[DataFrame, float
     lengths: dict[int, list] = {}
     for r in found.collect():
         lengths.setdefault(r["_gi"], []).append(r.sq)
-    floors = {gi: sorted(sq, reverse=True)[needed - 1] for gi, sq in lengths.items() if len(sq) >= needed}
+    floors = dict(known or {})
+    for gi, sq in lengths.items():
+        if len(sq) >= needed:
+            floors[gi] = max(floors.get(gi, 0.0), sorted(sq, reverse=True)[needed - 1])
     chosen = {gi: p.where(p.bound >= np.sqrt(floors.get(gi, 0.0))) for gi, p in tiles.pairs.items()}
     met = meet(tiles, chosen).select(
         "_gi", F.col("_pair").alias("_ta"), F.when(F.col("_within"), F.col("_pair")).otherwise(-1).alias("_tb"), "_side", "_id", "_ord", "_vec")
@@ -118,14 +173,17 @@ def greedy_matching_rows(points: DataFrame, k: int, id_col: str = "point_id", ve
         return ip, picks
     many = {gi: ip.by_gi[gi].n for gi in big if k > 1 and ip.by_gi[gi].n > TILED_FROM}
     few = [gi for gi in big if gi not in many]
-    keep, found, tiles = max(1, k - 1), [], None
+    keep, found, held = max(1, k - 1), [], []
     if few:
         found.append(_partner_candidates(ip, few, id_col, vec_col, ord_col, keep))
     if many:
         rows = ip.df if len(many) == len(ip.groups) else ip.df.where(F.col("_gi").isin(list(many)))
-        tiles = lay_tiles(rows.select("_gi", F.col(id_col).alias("_id"), F.col(ord_col).cast("bigint").alias("_ord"),
-                                      F.col(vec_col).alias("_vec")), many)
-        found.append(long_partners(tiles, keep, k // 2)[0])
+        outer, floors = outer_points(rows.select("_gi", F.col(id_col).alias("_id"), F.col(ord_col).cast("bigint").alias("_ord"),
+                                                 F.col(vec_col).alias("_vec")), many, k // 2)
+        held.append(outer.persist(StorageLevel.MEMORY_AND_DISK))
+        tiles = lay_tiles(outer, {r["_gi"]: r["count"] for r in outer.groupBy("_gi").count().collect()})
+        held.append(tiles.cached)
+        found.append(long_partners(tiles, keep, k // 2, floors)[0])
     cands = _best_partners(reduce(DataFrame.unionByName, found), keep).persist(StorageLevel.MEMORY_AND_DISK)
     removed: dict[int, list] = {gi: [] for gi in big}
     for gi in big:
@@ -158,9 +216,8 @@ def greedy_matching_rows(points: DataFrame, k: int, id_col: str = "point_id", ve
                 gi = row["_gi"]
                 picks[gi].append((len(picks[gi]) + 1, row["f"]["i"]))
     finally:
-        cands.unpersist()
-        if tiles:
-            tiles.cached.unpersist()
+        for table in (cands, *held):
+            table.unpersist()
     return ip, picks
 
 

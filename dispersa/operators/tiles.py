@@ -58,7 +58,10 @@ def draw_centers(points: DataFrame, sizes: dict[int, int]) -> dict[int, np.ndarr
     found: dict[int, list] = {}
     for r in points.join(F.broadcast(shares), "_gi").where(draw < F.col("share")).select("_gi", "_vec").collect():
         found.setdefault(r["_gi"], []).append(r["_vec"])
-    return {gi: np.unique(np.array(found[gi]), axis=0) for gi in found}
+    centers = {gi: np.unique(np.array(found[gi]), axis=0) for gi in found}
+    for gi in set(sizes).difference(centers):  # the draw can miss a small group
+        centers[gi] = np.zeros((1, len(points.where(F.col("_gi") == gi).first()["_vec"])))
+    return centers
 
 
 def with_tile(points: DataFrame, centers: dict[int, np.ndarray]) -> DataFrame:
@@ -94,8 +97,6 @@ class Tiles:
 def lay_tiles(points: DataFrame, sizes: dict[int, int]) -> Tiles:
     """Tiles of each group (``_gi``) with the given size; ``cached`` is for the caller to unpersist."""
     centers = draw_centers(points, sizes)
-    for gi in set(sizes).difference(centers):  # the draw can miss a small group
-        centers[gi] = np.zeros((1, len(points.where(F.col("_gi") == gi).first()["_vec"])))
     tiled = with_tile(points, centers).persist(StorageLevel.MEMORY_AND_DISK)
     pairs, parts = {}, {}
     facts: dict[int, list] = {}

@@ -150,6 +150,19 @@ def test_matching_leaves_most_tile_pairs_closed(spark):
     laid.cached.unpersist()
 
 
+def test_matching_drops_inner_points_before_they_are_copied(spark):
+    """Points around one middle: the tiles' bounds close few tile pairs there."""
+    x = np.random.default_rng(10).standard_normal((12_000, 16))
+    points = table(spark, x).selectExpr("_gi", "point_id as _id", "point_id as _ord", "vec as _vec")
+    outer, floors = matching.outer_points(points, {0: len(x)}, 4)
+    left = {r["_id"] for r in outer.select("_id").collect()}
+    picks = brute_matching(x, 8)
+    assert left.issuperset(picks) and len(left) < len(x) / 10
+    assert floors[0] <= probes.squared_distances(x[picks[-2:-1]], x[picks[-1:]])[0, 0]
+    got = matching.greedy_matching(table(spark, x).drop("_gi"), 8).orderBy("rank").collect()
+    assert [r.point_id for r in got] == picks
+
+
 def test_traversal_in_tasks_equals_rounds(spark, monkeypatch):
     rng = np.random.default_rng(9)
     x = np.round(rng.uniform(0, 9, (600, 2)))  # many ties and repeated places
