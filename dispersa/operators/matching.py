@@ -19,9 +19,10 @@ of tiles are never opened: q pairs are picked, and each of the first q-1 takes
 away at most two of any 2q-1 pairs that share no point.  So the last pick is at
 least as long as the shortest of these.  Such pairs are first looked for among
 the outermost points.  A point's partner is one of these, or no farther away than
-both points' distances to the middle together.  So most points drop out before
-any tiles are laid.  The most promising tile pairs then give longer pairs, and only
-tile pairs that can hold one as long are opened.
+both points' distances to the middle together.  Where points form clusters, a
+tighter bound comes from how far each tile reaches away from the others.  So most
+points drop out before they are copied.  The most promising tile pairs of the rest
+then give longer pairs, and only tile pairs that can hold one as long are opened.
 """
 
 from __future__ import annotations
@@ -40,13 +41,16 @@ from dispersa.operators.groups import IndexedPoints, best_rows, group_rows_schem
 from dispersa.operators.kernels import PARTNER_SCHEMA, later_partners_kernel, long_pairs_kernel, vectors
 from dispersa.operators.pairs import tile_count
 from dispersa.operators.probes import squared_distances
-from dispersa.operators.tiles import SLACK, Tiles, draw_centers, lay_tiles, meet, with_tile, without_shared_tiles
+from dispersa.operators.tiles import SLACK, Tiles, draw_centers, lay_tiles, meet, spread_out, with_reach, with_tile, without_shared_tiles
 
 PARTNER_TILE_ROWS = 2048
 #: Groups with more points are searched by tiles of nearby points.
 TILED_FROM = 10_000
-#: Points of a group, farthest from its middle, among which long pairs are looked for first.
-OUTERMOST = 2048
+#: Outermost points of a group among which long pairs are looked for first.  Up to 1,000, Spark lets each
+#: task drop all others before it shuffles them.
+OUTERMOST = 1000
+#: Tiles of a group, at most, that are measured as seen from each other.
+FACING_TILES = 128
 
 
 def _partner_candidates(ip: IndexedPoints, big: list[int], id_col: str, vec_col: str, ord_col: str,
@@ -75,12 +79,9 @@ def _partner_candidates(ip: IndexedPoints, big: list[int], id_col: str, vec_col:
     return copies.groupBy("_gi", "_ta", "_tb").applyInArrow(later_partners_kernel(keep), PARTNER_SCHEMA)
 
 
-def outer_points(points: DataFrame, sizes: dict[int, int], picks: int) -> tuple[DataFrame, dict[int, float]]:
-    """The points that can be in one of the first ``picks`` pairs of their group
-    (``_gi``), and a squared distance that none of these pairs falls below."""
-    needed = 2 * picks - 1
-    middles = {gi: c.mean(axis=0, keepdims=True) for gi, c in draw_centers(points, sizes).items()}
-    away = with_tile(points, middles).drop("_tile")
+def _outermost(away: DataFrame, needed: int) -> tuple[dict[int, tuple], dict[int, float]]:
+    """Of each group (``_gi``) the points with the largest ``_r``: the smallest and the largest ``_r`` among
+    them, and their vectors.  Also the smallest of ``needed`` long squared distances between them."""
     farthest = Window.partitionBy("_gi").orderBy(F.desc("_r"))
     outermost = away.select("_gi", "_vec", "_r").withColumn("_place", F.row_number().over(farthest)).where(
         F.col("_place") <= OUTERMOST).withColumn("_side", F.lit(0)).persist(StorageLevel.MEMORY_AND_DISK)
@@ -94,8 +95,26 @@ def outer_points(points: DataFrame, sizes: dict[int, int], picks: int) -> tuple[
             lengths.setdefault(r["_gi"], []).append(r.sq)
     finally:
         outermost.unpersist()
-    floors = {gi: min(sq) for gi, sq in lengths.items() if len(sq) >= needed}
-    rim = {gi: (min(r for r, _ in rows), max(r for r, _ in rows), np.array([v for _, v in rows])) for gi, rows in rims.items()}
+    return ({gi: (min(r for r, _ in rows), max(r for r, _ in rows), np.array([v for _, v in rows])) for gi, rows in rims.items()},
+            {gi: min(sq) for gi, sq in lengths.items() if len(sq) >= needed})
+
+
+def outer_points(points: DataFrame, sizes: dict[int, int], picks: int) -> tuple[DataFrame, dict[int, float]]:
+    """The points that can be in one of the first ``picks`` pairs of their group
+    (``_gi``), and a squared distance that none of these pairs falls below."""
+    drawn = draw_centers(points, sizes)
+    middles = {gi: c.mean(axis=0, keepdims=True) for gi, c in drawn.items()}
+    few = {gi: spread_out(c, min(FACING_TILES, int(sizes[gi] ** 0.5 / 4) + 1)) for gi, c in drawn.items()}
+    rim, floors = _outermost(with_tile(points, middles), 2 * picks - 1)
+    reach = with_reach(points, few)
+    for gi, sq in _outermost(reach, 2 * picks - 1)[1].items():
+        floors[gi] = max(floors.get(gi, 0.0), sq)
+    least = {gi: np.sqrt(floors.get(gi, 0.0)) * (1 - SLACK) for gi in sizes}
+
+    def far_reaching(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            needed = np.array([least[gi] for gi in batch.column("_gi").to_pylist()])
+            yield batch.filter(pa.array(batch.column("_r").to_numpy() >= needed)).drop_columns(["_r"])
 
     columns = points.columns
 
@@ -105,17 +124,17 @@ def outer_points(points: DataFrame, sizes: dict[int, int], picks: int) -> tuple[
             stays = np.zeros(len(group), bool)
             for gi in np.unique(group):
                 inner, outer, known = rim[gi]
-                least = np.sqrt(floors.get(gi, 0.0)) * (1 - SLACK)
-                rows = np.flatnonzero((group == gi) & (r + outer >= least))
-                stays[rows] = r[rows] + inner >= least  # with a partner that isn't among the outermost
+                rows = np.flatnonzero((group == gi) & (r + outer >= least[gi]))
+                stays[rows] = r[rows] + inner >= least[gi]  # with a partner that isn't among the outermost
                 rows = rows[~stays[rows]]
                 for some in np.array_split(rows, -(-len(rows) // 1024) or 1):
                     if len(some):
                         x = vectors(pa.chunked_array([batch.column("_vec").take(pa.array(some))]))
-                        stays[some] = np.sqrt(squared_distances(x, known).max(axis=1)) >= least
+                        stays[some] = np.sqrt(squared_distances(x, known).max(axis=1)) >= least[gi]
             yield batch.filter(pa.array(stays)).select(columns)
 
-    return away.mapInArrow(reaching, points.schema), floors
+    left = with_tile(reach.mapInArrow(far_reaching, points.schema), middles)
+    return left.mapInArrow(reaching, points.schema), floors
 
 
 def long_partners(tiles: Tiles, keep: int, picks: int, known: dict[int, float] | None = None) -> tuple[DataFrame, float]:

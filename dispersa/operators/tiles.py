@@ -64,6 +64,15 @@ def draw_centers(points: DataFrame, sizes: dict[int, int]) -> dict[int, np.ndarr
     return centers
 
 
+def spread_out(centers: np.ndarray, most: int) -> np.ndarray:
+    """Up to ``most`` of the centers, each the farthest from those before it, so that no cluster is left without one."""
+    chosen, near = [0], squared_distances(centers, centers[:1])[:, 0]
+    while len(chosen) < most and near.max() > 0:
+        chosen.append(int(near.argmax()))
+        near = np.minimum(near, squared_distances(centers, centers[chosen[-1:]])[:, 0])
+    return centers[chosen]
+
+
 def with_tile(points: DataFrame, centers: dict[int, np.ndarray]) -> DataFrame:
     """Add ``_tile``, the place of the nearest center in the point's group, and ``_r``, the distance to it."""
     def placed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -83,6 +92,57 @@ def with_tile(points: DataFrame, centers: dict[int, np.ndarray]) -> DataFrame:
     return points.mapInArrow(placed, T.StructType([*points.schema, T.StructField("_tile", T.IntegerType()), T.StructField("_r", T.DoubleType())]))
 
 
+def with_reach(points: DataFrame, centers: dict[int, np.ndarray]) -> DataFrame:
+    """Add ``_r``, which no distance from the point to another one of its group exceeds.
+
+    For a point a of the tile around s and a point b = t + q of the tile around t,
+    |a - b|^2 = |a - t|^2 + (|q|^2 - 2q(s - t)) - 2q(a - s).  A first pass finds the
+    largest middle term for each s and t, and |q||a - s| bounds the last one.
+    """
+    tiled = with_tile(points, centers)
+
+    def measured(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        most: dict[tuple[int, int], np.ndarray] = {}
+        for batch in batches:
+            group, tile, r = (batch.column(c).to_numpy() for c in ("_gi", "_tile", "_r"))
+            x = batch.column("_vec").flatten().to_numpy(zero_copy_only=False).reshape(len(group), -1)
+            order = np.lexsort((tile, group))
+            starts = np.flatnonzero(np.diff(group[order], prepend=-1) | np.diff(tile[order], prepend=-1))
+            for rows in np.split(order, starts[1:]) if len(order) else ():
+                key = int(group[rows[0]]), int(tile[rows[0]])
+                around, center = centers[key[0]], centers[key[0]][key[1]]
+                beyond = r[rows, None] ** 2 - 2 * (x[rows] - center) @ (around - center).T
+                found = np.append(beyond.max(axis=0), r[rows].max())
+                most[key] = np.maximum(most.get(key, found), found)
+        yield pa.RecordBatch.from_arrays([pa.array([gi for gi, _ in most], pa.int32()), pa.array([t for _, t in most], pa.int32()),
+                                          pa.array([v.tolist() for v in most.values()], pa.list_(pa.float64()))], ["_gi", "_tile", "_most"])
+
+    def largest(table: pa.Table) -> pa.Table:
+        most = np.array(table.column("_most").to_pylist()).max(axis=0)
+        return table.slice(0, 1).set_column(2, "_most", pa.array([most.tolist()], pa.list_(pa.float64())))
+
+    shape = "_gi int, _tile int, _most array<double>"
+    facts: dict[int, list] = {}
+    for row in tiled.mapInArrow(measured, shape).groupBy("_gi", "_tile").applyInArrow(largest, shape).collect():
+        facts.setdefault(row["_gi"], []).append((row["_tile"], row["_most"]))
+    known = {gi: (centers[gi][[t for t, _ in rows]], np.array([most for _, most in rows])) for gi, rows in facts.items()}
+
+    def bounded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            group, tile, r = (batch.column(c).to_numpy() for c in ("_gi", "_tile", "_r"))
+            x = batch.column("_vec").flatten().to_numpy(zero_copy_only=False).reshape(len(group), -1)
+            reach = np.zeros(len(group))
+            for gi in np.unique(group):
+                others, most = known[gi]
+                rows = np.flatnonzero(group == gi)
+                for some in np.array_split(rows, -(-len(rows) // 1024)):
+                    sq, beyond, last = squared_distances(x[some], others), most[:, tile[some]].T, 2 * r[some, None] * most[:, -1]
+                    reach[some] = np.sqrt((sq + beyond + last + SLACK * (sq + np.abs(beyond) + last)).max(axis=1))
+            yield batch.drop_columns(["_tile", "_r"]).append_column("_r", pa.array(reach))
+
+    return tiled.mapInArrow(bounded, T.StructType([*points.schema, T.StructField("_r", T.DoubleType())]))
+
+
 @dataclass
 class Tiles:
     """Points with ``_tile`` and ``_part`` (a large tile is dealt out to several

@@ -163,6 +163,34 @@ def test_matching_drops_inner_points_before_they_are_copied(spark):
     assert [r.point_id for r in got] == picks
 
 
+def test_matching_drops_points_that_reach_no_far_cluster(spark):
+    """Made-up clusters at about the same distance from the middle, which alone says little there."""
+    rng = np.random.default_rng(11)
+    directions = rng.standard_normal((8, 16))
+    directions *= 12 / np.linalg.norm(directions, axis=1, keepdims=True)
+    x = directions[rng.integers(0, 8, 6000)] + rng.standard_normal((6000, 16)) / 2
+    x[5000:] = x[:1000]
+    group = np.repeat([0, 1], [5500, 500])
+    points = table(spark, x, group=group).selectExpr("_gi", "point_id as _id", "point_id as _ord", "vec as _vec")
+    outer, floors = matching.outer_points(points, {0: 5500, 1: 500}, 4)
+    left = {r["_id"] for r in outer.where("_gi = 0").select("_id").collect()}
+    picks = brute_matching(x[:5500], 8)
+    assert left.issuperset(picks) and len(left) < 5500 / 10
+    assert 0 < floors[0] <= probes.squared_distances(x[picks[-2:-1]], x[picks[-1:]])[0, 0]
+    assert {r["_id"] - 5500 for r in outer.where("_gi = 1").select("_id").collect()}.issuperset(brute_matching(x[5500:], 8))
+
+
+def test_no_point_is_farther_than_its_reach(spark):
+    rng = np.random.default_rng(12)
+    x = np.round(rng.standard_normal((5, 4))[rng.integers(0, 5, 3000)] * 20 + rng.standard_normal((3000, 4)), 1)
+    x[0] = 1e6  # one misread, far from all others
+    points = table(spark, x).selectExpr("_gi", "point_id as _id", "vec as _vec")
+    reach = {r["_id"]: r["_r"] for r in tiles.with_reach(points, {0: np.unique(x[:40], axis=0)}).collect()}
+    farthest = np.sqrt(probes.squared_distances(x, x).max(axis=1))
+    found = np.array([reach[i] for i in range(3000)])
+    assert (found >= farthest).all() and np.median(found / farthest) < 1.2
+
+
 def test_traversal_in_tasks_equals_rounds(spark, monkeypatch):
     rng = np.random.default_rng(9)
     x = np.round(rng.uniform(0, 9, (600, 2)))  # many ties and repeated places
