@@ -18,18 +18,36 @@ def assign_buckets(df: DataFrame, num_buckets: int, id_col: str = "record_id") -
     return df.withColumn("bucket", bucket_of(id_col, num_buckets))
 
 
+def _dealt(df: DataFrame, num_partitions: int) -> DataFrame:
+    """Rows dealt out in turn, sorted by their texts first.
+
+    Rows next to each other then repeat most of their values, which compress well,
+    so each of the few tasks reads less.  As all columns are sorted by, a task that
+    runs again deals the same rows to the same partitions.
+    """
+    kinds = dict(df.dtypes)
+    if not kinds or len(kinds) < len(df.columns) or any(word in kind for kind in kinds.values() for word in ("map<", "variant", "interval")):
+        return df.repartition(num_partitions)  # can't be sorted by every column
+    order = sorted(df.columns, key=lambda c: kinds[c] != "string")
+    names = [f"`{c.replace('`', '``')}`" for c in order]
+    # The first input partition starts at 1, as in ``repartition``, and each later one a place further on.
+    turn = F.pmod(F.monotonically_increasing_id() + F.spark_partition_id() + 1, F.lit(num_partitions)).cast("int")
+    dealt = df.sortWithinPartitions(*names).select(turn.alias("_turn"), *names).repartitionById(num_partitions, F.col("_turn"))
+    return dealt.select(*[f"`{c.replace('`', '``')}`" for c in df.columns])
+
+
 def rebalance(df: DataFrame, num_partitions: int, by: str | None = None) -> DataFrame:
     """Spread rows over exactly ``num_partitions`` partitions.
 
-    Without ``by`` rows go round-robin (each input partition deals its rows
-    evenly from a random start, so sizes differ from n/K by at most the number
-    of input partitions).  With ``by`` (an integer column) row r goes to
+    Without ``by`` rows go round-robin (each input partition deals out its rows
+    evenly, so sizes differ from n/K by at most the number of input
+    partitions).  With ``by`` (an integer column) row r goes to
     partition ``r[by] mod num_partitions``.
     """
     if num_partitions < 1:
         raise ValueError("num_partitions must be at least 1")
     if by is None:
-        return df.repartition(num_partitions)
+        return _dealt(df, num_partitions)
     return df.repartitionById(num_partitions, F.col(by))
 
 

@@ -156,6 +156,21 @@ def test_counting_laws(spark):
     assert partitioning.max_partition_size(empty, 4).collect()[0].max_rows == 0
 
 
+def test_rows_dealt_out_stay_beside_rows_with_the_same_text(spark):
+    """They compress well that way; dealt out by their hash they would not."""
+    df = spark.range(0, 8002, 1, 4).selectExpr("id % 4001 as record_id", "concat('a class ', pmod(xxhash64(id), 20)) as `the.label`")
+    placed = partitioning.rebalance(df, 3)
+    assert placed.columns == df.columns
+    parts: dict[int, list] = {}
+    for r in placed.select(F.spark_partition_id(), "record_id", "`the.label`").collect():
+        parts.setdefault(r[0], []).append((r[1], r[2]))
+    assert sorted(row for rows in parts.values() for row in rows) == sorted(map(tuple, df.collect()))
+    assert sorted(parts) == [0, 1, 2] and all(abs(len(rows) - 8002 / 3) <= 4 for rows in parts.values())
+    assert all(sum(a[1] != b[1] for a, b in zip(rows, rows[1:])) < 4 * 20 for rows in parts.values())
+    unsorted = df.selectExpr("record_id", "map('a', record_id) as m")  # maps have no order
+    assert partitioning.partition_sizes(partitioning.rebalance(unsorted, 3)).agg(F.count("*"), F.sum("n_rows")).first() == (3, 8002)
+
+
 def test_sketch_bounds(spark):
     # A skewed made-up class column: one class holds a third of the rows.
     data = [(i, "hot" if i % 3 == 0 else f"c{i % 97}") for i in range(30000)] + [(i, None) for i in range(50)]
